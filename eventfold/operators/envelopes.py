@@ -25,13 +25,14 @@ MISSING_FIELD = "missing required field"
 DECODED_FIELDS = ["event_id", "tenant_id", "user_id", "event_name", "event_time", "properties", "session_id"]
 
 
-def decode_envelopes(raw: DataFrame) -> DataFrame:
+def decode_envelopes(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     """One typed row per envelope row, repeats kept.
 
     ``malformed`` is true for a NULL payload, text that is not a JSON object, an
     event_id that is not a UUID, or an event_time that is present but not a valid
     ISO-8601 instant; every decoded field is then NULL. Ids are lower-cased; other
-    text is kept as sent. Missing or JSON-null properties become ``{}``.
+    text is kept as sent. Missing or JSON-null properties become ``{}``. With
+    ``keep_payload`` the raw text is kept too, for quarantining rejected envelopes.
     """
     j = F.from_json("payload", schemas.ENVELOPE_PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt_record"})
     parsed = raw.select("batch_id", "received_at", "payload", j.alias("j"))
@@ -62,6 +63,7 @@ def decode_envelopes(raw: DataFrame) -> DataFrame:
         *[F.when(~m, expr).alias(name) for name, expr in decoded.items()],
         F.col("received_at").alias("ingested_at"),
         m.alias("malformed"),
+        *([F.col("payload")] if keep_payload else []),
     )
 
 
