@@ -3,7 +3,7 @@
 Every report aggregates before it attaches tenant names, so the broadcast side is
 always the tenants dimension and the shuffled data is already reduced. Windows over
 raw events never use the user alone as their partition key: a single service
-account can hold a tenth of all events, so per-user windows are split by day.
+account can hold a tenth of all events, so per-user windows are split by hour.
 """
 
 from __future__ import annotations
@@ -161,21 +161,22 @@ def session_flags(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     the user's previous event, ordered by (event_time, event_id); otherwise, and for a
     user's first event, 'same_session'.
 
-    The window runs per (tenant, user, UTC day), so one busy user is spread over many
-    tasks. The first event of a day looks back to the last event of the user's
-    previous active day, taken from a per-user-day aggregate that is small enough to
-    window per user.
+    The window runs per (tenant, user, UTC hour), so one busy user is spread over
+    many tasks. The first event of an hour looks back to the last event of the
+    user's previous active hour, taken from a per-user-hour aggregate that is small
+    enough to window per user. The join and the window share the shuffle on
+    (tenant, user, hour).
     """
-    e = events.select(*USER_KEY, "event_time", "event_id", utc_date("event_time").alias("_day"))
-    day_last = e.groupBy(*USER_KEY, "_day").agg(F.max("event_time").alias("_last"))
-    prev_day = day_last.select(
-        *USER_KEY, "_day",
-        F.lag("_last").over(Window.partitionBy(*USER_KEY).orderBy("_day")).alias("_prev_day_last"),
+    e = events.select(*USER_KEY, "event_time", "event_id", F.date_trunc("hour", "event_time").alias("_slot"))
+    slot_last = e.groupBy(*USER_KEY, "_slot").agg(F.max("event_time").alias("_last"))
+    prev_slot = slot_last.select(
+        *USER_KEY, "_slot",
+        F.lag("_last").over(Window.partitionBy(*USER_KEY).orderBy("_slot")).alias("_prev_slot_last"),
     )
-    w = Window.partitionBy(*USER_KEY, "_day").orderBy("event_time", "event_id")
-    prev = F.coalesce(F.lag("event_time").over(w), F.col("_prev_day_last"))
+    w = Window.partitionBy(*USER_KEY, "_slot").orderBy("event_time", "event_id")
+    prev = F.coalesce(F.lag("event_time").over(w), F.col("_prev_slot_last"))
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    return e.join(prev_day, [*USER_KEY, "_day"]).select(
+    return e.join(prev_slot, [*USER_KEY, "_slot"]).select(
         *USER_KEY, "event_time",
         F.when(F.col("event_time") > prev + gap, F.lit("new_session"))
         .otherwise(F.lit("same_session")).alias("session_flag"),
@@ -221,7 +222,8 @@ def scan_events(events: DataFrame, start: dt.datetime, end: dt.datetime,
     cond = (F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end))
     if "event_month" in events.columns:
         first = dt.date(start.year, start.month, 1)
-        last = dt.date(end.year, end.month, 1)
+        final = end - dt.timedelta(microseconds=1)
+        last = dt.date(final.year, final.month, 1)
         cond = cond & (F.col("event_month") >= F.lit(first)) & (F.col("event_month") <= F.lit(last))
     out = events.where(cond)
     return tenant_scope(out, tenant_id) if tenant_id is not None else out
