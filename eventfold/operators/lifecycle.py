@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from eventfold.functions.columns import month_partition_name, month_start
 
@@ -83,13 +84,25 @@ def month_sizes(events: DataFrame) -> DataFrame:
     return shares.groupBy("month").agg(F.round(F.sum("bytes")).cast("bigint").alias("size_bytes"))
 
 
+def _has_file_metadata(df: DataFrame) -> bool:
+    try:
+        df.select("_metadata.file_size").schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def lifecycle_status(events: DataFrame, as_of: dt.datetime, retain_months: int = 12) -> DataFrame:
     """Each stored month with its row count, size, age in whole months and status:
-    'ELIGIBLE FOR ARCHIVAL', 'HOT' or 'CURRENT / FUTURE'. ``events`` must come straight
-    from a file reader so that file sizes are known."""
+    'ELIGIBLE FOR ARCHIVAL', 'HOT' or 'CURRENT / FUTURE'. Sizes come from the files
+    ``events`` was read from (NULL for data that was not read from files)."""
     current = month_of(as_of)
     cutoff = retention_cutoff(as_of, retain_months)
-    counts = month_counts(events).join(month_sizes(events), "month", "left")
+    counts = month_counts(events)
+    if _has_file_metadata(events):
+        counts = counts.join(month_sizes(events), "month", "left")
+    else:
+        counts = counts.withColumn("size_bytes", F.lit(None).cast("bigint"))
     age = (F.lit(current.year * 12 + current.month) - (F.year("month") * 12 + F.month("month"))).cast("int")
     status = (
         F.when(F.col("month") < F.lit(cutoff), F.lit("ELIGIBLE FOR ARCHIVAL"))

@@ -143,8 +143,6 @@ def test_lifecycle_status_labels(spark):
     months = [dt.datetime(2025, 3, 5), dt.datetime(2025, 4, 1), dt.datetime(2026, 4, 1)]
     ev = spark.createDataFrame([(f"x{i}", "A", "u", "n", t, "{}", None, t) for i, t in enumerate(months)],
                                schemas.EVENTS)
-    counts = L.month_counts(ev).join(L.month_sizes(ev), "month", "left")
-    assert counts.count() == 3
     status = L.lifecycle_status(ev, AS_OF)
     assert rows(status, "partition_name", "age_months", "status") == [
         ("events_2025_03", 13, "ELIGIBLE FOR ARCHIVAL"), ("events_2025_04", 12, "HOT"),
