@@ -28,6 +28,12 @@ def purchases_with_amount(events: DataFrame) -> DataFrame:
     )
 
 
+def weekly_active_users(events: DataFrame) -> DataFrame:
+    """Exact distinct users per tenant and week (weeks start on Monday, UTC)."""
+    week = F.to_date(F.date_trunc("week", utc_date("event_time"))).alias("week_start")
+    return events.groupBy("tenant_id", week).agg(F.count_distinct("user_id").alias("wau"))
+
+
 def daily_revenue(events: DataFrame) -> DataFrame:
     """Purchases that carry an amount, per tenant and UTC day."""
     return (
@@ -109,6 +115,11 @@ SELECT tenant_id, {UTC_DAY} AS event_date, COUNT(DISTINCT user_id) AS dau
 FROM event_log GROUP BY 1, 2
 """
 
+WEEKLY_ACTIVE_USERS_SQL = f"""
+SELECT tenant_id, CAST(date_trunc('week', {UTC_DAY}) AS DATE) AS week_start, COUNT(DISTINCT user_id) AS wau
+FROM event_log GROUP BY 1, 2
+"""
+
 DAILY_REVENUE_SQL = f"""
 WITH p AS (
   SELECT tenant_id, {UTC_DAY} AS event_date, user_id, {AMOUNT} AS amount

@@ -34,6 +34,10 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return rollups.daily_active_users(SourceTables(spark, root).events)
 
 
+def weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.weekly_active_users(SourceTables(spark, root).events)
+
+
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return rollups.daily_revenue(SourceTables(spark, root).events)
 

@@ -1,9 +1,7 @@
 """Envelope ingest and its parts as Structured Streaming jobs.
 
 Envelopes arrive as Parquet files of (batch_id, received_at, payload), read with a
-declared schema. Each delivery batch keeps its own arrival time as the clock. A
-delivery batch must not be split across files: the file source hands whole files to
-micro-batches, so every batch is then processed whole.
+declared schema. Each delivery batch keeps its own arrival time as the clock.
 """
 
 from __future__ import annotations
@@ -26,11 +24,12 @@ UTC = dt.timezone.utc
 
 def start_ingest(envelopes: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True
                  ) -> StreamingQuery:
-    """Run the batch ingest on every micro-batch. The load id is derived from the
-    micro-batch id, so a micro-batch replayed after a failure completes its own
-    unfinished load; delivery batches already finished are skipped, so their counts
-    stay those of their first ingest. Rejected envelopes go to quarantine and never
-    stop the stream."""
+    """Run the batch ingest on every micro-batch, as one load named after the
+    micro-batch id. The checkpoint hands every file to exactly one micro-batch; a
+    micro-batch replayed after a failure completes or skips its own load. When a
+    delivery batch's files reach two micro-batches, its counts are the sum over both
+    loads (:func:`eventfold.plans.ingest.batch_totals`). Rejected envelopes go to
+    quarantine and never stop the stream."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         ingest_envelopes(wh, batch, dt.datetime.now(UTC), load_id=f"stream-{epoch_id:012d}").collect()
 
