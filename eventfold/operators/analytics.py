@@ -19,6 +19,7 @@ from eventfold.operators.rollups import (
     daily_active_users,
     daily_revenue,
     purchases_with_amount,
+    retention_sql,
     weekly_cohort_retention,
 )
 
@@ -376,3 +377,31 @@ SELECT a.tenant_id, a.event_date, t.name AS tenant_name, a.events, a.dau,
        COALESCE(r.unique_buyers, 0) AS unique_buyers
 FROM a LEFT JOIN r USING (tenant_id, event_date) LEFT JOIN tenants t ON t.tenant_id = a.tenant_id
 """
+
+_SERVICE_TENANT = "(SELECT min(tenant_id) FROM user_profiles WHERE user_id = 'svc-batch-sync')"
+
+TENANT_EVENT_SCOPE_SQL = f"SELECT * FROM event_log WHERE tenant_id = {_SERVICE_TENANT}"
+
+SCAN_TENANT_RANGE_SQL = f"""
+SELECT COUNT(*) AS events FROM event_log
+WHERE tenant_id = {_SERVICE_TENANT}
+  AND event_time >= TIMESTAMPTZ '2026-04-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-05-01 00:00:00+00'
+"""
+
+_HOT_AND_ARCHIVE = ("(SELECT event_id, tenant_id, user_id, event_name, event_time, properties, session_id, ingested_at"
+                    " FROM event_log UNION ALL SELECT event_id, tenant_id, user_id, event_name, event_time,"
+                    " properties, session_id, ingested_at FROM event_archive)")
+
+DAU_HOT_AND_ARCHIVE_SQL = f"""
+SELECT tenant_id, {_DAY} AS event_date, COUNT(DISTINCT user_id) AS dau FROM {_HOT_AND_ARCHIVE} GROUP BY 1, 2
+"""
+
+REVENUE_HOT_AND_ARCHIVE_SQL = REVENUE_BY_TENANT_SQL.replace("FROM event_log", f"FROM {_HOT_AND_ARCHIVE}")
+RETENTION_HOT_AND_ARCHIVE_SQL = retention_sql(_HOT_AND_ARCHIVE)
+
+RETENTION_REPORT_SQL = f"""
+WITH r AS ({retention_sql()})
+SELECT r.tenant_id, t.name AS tenant_name, r.cohort_week, r.cohort_size,
+       r.retained_day1 AS ret1, r.retained_day7 AS ret7
+FROM r JOIN tenants t USING (tenant_id) ORDER BY cohort_week DESC
+"""

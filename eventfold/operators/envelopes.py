@@ -187,3 +187,83 @@ def rejection_summary(validated: DataFrame) -> DataFrame:
 def as_events(rows: DataFrame) -> DataFrame:
     """Decoded rows in the event table's column order."""
     return rows.select(*schemas.EVENT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the source tables registered as views.
+_UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+_ISO = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})?"
+
+DECODE_ENVELOPES_SQL = f"""
+WITH r AS (
+  SELECT batch_id, received_at,
+         CASE WHEN json_valid(payload) AND json_type(CAST(payload AS JSON)) = 'OBJECT'
+              THEN CAST(payload AS JSON) END AS j
+  FROM event_envelopes
+), f AS (
+  SELECT batch_id, received_at, j,
+         lower(j->>'event_id') AS eid, lower(j->>'tenant_id') AS tid, j->>'user_id' AS uid,
+         j->>'event_name' AS name, j->>'event_time' AS ts_text, j->'properties' AS props,
+         j->>'session_id' AS sid
+  FROM r
+), t AS (
+  SELECT *, CASE WHEN regexp_full_match(ts_text, '{_ISO}') THEN TRY_CAST(ts_text AS TIMESTAMPTZ) END AS ts FROM f
+), m AS (
+  SELECT *, (j IS NULL OR (eid IS NOT NULL AND NOT regexp_full_match(eid, '{_UUID}'))
+             OR (ts_text IS NOT NULL AND ts IS NULL)) AS malformed
+  FROM t
+)
+SELECT batch_id, received_at,
+  CASE WHEN NOT malformed THEN eid END AS event_id,
+  CASE WHEN NOT malformed THEN tid END AS tenant_id,
+  CASE WHEN NOT malformed THEN uid END AS user_id,
+  CASE WHEN NOT malformed THEN name END AS event_name,
+  CASE WHEN NOT malformed THEN ts END AS event_time,
+  CASE WHEN NOT malformed THEN
+    CASE WHEN props IS NULL OR json_type(props) = 'NULL' THEN '{{}}' ELSE CAST(props AS VARCHAR) END END AS properties,
+  CASE WHEN NOT malformed THEN sid END AS session_id,
+  received_at AS ingested_at,
+  malformed
+FROM m
+"""
+
+VALIDATE_ENVELOPES_SQL = f"""
+WITH d AS ({DECODE_ENVELOPES_SQL}),
+v AS (
+  SELECT d.*, t.tenant_id IS NOT NULL AS tenant_ok
+  FROM d LEFT JOIN (SELECT DISTINCT tenant_id FROM tenants WHERE is_active) t ON d.tenant_id = t.tenant_id
+)
+SELECT batch_id, event_id, tenant_id, user_id, event_name, event_time,
+  CASE WHEN malformed THEN 'malformed envelope'
+       WHEN trim(event_name, ' ') = '' THEN 'event_name blank'
+       WHEN event_time > received_at + INTERVAL 1 HOUR THEN 'future event'
+       WHEN event_time < received_at - INTERVAL 90 DAY THEN 'event too old'
+       WHEN NOT tenant_ok THEN 'invalid tenant'
+       WHEN event_id IS NULL OR user_id IS NULL OR event_name IS NULL OR event_time IS NULL
+         THEN 'missing required field'
+  END AS reject_reason
+FROM v
+"""
+
+DEDUP_ENVELOPES_SQL = f"""
+WITH d AS ({DECODE_ENVELOPES_SQL}),
+c AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY event_time ASC NULLS LAST, batch_id,
+            tenant_id ASC NULLS LAST, user_id ASC NULLS LAST, event_name ASC NULLS LAST) AS k
+  FROM d WHERE NOT malformed AND event_id IS NOT NULL
+    AND event_id NOT IN (SELECT event_id FROM dedup_ledger)
+)
+SELECT event_id, batch_id, tenant_id, user_id, event_name, event_time FROM c WHERE k = 1
+"""
+
+CHECK_TENANT_WRITES_SQL = f"""
+WITH d AS ({DECODE_ENVELOPES_SQL})
+SELECT batch_id, event_id, tenant_id FROM d
+WHERE tenant_id IS DISTINCT FROM (SELECT min(tenant_id) FROM user_profiles WHERE user_id = 'svc-batch-sync')
+"""
+
+REJECTION_SUMMARY_SQL = f"""
+WITH v AS ({VALIDATE_ENVELOPES_SQL.replace("SELECT batch_id, event_id, tenant_id, user_id, event_name, event_time,", "SELECT batch_id, tenant_id,", 1)})
+SELECT tenant_id, COALESCE(reject_reason, 'accepted') AS outcome, COUNT(*) AS envelopes,
+       COUNT(DISTINCT batch_id) AS batches
+FROM v GROUP BY 1, 2
+"""

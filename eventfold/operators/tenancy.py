@@ -229,3 +229,36 @@ def _earliest_collision(timeline: DataFrame) -> int | None:
     )
     first = hits.orderBy("at").select("change_id").limit(1).collect()
     return int(first[0]["change_id"]) if first else None
+
+
+def _constraint_sql() -> str:
+    def dup(table, rule, key):
+        return (f"SELECT '{table}' AS table_name, '{rule}' AS rule, CAST(COALESCE(SUM(n), 0) AS BIGINT) AS violations"
+                f" FROM (SELECT COUNT(*) AS n FROM {table} GROUP BY {key} HAVING COUNT(*) > 1)")
+
+    def nulls(table, cols):
+        cond = " OR ".join(f"{c} IS NULL" for c in cols)
+        return f"SELECT '{table}', 'not null', CAST(COUNT(*) FILTER (WHERE {cond}) AS BIGINT) FROM {table}"
+
+    ev = ["event_id", "tenant_id", "user_id", "event_name", "event_time", "properties", "ingested_at"]
+    parts = [
+        dup("tenants", "primary key", "tenant_id"),
+        dup("tenants", "unique slug", "slug"),
+        "SELECT 'tenants', 'plan domain', CAST(COUNT(*) FILTER (WHERE plan_type IS NULL OR plan_type NOT IN"
+        " ('free', 'pro', 'enterprise')) AS BIGINT) FROM tenants",
+        nulls("tenants", [f.name for f in schemas.TENANTS.fields]),
+        dup("user_profiles", "primary key", "tenant_id, user_id"),
+        nulls("user_profiles", ["tenant_id", "user_id", "metadata", "created_at"]),
+        "SELECT 'user_profiles', 'foreign key', CAST(COUNT(*) AS BIGINT) FROM user_profiles u"
+        " WHERE u.tenant_id IS NULL OR u.tenant_id NOT IN (SELECT tenant_id FROM tenants WHERE tenant_id IS NOT NULL)",
+        dup("event_log", "primary key", "event_id, event_time"),
+        nulls("event_log", ev),
+        dup("event_archive", "primary key", "event_id, event_time"),
+        nulls("event_archive", ev + ["archived_at"]),
+        dup("dedup_ledger", "primary key", "event_id"),
+        nulls("dedup_ledger", ["event_id", "tenant_id", "received_at"]),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_CONSTRAINTS_SQL = _constraint_sql()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 import tempfile
@@ -69,21 +70,40 @@ def _norm(v):
     return v
 
 
-def normalize(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
+def canonical_json(text):
+    """JSON text in a form where key order, white space and number spelling do not
+    matter (100, 100.0 and 1e2 compare equal)."""
+    if text is None:
+        return None
+    value = json.loads(text, parse_float=decimal.Decimal, parse_int=decimal.Decimal)
+
+    def canon(v):
+        if isinstance(v, dict):
+            return {k: canon(x) for k, x in v.items()}
+        if isinstance(v, list):
+            return [canon(x) for x in v]
+        if isinstance(v, decimal.Decimal):
+            return str(v.normalize())
+        return v
+    return json.dumps(canon(value), sort_keys=True)
+
+
+def normalize(rows, json_positions=()) -> list[tuple]:
+    out = [tuple(canonical_json(v) if i in json_positions else _norm(v) for i, v in enumerate(r)) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def spark_rows(df) -> list[tuple]:
-    return normalize([tuple(r) for r in df.collect()])
+def spark_rows(df, json_positions=()) -> list[tuple]:
+    return normalize([tuple(r) for r in df.collect()], json_positions)
 
 
-def duck_rows(con, sql: str) -> list[tuple]:
-    return normalize(con.execute(sql).fetchall())
+def duck_rows(con, sql: str, json_positions=()) -> list[tuple]:
+    return normalize(con.execute(sql).fetchall(), json_positions)
 
 
-def assert_same_rows(df, con, sql: str):
-    got, want = spark_rows(df), duck_rows(con, sql)
+def assert_same_rows(df, con, sql: str, json_columns=()):
+    positions = tuple(df.columns.index(c) for c in json_columns)
+    got, want = spark_rows(df, positions), duck_rows(con, sql, positions)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
