@@ -160,7 +160,7 @@ def _new_tenant_id(change_id: F.Column) -> F.Column:
 
 
 def upsert_tenants(tenants: DataFrame, changes: DataFrame, max_rounds: int | None = None
-                   ) -> tuple[DataFrame, DataFrame]:
+                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply the change feed in (changed_at, change_id) order.
 
     Each tenant's changes are folded in order inside its own group (groups are small:
@@ -170,7 +170,8 @@ def upsert_tenants(tenants: DataFrame, changes: DataFrame, max_rounds: int | Non
     fold again. Everything before the earliest collision is final, so each round fixes
     one collision exactly; a feed without collisions takes one round.
 
-    Returns (tenants after the feed, rejected changes with their reason).
+    Returns (tenants after the feed, rejected changes with their reason, ids of
+    tenants the feed deleted at some point, even if re-created later).
     """
     ordered = changes.withColumn(
         "tenant_id", F.coalesce(F.col("tenant_id"), _new_tenant_id(F.col("change_id")))
@@ -205,7 +206,10 @@ def upsert_tenants(tenants: DataFrame, changes: DataFrame, max_rounds: int | Non
         .select(*[f.name for f in schemas.TENANTS.fields])
     )
     rejected = timeline.where(~F.col("accepted")).select("change_id", "tenant_id", "reason")
-    return final, rejected
+    was_present = F.lag("present").over(Window.partitionBy("tenant_id").orderBy("pos"))
+    deleted = (timeline.where(F.col("accepted")).withColumn("_was", was_present)
+               .where(F.col("_was") & ~F.col("present")).select("tenant_id").distinct())
+    return final, rejected, deleted
 
 
 def _earliest_collision(timeline: DataFrame) -> int | None:

@@ -9,15 +9,18 @@ from eventfold.sources.warehouse import Warehouse
 
 
 def apply_tenant_changes(wh: Warehouse, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply the change feed to the current tenants, publish the result, and remove
-    the users of tenants the feed deleted. Returns (tenants, rejected changes)."""
+    """Apply the change feed to the current tenants and publish the result, the
+    rejected changes with their reasons (``tenant_change_rejections``), and the users
+    without those of every tenant the feed deleted. Returns (tenants, rejected)."""
     before = wh.tenants()
-    result, rejected = tenancy.upsert_tenants(before, changes)
-    deleted = before.select("tenant_id").join(result.select("tenant_id"), "tenant_id", "left_anti")
+    result, rejected, deleted = tenancy.upsert_tenants(before, changes)
+    gone = deleted.collect()
+    wh.publish("tenant_change_rejections", rejected)
     wh.publish("tenants", result)
-    _, _, users_left = tenancy.delete_tenants(before, wh.users(), deleted)
+    ids = wh.spark.createDataFrame([(r["tenant_id"],) for r in gone], "tenant_id string")
+    _, _, users_left = tenancy.delete_tenants(before, wh.users(), ids)
     wh.publish("users", users_left)
-    return wh.tenants(), rejected
+    return wh.tenants(), wh.read_version("tenant_change_rejections", rejected.schema)
 
 
 def delete_tenants(wh: Warehouse, changes: DataFrame) -> DataFrame:
