@@ -15,7 +15,7 @@ ISO_INSTANT_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})?$"
 )
 
-# Amounts are kept exactly; the reference type is an unbounded numeric.
+# Amounts are kept exactly; the source database stores them as an unbounded numeric.
 AMOUNT_TYPE = "decimal(18,6)"
 
 

@@ -258,7 +258,7 @@ def daily_tenant_summary(events: DataFrame, tenants: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the source tables registered as views.
+# The same results stated in SQL (DuckDB dialect) over the source tables, for tests.
 _DAY = "CAST(timezone('UTC', event_time) AS DATE)"
 _AMOUNT = "CAST(json_extract_string(properties, '$.amount') AS DECIMAL(18,6))"
 

@@ -189,7 +189,7 @@ def as_events(rows: DataFrame) -> DataFrame:
     return rows.select(*schemas.EVENT_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) over the source tables registered as views.
+# The same results stated in SQL (DuckDB dialect) over the source tables, for tests.
 _UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 _ISO = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})?"
 

@@ -106,7 +106,7 @@ ROLLUPS = {
     "daily_event_counts": daily_event_counts,
 }
 
-# Reference SQL (DuckDB dialect) stating each rollup over the source tables.
+# The same results stated in SQL (DuckDB dialect) over the source tables, for tests.
 UTC_DAY = "CAST(timezone('UTC', event_time) AS DATE)"
 AMOUNT = "CAST(json_extract_string(properties, '$.amount') AS DECIMAL(18,6))"
 
