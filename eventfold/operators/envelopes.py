@@ -139,17 +139,18 @@ def classify_envelopes(validated: DataFrame, ledger_ids: DataFrame, stored_keys:
     """
     v = validated.withColumn("_bad", F.col("malformed") | F.col("event_id").isNull())
     bad = v.where(F.col("_bad")).withColumn("outcome", F.lit(REJECTED))
-    ok = v.where(~F.col("_bad"))
-    known = ok.join(ledger_ids.select("event_id").distinct(), "event_id", "left_semi")
-    fresh = ok.join(ledger_ids.select("event_id").distinct(), "event_id", "left_anti")
-    stored = stored_keys.select("event_id", "event_time").distinct()
-    seen = fresh.join(stored, ["event_id", "event_time"], "left_semi")
-    new = fresh.join(stored, ["event_id", "event_time"], "left_anti")
+    ledger = ledger_ids.select("event_id").distinct().withColumn("_in_ledger", F.lit(True))
+    stored = stored_keys.select("event_id", "event_time").distinct().withColumn("_stored", F.lit(True))
+    ok = (v.where(~F.col("_bad"))
+          .join(ledger, "event_id", "left")
+          .join(stored, ["event_id", "event_time"], "left"))
+    known = ok.where(F.col("_in_ledger") | F.col("_stored"))
+    new = ok.where(F.col("_in_ledger").isNull() & F.col("_stored").isNull())
 
     by_id = Window.partitionBy("event_id")
     order = Window.partitionBy("event_id").orderBy(F.col("batch_id"), *dedup_order())
-    ranked = new.withColumn("_first", F.lag("batch_id").over(order).isNull()
-                            | (F.lag("batch_id").over(order) != F.col("batch_id")))
+    previous_batch = F.lag("batch_id").over(order)
+    ranked = new.withColumn("_first", previous_batch.isNull() | (previous_batch != F.col("batch_id")))
     accepting = F.min(F.when(F.col("_first") & F.col("reject_reason").isNull(), F.col("batch_id"))).over(by_id)
     ranked = ranked.withColumn("_accepting", accepting)
     outcome = (
@@ -162,7 +163,6 @@ def classify_envelopes(validated: DataFrame, ledger_ids: DataFrame, stored_keys:
     return (
         bad.select(*cols)
         .unionByName(known.withColumn("outcome", F.lit(SKIPPED)).select(*cols))
-        .unionByName(seen.withColumn("outcome", F.lit(SKIPPED)).select(*cols))
         .unionByName(ranked.withColumn("outcome", outcome).select(*cols))
     )
 

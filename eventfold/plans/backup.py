@@ -144,7 +144,10 @@ def export_all_tenants(events: DataFrame, users: DataFrame, tenants: DataFrame,
     known = checked_broadcast(tenants.select("tenant_id").distinct())
     rows = events.join(known, "tenant_id", "left_semi").join(_profiles(users), USER_KEY, "left").select(
         *events.columns, "email", "display_name", "user_metadata")
-    rows.repartition("tenant_id").write.mode("overwrite").partitionBy("tenant_id").parquet(out_root)
+    # Range partitioning on (tenant, time) splits a large tenant over many tasks and
+    # keeps each task's files to a few tenants.
+    (rows.repartitionByRange("tenant_id", "event_time").sortWithinPartitions("tenant_id", "event_time")
+     .write.mode("overwrite").partitionBy("tenant_id").parquet(out_root))
     written = spark.read.schema(rows.schema).option("basePath", out_root).parquet(out_root)
     counts = written.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("exported_rows"))
     empty_schema = T.StructType([f for f in rows.schema.fields if f.name != "tenant_id"])

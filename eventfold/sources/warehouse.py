@@ -200,12 +200,11 @@ class Warehouse:
         Rows are range-partitioned on the partition columns plus tenant and time, so a
         large month is spread over many tasks (no single task writes a whole month)
         and every file holds a sorted run of tenants and times, which gives tight
-        row-group statistics for tenant and time filters.
+        row-group statistics for tenant and time filters. The number of ranges follows
+        the session's shuffle partitions, and adaptive execution may merge small ones.
         """
-        spark = df.sparkSession
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            df.repartitionByRange(n, "event_month", "batch_id", *sort_cols)
+            df.repartitionByRange("event_month", "batch_id", *sort_cols)
             .sortWithinPartitions("event_month", "batch_id", *sort_cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
