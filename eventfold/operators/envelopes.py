@@ -22,8 +22,6 @@ TOO_OLD = "event too old"
 INVALID_TENANT = "invalid tenant"
 MISSING_FIELD = "missing required field"
 
-DECODED_FIELDS = ["event_id", "tenant_id", "user_id", "event_name", "event_time", "properties", "session_id"]
-
 
 def decode_envelopes(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     """One typed row per envelope row, repeats kept.

@@ -100,12 +100,6 @@ def weekly_cohort_retention(users: DataFrame, events: DataFrame, offsets=(1, 7))
     return out.select(*cols, *pcts)
 
 
-ROLLUPS = {
-    "daily_active_users": daily_active_users,
-    "daily_revenue": daily_revenue,
-    "daily_event_counts": daily_event_counts,
-}
-
 # The same results stated in SQL (DuckDB dialect) over the source tables, for tests.
 UTC_DAY = "CAST(timezone('UTC', event_time) AS DATE)"
 AMOUNT = "CAST(json_extract_string(properties, '$.amount') AS DECIMAL(18,6))"

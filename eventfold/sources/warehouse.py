@@ -30,7 +30,6 @@ storage's retention policy.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -276,7 +275,3 @@ class Warehouse:
         self.publish("users", tables.users)
         self.publish("tenants", tables.tenants)
         self.publish("ledger", tables.ledger.withColumn("batch_id", F.lit(batch_id)))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
