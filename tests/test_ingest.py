@@ -163,3 +163,26 @@ def test_ingest_counts_sum_to_input(spark, loaded):
     tables, wh = loaded
     log = wh.ingest_log().agg(F.sum(F.col("inserted") + F.col("skipped") + F.col("rejected"))).first()[0]
     assert log == tables.envelopes.count()
+
+
+def test_single_event_and_raise_mode(spark, tmp_path):
+    tables = SourceTables(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.load_source_tables(tables)
+    tenant = tables.tenants.where(F.col("is_active")).first()["tenant_id"]
+    now = dt.datetime(2026, 9, 30, 12, 0, tzinfo=dt.timezone.utc)
+    eid = "0e000000-0000-4000-8000-00000000abcd"  # made-up id for the test
+    out = ingest.ingest_event(wh, eid, tenant, "u-test", "click", now - dt.timedelta(minutes=5),
+                              '{"page": "/"}', batch_id=1, received_at=now).collect()
+    assert [(r["inserted"], r["skipped"], r["rejected"]) for r in out] == [(1, 0, 0)]
+    again = ingest.ingest_event(wh, eid, tenant, "u-test", "click", now - dt.timedelta(minutes=5),
+                                batch_id=2, received_at=now).collect()
+    assert [(r["inserted"], r["skipped"], r["rejected"]) for r in again] == [(0, 1, 0)]
+    assert wh.users().where(F.col("user_id") == "u-test").count() == 1
+    bad = spark.createDataFrame([(3, now.replace(tzinfo=None), '{"event_id": "not-a-uuid"}')],
+                                "batch_id bigint, received_at timestamp, payload string")
+    before = wh.events().count()
+    with pytest.raises(ingest.InvalidEnvelopes):
+        ingest.ingest_envelopes(wh, bad, now, on_invalid="raise")
+    assert wh.events().count() == before
+    assert wh.ingest_intents().where(F.col("batch_id") == 3).count() == 0
