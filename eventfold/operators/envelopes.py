@@ -93,27 +93,32 @@ def validate_envelopes(decoded: DataFrame, tenants: DataFrame,
     ).drop("_tenant_ok")
 
 
-def dedup_order() -> list[F.Column]:
-    """Which copy of an id is kept: earliest time, then lowest batch, tenant, user and
-    name, NULLs last."""
-    return [F.col("event_time").asc_nulls_last(), F.col("batch_id").asc_nulls_last(),
-            F.col("tenant_id").asc_nulls_last(), F.col("user_id").asc_nulls_last(),
-            F.col("event_name").asc_nulls_last()]
+def _first_copy(rows: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """The first copy per ``keys`` in dedup order, with the number of copies.
+
+    A minimum over a struct whose leading fields are the dedup order is an
+    aggregate, so partial aggregation collapses copies before the shuffle: an id
+    replayed millions of times costs one row per task, not one task."""
+    order = [
+        F.col("event_time").isNull().alias("k1"), F.col("event_time").alias("k2"),
+        *([] if "batch_id" in keys else [F.col("batch_id").alias("k3")]),
+        F.col("tenant_id").isNull().alias("k4"), F.col("tenant_id").alias("k5"),
+        F.col("user_id").isNull().alias("k6"), F.col("user_id").alias("k7"),
+        F.col("event_name").isNull().alias("k8"), F.col("event_name").alias("k9"),
+    ]
+    first = F.min(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in fields])).alias("_first")
+    agg = rows.groupBy(*keys).agg(first, F.count(F.lit(1)).alias("copies"))
+    return agg.select(*keys, *[F.col(f"_first.v_{c}").alias(c) for c in fields], "copies")
 
 
 def dedup_envelopes(decoded: DataFrame, ledger: DataFrame) -> DataFrame:
     """Well-formed envelopes with an id not in the ledger (whatever their tenant), one
-    copy per id. The window is keyed by event_id, which is close to unique, so no
-    partition holds more than a handful of copies."""
+    copy per id: the earliest time, then lowest batch, tenant, user, name."""
     candidates = decoded.where(~F.col("malformed") & F.col("event_id").isNotNull()).join(
         ledger.select("event_id"), "event_id", "left_anti"
     )
-    w = Window.partitionBy("event_id").orderBy(*dedup_order())
-    return (
-        candidates.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select("event_id", "batch_id", "tenant_id", "user_id", "event_name", "event_time")
-    )
+    fields = ["batch_id", "tenant_id", "user_id", "event_name", "event_time"]
+    return _first_copy(candidates, ["event_id"], fields).select("event_id", *fields)
 
 
 # Outcomes of ingestion, one per envelope row.
@@ -121,8 +126,8 @@ INSERTED, SKIPPED, REJECTED = "inserted", "skipped", "rejected"
 
 
 def classify_envelopes(validated: DataFrame, ledger_ids: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Outcome of every envelope row when delivery batches are ingested one at a time
-    in batch_id order, computed for all batches at once.
+    """Outcome of every envelope when delivery batches are ingested one at a time in
+    batch_id order, computed for all batches at once.
 
     * malformed or without event_id: rejected;
     * event_id in the ledger, or (event_id, event_time) already stored: skipped;
@@ -132,45 +137,48 @@ def classify_envelopes(validated: DataFrame, ledger_ids: DataFrame, stored_keys:
       copy in later batches is skipped because the id is then in the ledger.
 
     A batch's outcome depends on earlier batches only through which ids they
-    inserted, which is the minimum accepting batch per id: one window keyed by
-    event_id replaces a sequential loop over batches.
+    inserted, which is the minimum accepting batch per id: one window over the
+    per-(id, batch) first copies replaces a sequential loop over batches. Copies are
+    collapsed by an aggregate before that window, so a replay storm of one id does
+    not gather in one task.
+
+    One row per envelope that is rejected or skipped individually, and one row per
+    (id, batch) for the rest, carrying the kept copy, its outcome and ``copies``
+    (the other ``copies - 1`` were skipped).
     """
     v = validated.withColumn("_bad", F.col("malformed") | F.col("event_id").isNull())
-    bad = v.where(F.col("_bad")).withColumn("outcome", F.lit(REJECTED))
+    cols = validated.columns
+    bad = v.where(F.col("_bad")).select(*cols, F.lit(REJECTED).alias("outcome"), F.lit(1).cast("long").alias("copies"))
     ledger = ledger_ids.select("event_id").distinct().withColumn("_in_ledger", F.lit(True))
     stored = stored_keys.select("event_id", "event_time").distinct().withColumn("_stored", F.lit(True))
     ok = (v.where(~F.col("_bad"))
           .join(ledger, "event_id", "left")
           .join(stored, ["event_id", "event_time"], "left"))
-    known = ok.where(F.col("_in_ledger") | F.col("_stored"))
+    known = ok.where(F.col("_in_ledger") | F.col("_stored")).select(
+        *cols, F.lit(SKIPPED).alias("outcome"), F.lit(1).cast("long").alias("copies"))
     new = ok.where(F.col("_in_ledger").isNull() & F.col("_stored").isNull())
 
-    by_id = Window.partitionBy("event_id")
-    order = Window.partitionBy("event_id").orderBy(F.col("batch_id"), *dedup_order())
-    previous_batch = F.lag("batch_id").over(order)
-    ranked = new.withColumn("_first", previous_batch.isNull() | (previous_batch != F.col("batch_id")))
-    accepting = F.min(F.when(F.col("_first") & F.col("reject_reason").isNull(), F.col("batch_id"))).over(by_id)
-    ranked = ranked.withColumn("_accepting", accepting)
+    kept = _first_copy(new, ["event_id", "batch_id"], [c for c in cols if c not in ("event_id", "batch_id")])
+    valid = F.col("reject_reason").isNull()
+    accepting = F.min(F.when(valid, F.col("batch_id"))).over(Window.partitionBy("event_id"))
     outcome = (
         F.when(F.col("_accepting").isNotNull() & (F.col("batch_id") > F.col("_accepting")), F.lit(SKIPPED))
-        .when(F.col("_first") & F.col("reject_reason").isNull(), F.lit(INSERTED))
-        .when(F.col("_first"), F.lit(REJECTED))
-        .otherwise(F.lit(SKIPPED))
-    )
-    cols = validated.columns + ["outcome"]
-    return (
-        bad.select(*cols)
-        .unionByName(known.withColumn("outcome", F.lit(SKIPPED)).select(*cols))
-        .unionByName(ranked.withColumn("outcome", outcome).select(*cols))
+        .when(valid, F.lit(INSERTED))
+        .otherwise(F.lit(REJECTED))
     )
+    ranked = kept.withColumn("_accepting", accepting).withColumn("outcome", outcome)
+    return bad.unionByName(known).unionByName(ranked.select(*cols, "outcome", "copies"))
 
 
 def batch_counts(classified: DataFrame) -> DataFrame:
-    """inserted, skipped and rejected per delivery batch."""
+    """inserted, skipped and rejected per delivery batch; the extra copies of a kept
+    envelope count as skipped."""
+    one = F.col("outcome")
     return classified.groupBy("batch_id").agg(
-        F.count_if(F.col("outcome") == INSERTED).cast("bigint").alias("inserted"),
-        F.count_if(F.col("outcome") == SKIPPED).cast("bigint").alias("skipped"),
-        F.count_if(F.col("outcome") == REJECTED).cast("bigint").alias("rejected"),
+        F.count_if(one == INSERTED).cast("bigint").alias("inserted"),
+        (F.sum(F.when(one == SKIPPED, F.col("copies")).otherwise(F.col("copies") - 1))).cast("bigint")
+        .alias("skipped"),
+        F.count_if(one == REJECTED).cast("bigint").alias("rejected"),
     )
 
 
