@@ -30,6 +30,7 @@ storage's retention policy.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from pyspark.sql import types as T
 
 from eventfold import schemas
 from eventfold.functions.columns import month_start
-from eventfold.session import configure
+from eventfold.session import checkpoint_root, configure
 
 REMOVED = T.StructType([
     T.StructField("event_month", T.DateType()),
@@ -103,6 +104,13 @@ class Warehouse:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    def staging_path(self, name: str) -> str:
+        """A scratch table for one job step: under the shared checkpoint folder the
+        session names, or under the warehouse when it names none. Jobs write
+        intermediate results there to cut lineage and read them back."""
+        base = checkpoint_root(self.spark) or self.path("_staging")
+        return f"{base.rstrip('/')}/eventfold-staging/{name}-{uuid.uuid4().hex[:12]}"
+
     def remove_own(self, path: str) -> None:
         """Delete a scratch folder this job created earlier in the same run."""
         fs, p = self._fs(path)
