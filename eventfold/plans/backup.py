@@ -127,34 +127,53 @@ def tenant_export_rows(events: DataFrame, users: DataFrame, tenant_id: str) -> D
     return mine.join(profiles, USER_KEY, "left").select(*events.columns, "email", "display_name", "user_metadata")
 
 
-def export_tenant(events: DataFrame, users: DataFrame, tenant_id: str, out_path: str) -> DataFrame:
-    """Write one tenant's export to ``out_path``, replacing a previous export there,
-    and return what was written."""
+def export_version(spark: SparkSession, out_root: str) -> str:
+    """Folder of the next export under ``out_root``. Exports are versioned like the
+    warehouse's mutable tables: the newest version with a commit marker is the
+    current export and replaces earlier ones for readers; nothing earlier is
+    deleted."""
+    versions = Warehouse(spark, out_root)
+    existing = versions.versions(versions.root)
+    return versions.path(f"v={(existing[-1] + 1) if existing else 1:08d}")
+
+
+def current_export(spark: SparkSession, out_root: str) -> str | None:
+    w = Warehouse(spark, out_root)
+    v = w.current_version("")
+    return None if v is None else w.path(f"v={v:08d}")
+
+
+def export_tenant(events: DataFrame, users: DataFrame, tenant_id: str, out_root: str) -> DataFrame:
+    """Write one tenant's export as the new current version under ``out_root`` and
+    return what was written."""
     spark = events.sparkSession
     rows = tenant_export_rows(events, users, tenant_id)
-    rows.write.mode("overwrite").parquet(out_path)
-    return spark.read.schema(rows.schema).parquet(out_path)
+    target = export_version(spark, out_root)
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def export_all_tenants(events: DataFrame, users: DataFrame, tenants: DataFrame, out_root: str) -> DataFrame:
-    """Every known tenant's export in its own folder ``tenant_id=<id>`` under
-    ``out_root``, replacing earlier exports; tenants without events get an empty
-    export. One write, partitioned by tenant, covers all tenants with events."""
+    """Every known tenant's export in its own folder ``tenant_id=<id>`` of a new
+    export version under ``out_root``, which replaces earlier exports; tenants
+    without events get an empty folder. One write, partitioned by tenant, covers
+    all tenants with events."""
     spark = events.sparkSession
     known = checked_broadcast(tenants.select("tenant_id").distinct())
     rows = events.join(known, "tenant_id", "left_semi").join(_profiles(users), USER_KEY, "left").select(
         *events.columns, "email", "display_name", "user_metadata")
+    target = export_version(spark, out_root)
     # Range partitioning on (tenant, time) splits a large tenant over many tasks and
     # keeps each task's files to a few tenants.
     (rows.repartitionByRange("tenant_id", "event_time").sortWithinPartitions("tenant_id", "event_time")
-     .write.mode("overwrite").partitionBy("tenant_id").parquet(out_root))
-    written = spark.read.schema(rows.schema).option("basePath", out_root).parquet(out_root)
+     .write.mode("errorifexists").partitionBy("tenant_id").parquet(target))
+    written = spark.read.schema(rows.schema).option("basePath", target).parquet(target)
     counts = written.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("exported_rows"))
     empty_schema = T.StructType([f for f in rows.schema.fields if f.name != "tenant_id"])
     present = {r["tenant_id"] for r in counts.select("tenant_id").collect()}
     for r in tenants.select("tenant_id").distinct().collect():
         if r["tenant_id"] not in present:
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                f"{out_root.rstrip('/')}/tenant_id={r['tenant_id']}")
+            spark.createDataFrame([], empty_schema).write.mode("errorifexists").parquet(
+                f"{target}/tenant_id={r['tenant_id']}")
     return tenants.select("tenant_id").distinct().join(counts, "tenant_id", "left").select(
         "tenant_id", F.coalesce("exported_rows", F.lit(0)).cast("bigint").alias("exported_rows"))

@@ -87,7 +87,7 @@ class Warehouse:
     # --- paths and file system ---------------------------------------------------
 
     def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
+        return "/".join([self.root, *[p for p in parts if p]])
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -124,12 +124,13 @@ class Warehouse:
 
     # --- versioned tables --------------------------------------------------------
 
-    def _versions(self, table_path: str) -> list[int]:
+    def versions(self, table_path: str) -> list[int]:
+        """Version numbers present under a versioned table folder, committed or not."""
         return sorted(int(d[2:]) for d in self.list_dirs(table_path) if d.startswith("v="))
 
     def current_version(self, name: str) -> int | None:
         base = self.path(name)
-        done = [v for v in self._versions(base) if self.exists(f"{base}/v={v:08d}/_SUCCESS")]
+        done = [v for v in self.versions(base) if self.exists(f"{base}/v={v:08d}/_SUCCESS")]
         return done[-1] if done else None
 
     def read_version(self, name: str, schema: T.StructType) -> DataFrame:
@@ -142,7 +143,7 @@ class Warehouse:
         """Write ``df`` as the next version of ``name``; it becomes current when the
         write commits. A version directory left by a failed attempt is skipped, never
         overwritten."""
-        existing = self._versions(self.path(name))
+        existing = self.versions(self.path(name))
         v = (existing[-1] + 1) if existing else 1
         df.write.mode("errorifexists").parquet(self.path(name, f"v={v:08d}"))
         return v

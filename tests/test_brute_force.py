@@ -73,6 +73,8 @@ def test_export_replaces_earlier_export(spark, tmp_path):
     first = backup.export_tenant(t.events, t.users, tid, out).count()
     second = backup.export_tenant(t.events, t.users, tid, out).count()
     assert first == second == t.events.where(F.col("tenant_id") == tid).count()
+    current = backup.current_export(spark, out)
+    assert current.endswith("v=00000002") and spark.read.parquet(current).count() == first
     per_tenant = backup.export_all_tenants(t.events, t.users, t.tenants, str(tmp_path / "all")).collect()
     known = {r["tenant_id"] for r in t.tenants.collect()}
     assert {r["tenant_id"] for r in per_tenant} == known
