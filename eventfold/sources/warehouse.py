@@ -7,7 +7,7 @@ Layout under ``root``::
     events_removed/run=<run>/                                       months taken out of the hot store
     users/v=NNNNNNNN/, tenants/v=..., ledger/v=...                   versioned tables
     rollups/<name>/v=NNNNNNNN/                                      published rollups
-    ingest_intents/load_id=<load>/                                  delivery batches a load is about to ingest
+    ingest_intents/load_id=<load>/                                  the envelopes a load is about to ingest
     quarantine/load_id=<load>/                                      rejected envelopes with reasons
     ingest_log/load_id=<load>/                                      per-batch counts, written last
 
@@ -58,6 +58,8 @@ INGEST_LOG = T.StructType([
 
 INGEST_INTENTS = T.StructType([
     T.StructField("batch_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("payload", T.StringType()),
     T.StructField("planned_at", T.TimestampType()),
     T.StructField("load_id", T.StringType()),
 ])

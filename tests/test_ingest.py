@@ -186,3 +186,31 @@ def test_single_event_and_raise_mode(spark, tmp_path):
         ingest.ingest_envelopes(wh, bad, now, on_invalid="raise")
     assert wh.events().count() == before
     assert wh.ingest_intents().where(F.col("batch_id") == 3).count() == 0
+
+
+def test_crashed_load_is_completed_from_its_own_intent(spark, tmp_path, monkeypatch):
+    tables = SourceTables(spark, data_dir("sf0.001"))
+    clean = Warehouse(spark, str(tmp_path / "clean"))
+    clean.load_source_tables(tables)
+    want = sorted(tuple(r) for r in ingest.ingest_envelopes(clean, tables.envelopes, RUN).collect())
+
+    crashed = Warehouse(spark, str(tmp_path / "crashed"))
+    crashed.load_source_tables(tables)
+    real = Warehouse.write_by_load
+
+    def failing(self, name, df):
+        if name == "quarantine":
+            raise RuntimeError("simulated failure before the load commits")
+        return real(self, name, df)
+
+    monkeypatch.setattr(Warehouse, "write_by_load", failing)
+    with pytest.raises(RuntimeError):
+        ingest.ingest_envelopes(crashed, tables.envelopes, RUN)
+    monkeypatch.setattr(Warehouse, "write_by_load", real)
+    # The next run is given no envelopes at all; the open load still completes.
+    nothing = tables.envelopes.limit(0)
+    ingest.ingest_envelopes(crashed, nothing, RUN).collect()
+    got = sorted(tuple(r) for r in ingest.batch_totals(crashed).collect())
+    assert got == want
+    assert crashed.events().count() == clean.events().count()
+    assert crashed.ledger().count() == clean.ledger().count()
