@@ -86,7 +86,8 @@ def start_dedup(envelopes: DataFrame, ledger: DataFrame, sink: str, checkpoint:
     )
     best = fresh.groupBy("event_id").agg(F.min(order).alias("b")).select(
         "event_id", "b.batch_id", "b.tenant_id", "b.user_id", "b.event_name", "b.event_time")
-    return start_update_query(best, sink, checkpoint, "dedup_envelopes", available_now)
+    return start_update_query(best, sink, checkpoint, "dedup_envelopes", available_now,
+                              compact_schema=KEPT, compact_keys=["event_id"])
 
 
 def dedup_view(spark: SparkSession, sink: str) -> DataFrame:

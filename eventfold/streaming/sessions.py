@@ -18,7 +18,8 @@ has run:
   listed, and the bucket predicate skips row groups of other users;
 * neighbours are found with an equi-join on (tenant, user, gap-sized time slot),
   never by pairing all events of a user;
-* each user's first event is kept as per-epoch minima in ``<root>/firsts``.
+* each user's first event is kept as per-epoch minima in ``<root>/firsts``;
+* flags go to an updates log that is compacted every ``compact_every`` micro-batches.
 
 A replayed micro-batch may append its arrivals a second time; arrivals are read
 de-duplicated, so flags do not change. First-event minima and flags are written
@@ -37,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventfold.operators.common import USER_KEY
 from eventfold.sources.warehouse import Warehouse
-from eventfold.streaming.stateful import latest, write_updates
+from eventfold.streaming.stateful import compact, latest, write_updates
 
 ARRIVED = T.StructType([
     T.StructField("tenant_id", T.StringType()), T.StructField("user_id", T.StringType()),
@@ -59,12 +60,14 @@ FLAGS = T.StructType([
 
 
 class SessionFlagStream:
-    def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30, buckets: int = 32):
+    def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30, buckets: int = 32,
+                 compact_every: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
         self.gap_us = gap_minutes * 60 * 1_000_000
         self.gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
         self.buckets = buckets
+        self.compact_every = compact_every
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -155,6 +158,8 @@ class SessionFlagStream:
             )
         )
         write_updates(flagged, self._path("flags"), epoch)
+        if epoch > 0 and epoch % self.compact_every == 0:
+            compact(self.spark, self._path("flags"), FLAGS, [*USER_KEY, "event_time", "event_id"])
 
     def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = (events.writeStream.option("checkpointLocation", checkpoint)
