@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventfold import schemas
 from eventfold.operators.common import USER_KEY, checked_broadcast
@@ -92,63 +90,65 @@ def delete_tenants(tenants: DataFrame, users: DataFrame, ids: DataFrame) -> tupl
 
 # --- change feed -------------------------------------------------------------------
 
-_TIMELINE = T.StructType([
-    T.StructField("tenant_id", T.StringType()),
-    T.StructField("change_id", T.LongType()),
-    T.StructField("pos", T.LongType()),          # rank of the change in feed order; -1 = initial row
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("present", T.BooleanType()),   # tenant exists after this step
-    T.StructField("name", T.StringType()),
-    T.StructField("slug", T.StringType()),
-    T.StructField("plan_type", T.StringType()),
-    T.StructField("is_active", T.BooleanType()),
-    T.StructField("created_at", T.TimestampType()),
-    T.StructField("updated_at", T.TimestampType()),
-])
-
-
-def _fold_tenant(forced: frozenset):
-    """Apply one tenant's changes in feed order; ``forced`` are change ids already
-    known to collide on slug, rejected here."""
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos", kind="stable")
-        out, state = [], None
-        tid = pdf["tenant_id"].iloc[0]
-        for r in pdf.itertuples(index=False):
-            if r.pos < 0:  # the stored row
-                state = dict(name=r.name, slug=r.slug, plan_type=r.plan_type, is_active=r.is_active,
-                             created_at=r.created_at, updated_at=r.updated_at)
-                out.append((tid, None, -1, True, None, True, *state.values()))
-                continue
-            reason = None
-            if r.op == "delete":
-                if state is not None:
-                    state = None
-            elif r.op == "upsert":
-                plan = None if pd.isna(r.plan_type) else r.plan_type
-                if plan is not None and plan not in PLAN_TYPES:
-                    reason = "plan domain"
-                elif state is None and (pd.isna(r.name) or pd.isna(r.slug)):
-                    reason = "insert without name or slug"
-                elif r.change_id in forced:
-                    reason = "slug collision"
-                elif state is None:
-                    state = dict(name=r.name, slug=r.slug, plan_type=plan or "free",
-                                 is_active=True if pd.isna(r.is_active) else bool(r.is_active),
-                                 created_at=r.changed_at, updated_at=r.changed_at)
-                else:
-                    for k in ("name", "slug", "plan_type", "is_active"):
-                        v = getattr(r, k)
-                        if not pd.isna(v):
-                            state[k] = v
-                    state["updated_at"] = r.changed_at
-            else:
-                reason = "unknown operation"
-            s = state or dict.fromkeys(("name", "slug", "plan_type", "is_active", "created_at", "updated_at"))
-            out.append((tid, int(r.change_id), int(r.pos), reason is None, reason, state is not None, *s.values()))
-        return pd.DataFrame(out, columns=[f.name for f in _TIMELINE.fields])
-    return fold
+_STATE = ("name", "slug", "plan_type", "is_active", "created_at", "updated_at")
+
+
+def _timeline(steps: DataFrame, forced: list[int]) -> DataFrame:
+    """Each tenant's state after every step of its history, with built-in windows.
+
+    A tenant's history is split into segments at its deletes (a delete opens a new
+    segment in which the tenant is absent). In a segment the tenant exists from its
+    stored row (first segment only) or from the first upsert that can create it:
+    a valid plan, a name and a slug, and not a known slug collision. From then on
+    every upsert with a valid plan (and no known collision) applies, and each field
+    holds its last non-NULL value. Groups are one tenant's history, so no partition
+    is large.
+    """
+    by_tenant = Window.partitionBy("tenant_id").orderBy("pos")
+    is_upsert = F.col("op") == "upsert"
+    plan_ok = F.col("plan_type").isNull() | F.col("plan_type").isin(*PLAN_TYPES)
+    collided = F.col("change_id").isin(forced) if forced else F.lit(False)
+    can_update = is_upsert & plan_ok & ~collided
+    can_create = can_update & F.col("name").isNotNull() & F.col("slug").isNotNull()
+    staged = steps.withColumn(
+        "seg", F.sum(F.when(F.col("op") == "delete", 1).otherwise(0)).over(
+            by_tenant.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    segment = Window.partitionBy("tenant_id", "seg")
+    staged = staged.withColumn(
+        "created_pos",
+        F.when(F.max((F.col("pos") < 0).cast("int")).over(segment) == 1, F.lit(-1).cast("long"))
+        .otherwise(F.min(F.when(can_create, F.col("pos"))).over(segment)))
+    present = F.col("created_pos").isNotNull() & (F.col("pos") >= F.col("created_pos"))
+    initial = F.col("pos") < 0
+    accepted = initial | (F.col("op") == "delete") | (present & can_update)
+    reason = (
+        F.when(accepted, F.lit(None).cast("string"))
+        .when(~is_upsert, F.lit("unknown operation"))
+        .when(~plan_ok, F.lit("plan domain"))
+        .when(collided, F.lit("slug collision"))
+        .otherwise(F.lit("insert without name or slug"))
+    )
+    creating = is_upsert & (F.col("pos") == F.col("created_pos"))
+    applied = accepted & present & ~initial
+    value = {
+        "name": F.when(initial | applied, F.col("name")),
+        "slug": F.when(initial | applied, F.col("slug")),
+        "plan_type": F.when(initial, F.col("plan_type")).when(
+            applied, F.when(creating, F.coalesce("plan_type", F.lit("free"))).otherwise(F.col("plan_type"))),
+        "is_active": F.when(initial, F.col("is_active")).when(
+            applied, F.when(creating, F.coalesce("is_active", F.lit(True))).otherwise(F.col("is_active"))),
+        "created_at": F.when(initial, F.col("created_at")).when(applied & creating, F.col("changed_at")),
+        "updated_at": F.when(initial, F.col("updated_at")).when(applied, F.col("changed_at")),
+    }
+    running = Window.partitionBy("tenant_id", "seg").orderBy("pos").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    flagged = staged.select(
+        "tenant_id", "change_id", "pos", accepted.alias("accepted"), reason.alias("reason"),
+        present.alias("present"), *[value[c].alias(f"_{c}") for c in _STATE], "seg")
+    return flagged.select(
+        "tenant_id", "change_id", "pos", "accepted", "reason", "present",
+        *[F.when(F.col("present"), F.last(f"_{c}", ignorenulls=True).over(running)).alias(c) for c in _STATE],
+    )
 
 
 def _new_tenant_id(change_id: F.Column) -> F.Column:
@@ -163,11 +163,11 @@ def upsert_tenants(tenants: DataFrame, changes: DataFrame, max_rounds: int | Non
                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply the change feed in (changed_at, change_id) order.
 
-    Each tenant's changes are folded in order inside its own group (groups are small:
-    one tenant's history). The only rule that couples tenants is slug uniqueness. It
-    is resolved by rounds: fold all tenants, find the earliest accepted change whose
-    slug another tenant holds at that moment (an equi-join on slug), reject it, and
-    fold again. Everything before the earliest collision is final, so each round fixes
+    Each tenant's changes are folded in order with window functions over its own
+    history (:func:`_timeline`). The only rule that couples tenants is slug
+    uniqueness. It is resolved by rounds: fold all tenants, find the earliest
+    accepted change whose slug another tenant holds at that moment (an equi-join on
+    slug), reject it, and fold again. Everything before the earliest collision is final, so each round fixes
     one collision exactly; a feed without collisions takes one round.
 
     Returns (tenants after the feed, rejected changes with their reason, ids of
@@ -190,15 +190,15 @@ def upsert_tenants(tenants: DataFrame, changes: DataFrame, max_rounds: int | Non
         F.lit(None).cast("timestamp").alias("created_at"), F.lit(None).cast("timestamp").alias("updated_at"),
     )
     steps = initial.unionByName(feed).cache()
-    forced: set[int] = set()
+    forced: list[int] = []
     rounds = max_rounds or (changes.count() + 1)
     for _ in range(rounds):
-        timeline = steps.groupBy("tenant_id").applyInPandas(_fold_tenant(frozenset(forced)), _TIMELINE).cache()
+        timeline = _timeline(steps, forced).cache()
         collision = _earliest_collision(timeline)
         if collision is None:
             break
         timeline.unpersist()
-        forced.add(collision)
+        forced.append(collision)
     final = (
         timeline.where(F.col("accepted"))
         .withColumn("_last", F.max("pos").over(Window.partitionBy("tenant_id")))
