@@ -19,7 +19,8 @@ has run:
 * neighbours are found with an equi-join on (tenant, user, gap-sized time slot),
   never by pairing all events of a user;
 * each user's first event is kept as per-epoch minima in ``<root>/firsts``;
-* flags go to an updates log that is compacted every ``compact_every`` micro-batches.
+* flags and first-event minima are compacted every ``compact_every`` micro-batches,
+  and reads open only the newest base and the epoch folders after it.
 
 A replayed micro-batch may append its arrivals a second time; arrivals are read
 de-duplicated, so flags do not change. First-event minima and flags are written
@@ -30,6 +31,7 @@ earlier micro-batch ids only.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,11 +77,6 @@ class SessionFlagStream:
     def _slot(self, ts: F.Column) -> F.Column:
         return F.floor(F.unix_micros(ts) / F.lit(self.gap_us)).cast("long")
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        if not Warehouse(self.spark, self.root).exists(self._path(name)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._path(name))
-
     def _arrived(self, pairs: set[tuple[dt.date, int]]) -> DataFrame:
         """Arrivals of the given (day, bucket) pairs: day folders read by path, then
         the bucket predicate (pushed to Parquet) and the exact pair filter."""
@@ -116,7 +113,7 @@ class SessionFlagStream:
         # First events: minima up to the previous epoch, and including this one.
         mins = new.groupBy(*USER_KEY).agg(F.min(F.struct("event_time", "event_id")).alias("first"))
         write_updates(mins, self._path("firsts"), epoch)
-        firsts = self._read("firsts", FIRSTS).join(mins.select(*USER_KEY), USER_KEY, "left_semi")
+        firsts = self._firsts(epoch).join(mins.select(*USER_KEY), USER_KEY, "left_semi")
         before = firsts.where(F.col("epoch") < epoch).groupBy(*USER_KEY).agg(F.min("first").alias("old"))
         now = firsts.where(F.col("epoch") <= epoch).groupBy(*USER_KEY).agg(F.min("first").alias("first"))
         demoted = before.join(now, USER_KEY).where(F.col("old") != F.col("first")).select(
@@ -160,6 +157,39 @@ class SessionFlagStream:
         write_updates(flagged, self._path("flags"), epoch)
         if epoch > 0 and epoch % self.compact_every == 0:
             compact(self.spark, self._path("flags"), FLAGS, [*USER_KEY, "event_time", "event_id"])
+            self._compact_firsts(epoch)
+
+    def _first_bases(self) -> list[tuple[int, str]]:
+        base = self._path("firsts_compacted")
+        wh = Warehouse(self.spark, base)
+        return sorted((int(d.split("=", 1)[1].split("-", 1)[0]), f"{base}/{d}") for d in wh.list_dirs(base)
+                      if d.startswith("through=") and wh.exists(f"{base}/{d}/_SUCCESS"))
+
+    def _firsts(self, upto: int) -> DataFrame:
+        """Per-user first-event minima by epoch, for epochs up to ``upto``: the newest
+        compacted base that ends before ``upto`` (as one epoch) plus the epoch folders
+        after it, opened by path."""
+        bases = [b for b in self._first_bases() if b[0] < upto]
+        through = bases[-1][0] if bases else -1
+        root = self._path("firsts")
+        epochs = [int(d.split("=", 1)[1]) for d in Warehouse(self.spark, root).list_dirs(root)
+                  if d.startswith("epoch=")]
+        paths = [f"{root}/epoch={e}" for e in sorted(epochs) if through < e <= upto]
+        parts = []
+        if bases:
+            parts.append(self.spark.read.schema(FIRSTS).parquet(bases[-1][1]).withColumn(
+                "epoch", F.lit(through).cast("long")))
+        if paths:
+            parts.append(self.spark.read.schema(FIRSTS).option("basePath", root).parquet(*paths))
+        if not parts:
+            return self.spark.createDataFrame([], FIRSTS)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def _compact_firsts(self, through: int) -> None:
+        """Fold the minima up to ``through`` into one row per user."""
+        folded = self._firsts(through).groupBy(*USER_KEY).agg(F.min("first").alias("first"))
+        target = self._path(f"firsts_compacted/through={through}-{uuid.uuid4().hex[:8]}")
+        folded.write.mode("errorifexists").parquet(target)
 
     def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = (events.writeStream.option("checkpointLocation", checkpoint)
