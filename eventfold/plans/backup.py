@@ -49,6 +49,24 @@ def reconcile(name: str, src: DataFrame, dst: DataFrame) -> tuple[str, int, int,
     return (name, int(a["rows"]), int(b["rows"]), bool(same))
 
 
+def differences(src: DataFrame, dst: DataFrame) -> DataFrame:
+    """Rows present more often on one side than the other (multiset difference),
+    tagged with the side. Costs a shuffle of both tables, so it is only run to
+    explain a failed fingerprint."""
+    cols = sorted(src.columns)
+    only_src = src.select(*cols).exceptAll(dst.select(*cols)).withColumn("side", F.lit("source"))
+    only_dst = dst.select(*cols).exceptAll(src.select(*cols)).withColumn("side", F.lit("copy"))
+    return only_src.unionByName(only_dst)
+
+
+def _mismatch_message(what: str, pairs: list[tuple[str, DataFrame, DataFrame]]) -> str:
+    parts = []
+    for name, a, b in pairs:
+        n = differences(a, b).count()
+        parts.append(f"{name} ({n} differing rows)")
+    return f"{what}: {', '.join(parts)}"
+
+
 def snapshot_tables(spark: SparkSession, src_root: str, dst_root: str) -> DataFrame:
     """Copy every source table unchanged to ``dst_root`` (a new folder) and reconcile
     each copy with its source. Fails when any table does not match."""
@@ -60,7 +78,8 @@ def snapshot_tables(spark: SparkSession, src_root: str, dst_root: str) -> DataFr
     report = spark.createDataFrame(rows, RECONCILE)
     bad = [r[0] for r in rows if not r[3]]
     if bad:
-        raise RuntimeError(f"snapshot does not match its source: {', '.join(bad)}")
+        raise RuntimeError(_mismatch_message("snapshot does not match its source",
+                                             [(n, src.table(n), read_table(spark, dst_root, n)) for n in bad]))
     return report
 
 
@@ -80,7 +99,8 @@ def restore_snapshot(spark: SparkSession, snapshot_root: str, target_root: str,
     rows = [reconcile(name, snap.table(name), read_table(spark, tables_root, name)) for name in schemas.SOURCE_TABLES]
     bad = [r[0] for r in rows if not r[3]]
     if bad:
-        raise RuntimeError(f"restore does not match the snapshot: {', '.join(bad)}")
+        raise RuntimeError(_mismatch_message("restore does not match the snapshot",
+                                             [(n, snap.table(n), read_table(spark, tables_root, n)) for n in bad]))
     if not verify_only:
         wh = Warehouse(spark, f"{target}/warehouse")
         wh.load_source_tables(SourceTables(spark, tables_root))

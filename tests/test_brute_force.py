@@ -80,3 +80,18 @@ def test_export_replaces_earlier_export(spark, tmp_path):
     assert {r["tenant_id"] for r in per_tenant} == known
     counts = {r["tenant_id"]: r["count"] for r in t.events.groupBy("tenant_id").count().collect()}
     assert all(r["exported_rows"] == counts.get(r["tenant_id"], 0) for r in per_tenant)
+
+
+def test_envelope_files_in_three_formats(spark, tmp_path):
+    from eventfold.sources.envelopes import read_envelope_files
+
+    env = SourceTables(spark, data_dir("sf0.001")).envelopes
+    want = sorted(tuple(r) for r in env.collect())
+    for fmt in ("parquet", "json", "csv"):
+        path = str(tmp_path / fmt)
+        writer = env.write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        if fmt == "csv":
+            writer = writer.option("header", "true").option("escape", '"')
+        writer.format(fmt).save(path)
+        got = sorted(tuple(r) for r in read_envelope_files(spark, path, fmt).collect())
+        assert got == want, fmt

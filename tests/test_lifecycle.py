@@ -102,6 +102,7 @@ def test_snapshot_detects_a_changed_copy(spark, tmp_path):
     assert a == b and not same
     swapped = src.users.withColumn("email", F.col("display_name")).withColumn("display_name", F.col("email"))
     assert not backup.reconcile("user_profiles", src.users, swapped)[3]
+    assert backup.differences(src.events, copy).groupBy("side").count().count() == 2
 
 
 def test_restore_rebuilds_rollups_and_passes_integrity(spark, tmp_path):
