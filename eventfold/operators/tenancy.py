@@ -199,6 +199,9 @@ def upsert_tenants(tenants: DataFrame, changes: DataFrame, max_rounds: int | Non
             break
         timeline.unpersist()
         forced.append(collision)
+    # The last timeline is cached and fully computed by the collision check, so the
+    # input it was built from is no longer needed in memory.
+    steps.unpersist()
     final = (
         timeline.where(F.col("accepted"))
         .withColumn("_last", F.max("pos").over(Window.partitionBy("tenant_id")))
