@@ -114,3 +114,13 @@ def test_restore_rebuilds_rollups_and_passes_integrity(spark, tmp_path):
     assert all(r["passed"] for r in checks)
     again = backup.restore_snapshot(spark, str(tmp_path / "snap"), str(tmp_path / "restore"), verify_only=True)
     assert all(r["matches"] for r in again.collect())
+
+
+def test_status_on_the_store_uses_file_sizes_and_skips_removed_months(wh):
+    removed = dt.date(2025, 4, 1)
+    wh.remove_months([removed], "DROPPED", AS_OF)
+    rows = {r["partition_name"]: r for r in L.lifecycle_status(wh.stored_events(), AS_OF).collect()}
+    assert L.partition_name(removed) not in rows
+    assert rows and all(r["size_bytes"] and r["size_bytes"] > 0 for r in rows.values())
+    assert rows["events_2025_09"]["status"] == "ELIGIBLE FOR ARCHIVAL"
+    assert rows["events_2025_10"]["status"] == "HOT" and rows["events_2025_10"]["age_months"] == 12
