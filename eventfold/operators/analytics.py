@@ -25,6 +25,7 @@ from eventfold.operators.rollups import (
 
 
 def with_tenant_names(report: DataFrame, tenants: DataFrame, how: str = "inner") -> DataFrame:
+    """``report`` with ``tenant_name`` attached from the (broadcast) tenants table."""
     return report.join(tenant_names(tenants), "tenant_id", how)
 
 
@@ -232,6 +233,7 @@ def scan_events(events: DataFrame, start: dt.datetime, end: dt.datetime,
 
 def count_events_in_range(events: DataFrame, start: dt.datetime, end: dt.datetime,
                           tenant_id: str | None) -> DataFrame:
+    """One row: the number of events of :func:`scan_events`."""
     return scan_events(events, start, end, tenant_id).agg(F.count(F.lit(1)).alias("events"))
 
 

@@ -39,6 +39,7 @@ def _month_column(events: DataFrame):
 
 
 def month_counts(events: DataFrame) -> DataFrame:
+    """Rows per UTC month (the partition column on the store, derived otherwise)."""
     return events.groupBy(_month_column(events).alias("month")).agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -44,6 +44,7 @@ def row_fingerprint(df: DataFrame) -> DataFrame:
 
 
 def reconcile(name: str, src: DataFrame, dst: DataFrame) -> tuple[str, int, int, bool]:
+    """(table name, source rows, copy rows, whether the fingerprints agree)."""
     a, b = row_fingerprint(src).first(), row_fingerprint(dst).first()
     same = a["rows"] == b["rows"] and (a["h1"] or 0) == (b["h1"] or 0) and (a["h2"] or 0) == (b["h2"] or 0)
     return (name, int(a["rows"]), int(b["rows"]), bool(same))
@@ -158,6 +159,7 @@ def export_version(spark: SparkSession, out_root: str) -> str:
 
 
 def current_export(spark: SparkSession, out_root: str) -> str | None:
+    """Folder of the newest committed export under ``out_root``, if any."""
     w = Warehouse(spark, out_root)
     v = w.current_version("")
     return None if v is None else w.path(f"v={v:08d}")

@@ -25,6 +25,7 @@ _REQUIRED = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
+    """Apply the settings above to ``spark``, changing only those that differ, and return it."""
     for key, value in _REQUIRED.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)

@@ -15,6 +15,7 @@ from eventfold.session import configure
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``<root>/<name>.parquet`` read with the table's declared schema."""
     return spark.read.schema(schemas.SOURCE_TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

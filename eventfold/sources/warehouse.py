@@ -78,10 +78,15 @@ ROLLUP_NAMES = ("daily_active_users", "daily_revenue", "daily_event_counts", "we
 
 
 def run_id(at: dt.datetime) -> str:
+    """Sortable text form of an instant, used in load and staging names."""
     return at.strftime("%Y%m%dT%H%M%S%f")
 
 
 class Warehouse:
+    """A warehouse rooted at ``root`` (any Hadoop file system path): hot event store,
+    archive, removal records, versioned tables and ingest bookkeeping, laid out as
+    the module docstring describes. All reads pass declared schemas."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")

@@ -91,4 +91,5 @@ def start_dedup(envelopes: DataFrame, ledger: DataFrame, sink: str, checkpoint:
 
 
 def dedup_view(spark: SparkSession, sink: str) -> DataFrame:
+    """The kept copy of every new event id seen by the dedup stream."""
     return latest(spark, sink, KEPT, ["event_id"])

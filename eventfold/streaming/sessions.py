@@ -62,6 +62,9 @@ FLAGS = T.StructType([
 
 
 class SessionFlagStream:
+    """Session-start flags maintained from an event stream under ``root``; see the
+    module docstring for the rule and the storage layout."""
+
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30, buckets: int = 32,
                  compact_every: int = 100):
         self.spark = spark
@@ -94,6 +97,7 @@ class SessionFlagStream:
                 .where(F.col("user_bucket").isin(buckets)).where(tag.isin(tags)))
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
+        """Process one micro-batch (``foreachBatch`` callback)."""
         epoch = int(epoch_id)
         bucket = F.pmod(F.xxhash64("tenant_id", "user_id"), F.lit(self.buckets)).cast("int")
         m = batch.select(*USER_KEY, "event_time", "event_id").select(
@@ -199,5 +203,6 @@ class SessionFlagStream:
         return writer.start()
 
     def view(self) -> DataFrame:
+        """Current flag of every arrived event: tenant_id, user_id, event_time, session_flag."""
         flags = latest(self.spark, self._path("flags"), FLAGS, [*USER_KEY, "event_time", "event_id"])
         return flags.select(*USER_KEY, "event_time", "session_flag")
