@@ -214,3 +214,28 @@ def test_crashed_load_is_completed_from_its_own_intent(spark, tmp_path, monkeypa
     assert got == want
     assert crashed.events().count() == clean.events().count()
     assert crashed.ledger().count() == clean.ledger().count()
+
+
+def test_replay_storm_of_one_id(spark):
+    """Thousands of made-up copies of one envelope over three batches, plus an
+    earlier invalid copy, classified like a sequential replay."""
+    tid = "0e000000-0000-4000-8000-0000000000aa"
+    eid = "0e000000-0000-4000-8000-0000000000bb"
+    now = dt.datetime(2026, 9, 30, 12, 0)
+
+    def env(batch, user, minutes):
+        t = (now - dt.timedelta(minutes=minutes)).isoformat() + "Z"
+        return (batch, now, f'{{"event_id": "{eid}", "tenant_id": "{tid}", "user_id": "{user}",'
+                            f' "event_name": "click", "event_time": "{t}"}}')
+
+    rows = [env(1, "u", 60 * 24 * 200)]  # too old: rejected, id stays free
+    rows += [env(2, "u", 5)] * 3000 + [env(2, "v", 5)] * 10 + [env(3, "u", 1)] * 2000
+    raw = spark.createDataFrame(rows, "batch_id bigint, received_at timestamp, payload string")
+    tenants = spark.createDataFrame([(tid, True)], "tenant_id string, is_active boolean")
+    validated = E.validate_envelopes(E.decode_envelopes(raw), tenants)
+    empty_ledger = spark.createDataFrame([], "event_id string")
+    empty_keys = spark.createDataFrame([], "event_id string, event_time timestamp")
+    got = {r["batch_id"]: (r["inserted"], r["skipped"], r["rejected"])
+           for r in E.batch_counts(E.classify_envelopes(validated, empty_ledger, empty_keys)).collect()}
+    want = sequential_ingest(validated.collect(), [], set())
+    assert got == want == {1: (0, 0, 1), 2: (1, 3009, 0), 3: (0, 2000, 0)}
