@@ -54,3 +54,12 @@ def test_top_users_limits_before_the_shuffle(spark):
 def test_distinct_counts_pre_aggregate(spark):
     plan = plan_of(reports.daily_active_users(spark, data_dir("sf0.001")))
     assert plan.count("HashAggregate") >= 3
+
+
+def test_dedup_collapses_copies_before_the_shuffle(spark):
+    plan = plan_of(reports.dedup_envelopes(spark, data_dir("sf0.001")))
+    assert "partial_min" in plan
+    lines = plan.splitlines()
+    partial = max(i for i, line in enumerate(lines) if "partial_min" in line)
+    exchange = min(i for i, line in enumerate(lines) if "Exchange hashpartitioning(event_id" in line)
+    assert partial > exchange  # printed below the exchange: runs on the map side
