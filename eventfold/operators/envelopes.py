@@ -107,18 +107,20 @@ def _first_copy(rows: DataFrame, keys: list[str], fields: list[str]) -> DataFram
         F.col("event_name").isNull().alias("k8"), F.col("event_name").alias("k9"),
     ]
     first = F.min(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in fields])).alias("_first")
-    agg = rows.groupBy(*keys).agg(first, F.count(F.lit(1)).alias("copies"))
-    return agg.select(*keys, *[F.col(f"_first.v_{c}").alias(c) for c in fields], "copies")
+    agg = rows.groupBy(*keys).agg(first, F.count(F.lit(1)).alias("copies"), F.count(keys[0]).alias("_keyed"))
+    return agg.select(*keys, *[F.col(f"_first.v_{c}").alias(c) for c in fields], "copies", "_keyed")
 
 
 def dedup_envelopes(decoded: DataFrame, ledger: DataFrame) -> DataFrame:
     """Well-formed envelopes with an id not in the ledger (whatever their tenant), one
     copy per id: the earliest time, then lowest batch, tenant, user, name."""
-    candidates = decoded.where(~F.col("malformed") & F.col("event_id").isNotNull()).join(
-        ledger.select("event_id"), "event_id", "left_anti"
-    )
+    # Malformed envelopes and those without an id have a NULL event_id and form one
+    # group, dropped after the aggregate. A filter before it would be pushed below
+    # the decoding projection and parse every payload twice.
+    candidates = decoded.join(ledger.select("event_id"), "event_id", "left_anti")
     fields = ["batch_id", "tenant_id", "user_id", "event_name", "event_time"]
-    return _first_copy(candidates, ["event_id"], fields).select("event_id", *fields)
+    kept = _first_copy(candidates, ["event_id"], fields)
+    return kept.where(F.col("_keyed") > 0).select("event_id", *fields)
 
 
 # Outcomes of ingestion, one per envelope row.
@@ -166,7 +168,7 @@ def classify_envelopes(validated: DataFrame, ledger_ids: DataFrame, stored_keys:
         .when(valid, F.lit(INSERTED))
         .otherwise(F.lit(REJECTED))
     )
-    ranked = kept.withColumn("_accepting", accepting).withColumn("outcome", outcome)
+    ranked = kept.drop("_keyed").withColumn("_accepting", accepting).withColumn("outcome", outcome)
     return bad.unionByName(known).unionByName(ranked.select(*cols, "outcome", "copies"))
 
 

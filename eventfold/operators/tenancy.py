@@ -16,8 +16,13 @@ PLAN_TYPES = ("free", "pro", "enterprise")
 
 def check_tenant_writes(decoded: DataFrame, tenant_id: str) -> DataFrame:
     """Decoded envelopes a tenant may not write: any whose tenant differs, a NULL
-    tenant (including malformed envelopes) counting as different."""
-    return decoded.where(~F.col("tenant_id").eqNullSafe(F.lit(tenant_id))).select(
+    tenant (including malformed envelopes) counting as different.
+
+    Written as a null-safe anti join against a one-row side holding the tenant: a
+    plain filter would be pushed below the decoding projection and repeat the JSON
+    parse for every output column."""
+    allowed = F.broadcast(decoded.sparkSession.createDataFrame([(tenant_id,)], "allowed_tenant string"))
+    return decoded.join(allowed, decoded["tenant_id"].eqNullSafe(allowed["allowed_tenant"]), "left_anti").select(
         "batch_id", "event_id", "tenant_id"
     )
 

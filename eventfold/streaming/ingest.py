@@ -75,8 +75,9 @@ def start_dedup(envelopes: DataFrame, ledger: DataFrame, sink: str, checkpoint:
     remembered for the life of the stream (use the RocksDB state store at scale).
     """
     decoded = E.decode_envelopes(envelopes)
-    fresh = decoded.where(~F.col("malformed") & F.col("event_id").isNotNull()).join(
-        ledger.select("event_id").distinct(), "event_id", "left_anti")
+    # Malformed envelopes and those without an id share the NULL event_id group,
+    # dropped after the aggregate (a filter before it would parse payloads twice).
+    fresh = decoded.join(ledger.select("event_id").distinct(), "event_id", "left_anti")
     order = F.struct(
         F.col("event_time").isNull().alias("k1"), F.col("event_time").alias("event_time"),
         F.col("batch_id").alias("batch_id"),
@@ -84,8 +85,9 @@ def start_dedup(envelopes: DataFrame, ledger: DataFrame, sink: str, checkpoint:
         F.col("user_id").isNull().alias("k3"), F.col("user_id").alias("user_id"),
         F.col("event_name").isNull().alias("k4"), F.col("event_name").alias("event_name"),
     )
-    best = fresh.groupBy("event_id").agg(F.min(order).alias("b")).select(
-        "event_id", "b.batch_id", "b.tenant_id", "b.user_id", "b.event_name", "b.event_time")
+    best = (fresh.groupBy("event_id").agg(F.min(order).alias("b"), F.count("event_id").alias("_keyed"))
+            .where(F.col("_keyed") > 0)
+            .select("event_id", "b.batch_id", "b.tenant_id", "b.user_id", "b.event_name", "b.event_time"))
     return start_update_query(best, sink, checkpoint, "dedup_envelopes", available_now,
                               compact_schema=KEPT, compact_keys=["event_id"])
 

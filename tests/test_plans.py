@@ -63,3 +63,9 @@ def test_dedup_collapses_copies_before_the_shuffle(spark):
     partial = max(i for i, line in enumerate(lines) if "partial_min" in line)
     exchange = min(i for i, line in enumerate(lines) if "Exchange hashpartitioning(event_id" in line)
     assert partial > exchange  # printed below the exchange: runs on the map side
+
+
+@pytest.mark.parametrize("name", ["dedup_envelopes", "check_tenant_writes", "validate_envelopes",
+                                  "rejection_summary", "sync_user_activity"])
+def test_payloads_are_parsed_once(spark, name):
+    assert plan_of(getattr(reports, name)(spark, data_dir("sf0.001"))).count("from_json(") == 1
