@@ -125,8 +125,10 @@ def links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
             yield pd.DataFrame({"src": np.concatenate([none, *(p[0] for p in pairs)]),
                                 "dst": np.concatenate([none, *(p[1] for p in pairs)])})
 
+    # Each fingerprint becomes many keys, so the few bytes they take are spread over all tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        fingerprints.select("fingerprint").distinct()
+        fingerprints.select("fingerprint").distinct().repartition(tasks)
         .select("fingerprint", F.explode(block_keys(F.col("fingerprint"), max_bits)).alias("key"))
         .groupBy("key").agg(F.collect_list("fingerprint").alias("values"))
         .where(F.size("values") > 1).select("values")
