@@ -58,6 +58,10 @@ def round_half_up_double(value: Column, scale: int) -> Column:
 
 
 def percent(part: Column, whole: Column, scale: int) -> Column:
-    """100 * part / whole in exact decimal arithmetic, rounded half up; NULL if whole is 0."""
-    ratio = F.try_divide(part.cast("decimal(38,0)") * F.lit(100), whole.cast("decimal(38,0)"))
-    return round_half_up_double(ratio, scale)
+    """100 * part / whole of two counts, rounded half up once; NULL if whole is 0.
+
+    Integer arithmetic: rounding x / y half up is (2x + y) div 2y."""
+    unit = 10 ** scale
+    numerator = part * (200 * unit) + whole
+    denominator = F.nullif(whole, F.lit(0)) * 2
+    return (numerator - numerator % denominator) / denominator / unit

@@ -237,6 +237,37 @@ def count_events_in_range(events: DataFrame, start: dt.datetime, end: dt.datetim
     return scan_events(events, start, end, tenant_id).agg(F.count(F.lit(1)).alias("events"))
 
 
+def funnel_by_cohort(events: DataFrame, users: DataFrame, tenants: DataFrame,
+                     steps: tuple[str, str, str] = ("signup", "add_to_cart", "purchase")) -> DataFrame:
+    """The funnel of each tenant's weekly cohorts: do newer users convert better?
+
+    A user belongs to the week, from Monday, of the UTC date first seen. Events are reduced
+    to three flags for each user before the join, which then is one row to one row."""
+    done = (
+        events.where(F.col("event_name").isin(*steps)).groupBy(*USER_KEY)
+        .agg(*[F.bool_or(F.col("event_name") == s).alias(f"s{i}") for i, s in enumerate(steps, 1)]))
+    names = tenants.select("tenant_id", F.col("name").alias("tenant_name")).dropDuplicates(["tenant_id"])
+    cohorts = (
+        users.where(F.col("first_seen_at").isNotNull())
+        .select(*USER_KEY, F.trunc(utc_date("first_seen_at"), "week").alias("cohort_week")).distinct()
+        .join(done, USER_KEY, "left").groupBy("tenant_id", "cohort_week").agg(
+            F.count("*").alias("cohort_size"), F.count_if("s1").alias("stage1"),
+            F.count_if(F.col("s1") & F.col("s2")).alias("stage2"),
+            F.count_if(F.col("s1") & F.col("s2") & F.col("s3")).alias("stage3")))
+    return cohorts.join(names, "tenant_id").select(
+        "tenant_id", "tenant_name", "cohort_week", "cohort_size", "stage1", "stage2", "stage3",
+        percent(F.col("stage2"), F.col("stage1"), 1).alias("conv1_2"),
+        percent(F.col("stage3"), F.col("stage2"), 1).alias("conv2_3"))
+
+
+def tenant_activity_heatmap(events: DataFrame) -> DataFrame:
+    """Events of each tenant by UTC weekday (1 is Monday) and hour of arrival, and the most
+    that arrived in one such hour, for planning ingest capacity."""
+    hours = events.groupBy("tenant_id", F.date_trunc("hour", "ingested_at").alias("at")).agg(F.count("*").alias("n"))
+    return hours.groupBy("tenant_id", (F.weekday("at") + 1).alias("weekday"), F.hour("at").alias("hour")).agg(
+        F.sum("n").alias("events"), F.max("n").alias("peak_events"))
+
+
 def daily_tenant_summary(events: DataFrame, tenants: DataFrame) -> DataFrame:
     """One row per tenant and day: rows, distinct users and purchase revenue.
 
@@ -407,3 +438,31 @@ SELECT r.tenant_id, t.name AS tenant_name, r.cohort_week, r.cohort_size,
        r.retained_day1 AS ret1, r.retained_day7 AS ret7
 FROM r JOIN tenants t USING (tenant_id) ORDER BY cohort_week DESC
 """
+
+FUNNEL_BY_COHORT_SQL = """
+WITH events AS (
+    SELECT tenant_id, user_id, event_name FROM event_log
+    UNION ALL SELECT tenant_id, user_id, event_name FROM event_archive
+), users AS (
+    SELECT p.tenant_id, t.name AS tenant_name, p.user_id,
+           CAST(date_trunc('week', CAST(first_seen_at AS DATE)) AS DATE) AS cohort_week,
+           EXISTS (SELECT 1 FROM events e WHERE e.tenant_id = p.tenant_id AND e.user_id = p.user_id AND event_name = 'signup') AS a,
+           EXISTS (SELECT 1 FROM events e WHERE e.tenant_id = p.tenant_id AND e.user_id = p.user_id AND event_name = 'add_to_cart') AS b,
+           EXISTS (SELECT 1 FROM events e WHERE e.tenant_id = p.tenant_id AND e.user_id = p.user_id AND event_name = 'purchase') AS c
+    FROM (SELECT DISTINCT tenant_id, user_id, first_seen_at FROM user_profiles WHERE first_seen_at IS NOT NULL) p
+    JOIN tenants t ON t.tenant_id = p.tenant_id
+), stages AS (
+    SELECT tenant_id, tenant_name, cohort_week, count(*) AS cohort_size, count(*) FILTER (a) AS stage1,
+           count(*) FILTER (a AND b) AS stage2, count(*) FILTER (a AND b AND c) AS stage3
+    FROM users GROUP BY ALL
+)
+SELECT *, CASE WHEN stage1 > 0 THEN (2000 * stage2 + stage1) // (2 * stage1) / 10 END AS conv1_2,
+       CASE WHEN stage2 > 0 THEN (2000 * stage3 + stage2) // (2 * stage2) / 10 END AS conv2_3
+FROM stages
+"""
+
+TENANT_ACTIVITY_HEATMAP_SQL = """
+SELECT tenant_id, isodow(arrived) AS weekday, hour(arrived) AS hour, CAST(sum(n) AS BIGINT) AS events, max(n) AS peak_events
+FROM (SELECT tenant_id, date_trunc('hour', ingested_at AT TIME ZONE 'UTC') AS arrived, count(*) AS n FROM event_log GROUP BY ALL)
+GROUP BY ALL
+"""

@@ -20,7 +20,9 @@ def check_tenant_writes(decoded: DataFrame, tenant_id: str) -> DataFrame:
 
     Written as a null-safe anti join against a one-row side holding the tenant: a
     plain filter would be pushed below the decoding projection and repeat the JSON
-    parse for every output column."""
+    parse for every output column. Without a tenant nobody may write, which is an error."""
+    if not tenant_id:
+        raise ValueError("no tenant given to check writes for")
     allowed = F.broadcast(decoded.sparkSession.createDataFrame([(tenant_id,)], "allowed_tenant string"))
     return decoded.join(allowed, decoded["tenant_id"].eqNullSafe(allowed["allowed_tenant"]), "left_anti").select(
         "batch_id", "event_id", "tenant_id"

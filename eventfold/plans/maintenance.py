@@ -8,13 +8,15 @@ after the archived copy has been read back and its count matches.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventfold.functions.columns import month_start
 from eventfold.operators import lifecycle as L
-from eventfold.sources.warehouse import Warehouse, run_id
+from eventfold.sources.warehouse import Warehouse
 
 ARCHIVED = "ARCHIVED AND DROPPED"
 DROPPED = "DROPPED"
@@ -44,14 +46,23 @@ def _selected(df: DataFrame, parts: dict[dt.date, list[str]]) -> DataFrame:
     return df.where(F.col("event_month").isin(months) & tag.isin(keys))
 
 
+def _archive_load(wh: Warehouse, months: list[dt.date]) -> Callable[[Column], Column]:
+    """The archive load id of a month's next copy, as a function of the month column."""
+    before = {
+        r["event_month"]: r["n"] for r in wh.removals().where(F.col("event_month").isin(months))
+        .groupBy("event_month").agg(F.countDistinct("run").alias("n")).collect()}
+    ids = F.create_map(*(F.lit(x) for m in months for x in (m, f"archive-{before.get(m, 0):06d}")))
+    return lambda month: F.try_element_at(ids, month)
+
+
 def archive_months(wh: Warehouse, months: list[dt.date], as_of: dt.datetime, dry_run: bool = False
                    ) -> list[tuple[dt.date, int, str]]:
     """Copy the months to the archive with ``archived_at = as_of``, verify each
     month's copied count against the source, then take them out of the hot store.
 
-    All months are copied in one job and verified with one aggregate. The archive
-    load id is derived from ``as_of``, so a retried run overwrites its own copy and
-    never an earlier archive run. Months are committed oldest first; at the first
+    All months are copied in one job and verified with one aggregate. A month's archive
+    load is numbered by how often the month was removed before: a retry after a crash,
+    which has removed nothing yet, overwrites its own copy, and never an earlier archive run. Months are committed oldest first; at the first
     month whose count does not match, later months stay hot and the job fails.
     """
     parts = _month_partitions(wh, months)
@@ -62,9 +73,11 @@ def archive_months(wh: Warehouse, months: list[dt.date], as_of: dt.datetime, dry
     source = _counts_by_month(hot)
     if dry_run:
         return [(m, source.get(m, 0), DRY_RUN) for m in sorted(months)]
-    load = f"archive-{run_id(as_of)}"
-    wh.write_archive(hot.drop("event_month", "batch_id").withColumn("archived_at", F.lit(as_of).cast("timestamp")), load)
-    copied = _counts_by_month(wh.stored_archive().where(F.col("event_month").isin(list(parts)) & (F.col("batch_id") == load)))
+    load = _archive_load(wh, months)
+    wh.write_archive(
+        hot.withColumn("archived_at", F.lit(as_of).cast("timestamp")), load(month_start("event_time")))
+    copied = _counts_by_month(wh.stored_archive().where(
+        F.col("event_month").isin(list(parts)) & (F.col("batch_id") == load(F.col("event_month")))))
     done = []
     for m in sorted(months):
         if copied.get(m) != source.get(m):

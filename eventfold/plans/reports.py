@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventfold.operators import analytics, envelopes, lifecycle, rollups, tenancy, users
 from eventfold.sources.tables import SourceTables
+from eventfold.sources.warehouse import Warehouse
 
 UTC = dt.timezone.utc
 SERVICE_ACCOUNT = "svc-batch-sync"
@@ -136,12 +137,22 @@ def tenant_event_scope(spark: SparkSession, root: str) -> DataFrame:
     return analytics.tenant_scope(t.events, service_account_tenant(t))
 
 
-def scan_tenant_range(spark: SparkSession, root: str,
-                      start: dt.datetime = dt.datetime(2026, 4, 1, tzinfo=UTC),
-                      end: dt.datetime = dt.datetime(2026, 5, 1, tzinfo=UTC)) -> DataFrame:
-    """Events of the service account's tenant in ``[start, end)``."""
+def count_tenant_range(wh: Warehouse, tenant_id: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Events of a tenant in ``[start, end)``, read from the months that overlap it only."""
+    months = F.col("event_month").between(F.trunc(F.lit(start.date()), "month"), F.lit(end.date()))
+    return analytics.count_events_in_range(wh.stored_events().where(months), start, end, tenant_id)
+
+
+def funnel_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """The signup funnel by weekly cohort, over hot and archived events."""
     t = SourceTables(spark, root)
-    return analytics.count_events_in_range(t.events, start, end, service_account_tenant(t))
+    needed = ["tenant_id", "user_id", "event_name"]
+    return analytics.funnel_by_cohort(t.events.select(needed).union(t.archive.select(needed)), t.users, t.tenants)
+
+
+def tenant_activity_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """When each tenant's events arrive in the week."""
+    return analytics.tenant_activity_heatmap(SourceTables(spark, root).events)
 
 
 def month_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -193,15 +204,3 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     return envelopes.rejection_summary(
         envelopes.validate_envelopes(envelopes.decode_envelopes(t.envelopes), t.tenants)
     )
-
-
-def accepted_envelope_events(tables: SourceTables) -> DataFrame:
-    """Events of every envelope that passes validation (repeats do not matter)."""
-    validated = envelopes.validate_envelopes(envelopes.decode_envelopes(tables.envelopes), tables.tenants)
-    return envelopes.as_events(validated.where(F.col("reject_reason").isNull()))
-
-
-def sync_user_activity(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    t = SourceTables(spark, root)
-    run_time = as_of or dt.datetime.now(UTC)
-    return users.sync_user_activity(t.users, accepted_envelope_events(t), run_time)

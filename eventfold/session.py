@@ -17,6 +17,8 @@ _REQUIRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON objects with a repeated key keep the last value, as the source database does.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A purchase amount that is no number is an error, not a NULL.
+    "spark.sql.ansi.enabled": "true",
     # Runtime re-planning: coalesces small shuffles, splits skewed join partitions and
     # turns a join into a broadcast only once the measured side is below the threshold.
     "spark.sql.adaptive.enabled": "true",

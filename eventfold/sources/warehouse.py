@@ -45,8 +45,12 @@ REMOVED = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("removed_at", T.TimestampType()),
     T.StructField("action", T.StringType()),
+    T.StructField("run", T.StringType()),
 ])
 
+# Action of a record that makes a removed partition visible again.
+REWRITTEN = "REWRITTEN"
+
 INGEST_LOG = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("inserted", T.LongType()),
@@ -177,10 +181,15 @@ class Warehouse:
 
     # --- event store ------------------------------------------------------------
 
+    def removals(self) -> DataFrame:
+        """Every record of a (month, load) partition being removed or written again."""
+        return self._read(REMOVED, self.path("events_removed"))
+
     def removed_partitions(self) -> list[tuple[dt.date, str]]:
-        """(month, load) partitions taken out of the hot store. One row per removed
-        partition: bounded by months times loads, small enough to hold on the driver."""
-        rows = self._read(REMOVED, self.path("events_removed")).select("event_month", "batch_id").distinct().collect()
+        """(month, load) partitions whose newest record takes them out of the hot store.
+        Bounded by months times loads, small enough to hold on the driver."""
+        newest = self.removals().groupBy("event_month", "batch_id").agg(F.max_by("action", "run").alias("action"))
+        rows = newest.where(F.col("action") != REWRITTEN).collect()
         return [(r["event_month"], r["batch_id"]) for r in rows]
 
     def _live(self, df: DataFrame) -> DataFrame:
@@ -234,10 +243,15 @@ class Warehouse:
         out = events.select(*schemas.EVENT_COLUMNS, load.cast("string").alias("batch_id")).withColumn(
             "event_month", month_start("event_time"))
         self._partitioned_write(out, self.path("events"), ["tenant_id", "event_time"])
+        removed = set(self.removed_partitions())
+        if removed:  # a partition that was removed and is written again is live again
+            written = {(r["event_month"], r["batch_id"]) for r in out.select("event_month", "batch_id").distinct().collect()}
+            self._record(sorted(removed & written), REWRITTEN, dt.datetime.now(dt.timezone.utc))
 
-    def write_archive(self, archived: DataFrame, batch_id: str) -> None:
+    def write_archive(self, archived: DataFrame, batch_id: F.Column | str) -> None:
+        load = F.lit(batch_id) if isinstance(batch_id, str) else batch_id
         out = archived.select(*[f.name for f in schemas.ARCHIVED_EVENTS.fields]).withColumn(
-            "event_month", month_start("event_time")).withColumn("batch_id", F.lit(batch_id))
+            "event_month", month_start("event_time")).withColumn("batch_id", load)
         self._partitioned_write(out, self.path("archive"), ["tenant_id", "event_time"])
 
     def live_partitions(self, months: list[dt.date]) -> list[tuple[dt.date, str]]:
@@ -255,16 +269,20 @@ class Warehouse:
         return self.remove_partitions(self.live_partitions(months), action, at)
 
     def remove_partitions(self, parts: list[tuple[dt.date, str]], action: str, at: dt.datetime) -> int:
-        """Take the given (month, load) partitions out of the hot store. The record is
-        keyed by run, so repeating a run rewrites the same record."""
-        if not parts:
-            return 0
-        rows = [(m, b, at, action) for m, b in parts]
-        df = self.spark.createDataFrame(rows, REMOVED).withColumn("run", F.lit(run_id(at)))
-        (df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run").parquet(self.path("events_removed")))
+        """Take the given (month, load) partitions out of the hot store."""
+        self._record(parts, action, at)
         return len(parts)
 
+    def _record(self, parts: list[tuple[dt.date, str]], action: str, at: dt.datetime) -> None:
+        """Append a record for each partition. Each call writes its own folder, named by the
+        clock, so records are never replaced and the newest one of a partition is known."""
+        if not parts:
+            return
+        run = f"{run_id(dt.datetime.now(dt.timezone.utc))}-{uuid.uuid4().hex[:8]}"
+        rows = [(m, b, at, action, run) for m, b in parts]
+        self.spark.createDataFrame(rows, REMOVED).coalesce(1).write.mode("append").partitionBy("run").parquet(
+            self.path("events_removed"))
+
     # --- ingest bookkeeping ---------------------------------------------------------
 
     def ingest_log(self) -> DataFrame:

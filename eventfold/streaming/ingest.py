@@ -24,14 +24,16 @@ UTC = dt.timezone.utc
 
 def start_ingest(envelopes: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True
                  ) -> StreamingQuery:
-    """Run the batch ingest on every micro-batch, as one load named after the
-    micro-batch id. The checkpoint hands every file to exactly one micro-batch; a
+    """Run the batch ingest on every micro-batch, as one load named after the query and the
+    micro-batch. The query's id belongs to the checkpoint: it survives restarts, and a new
+    checkpoint, which counts its micro-batches from zero again, has a new one. The checkpoint hands every file to exactly one micro-batch; a
     micro-batch replayed after a failure completes or skips its own load. When a
     delivery batch's files reach two micro-batches, its counts are the sum over both
     loads (:func:`eventfold.plans.ingest.batch_totals`). Rejected envelopes go to
     quarantine and never stop the stream."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        ingest_envelopes(wh, batch, dt.datetime.now(UTC), load_id=f"stream-{epoch_id:012d}").collect()
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        ingest_envelopes(wh, batch, dt.datetime.now(UTC), load_id=f"stream-{query}-{epoch_id:012d}").collect()
 
     writer = (envelopes.writeStream.option("checkpointLocation", checkpoint)
               .queryName("ingest_envelopes").foreachBatch(handle))

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from row_checks import data_dir
 from eventfold.operators import analytics, rollups
 from eventfold.operators import envelopes as E
 from eventfold.operators.users import sync_user_activity

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from row_checks import data_dir
 from eventfold.operators import envelopes as E
 from eventfold.plans import ingest
 from eventfold.sources.tables import SourceTables

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from row_checks import data_dir
 from eventfold.operators import lifecycle as L
 from eventfold.plans import backup, maintenance
 from eventfold.sources.tables import SourceTables

@@ -7,7 +7,7 @@ import hashlib
 
 import pytest
 
-from conftest import data_dir
+from row_checks import data_dir
 from eventfold import schemas
 from eventfold.operators import tenancy
 from eventfold.sources.tables import SourceTables
