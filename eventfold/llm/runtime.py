@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows handed to Python at a time. Texts can be very long, so batches are kept short
-# to bound a worker's memory: 500 texts of 100 KB are 50 MB.
-ROWS_PER_BATCH = 500
+# to bound a worker's memory: 200 texts of 100 KB are 20 MB.
+ROWS_PER_BATCH = 200
 
 
 def prepare(spark: SparkSession) -> SparkSession:
