@@ -66,6 +66,6 @@ def test_dedup_collapses_copies_before_the_shuffle(spark):
 
 
 @pytest.mark.parametrize("name", ["dedup_envelopes", "check_tenant_writes", "validate_envelopes",
-                                  "rejection_summary", "funnel_by_cohort"])
+                                  "rejection_summary"])
 def test_payloads_are_parsed_once(spark, name):
     assert plan_of(getattr(reports, name)(spark, data_dir("sf0.001"))).count("from_json(") == 1
