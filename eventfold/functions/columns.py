@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 # Canonical textual UUID after lower-casing: 8-4-4-4-12 hexadecimal digits.
 UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 
-# ISO-8601 instant as clients send it: date, 'T' or space, time, up to six fraction
-# digits, then 'Z', a numeric offset, or nothing (UTC).
+# ISO-8601 instant as clients send it: date, 'T' or space, hours and minutes, perhaps
+# seconds with up to six fraction digits, then 'Z', a numeric offset, or nothing (UTC).
 ISO_INSTANT_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 )
 
 # Amounts are kept exactly; the source database stores them as an unbounded numeric.
@@ -49,7 +49,8 @@ def purchase_amount(properties: Column | str) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """ISO-8601 text to a timestamp; NULL when the text is not a valid instant."""
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(text))
+    with_seconds = F.regexp_replace(text, r"^(.{10}[T ]\d{2}:\d{2})(?=Z|[+-]|$)", "$1:00")
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(with_seconds))
 
 
 def round_half_up_double(value: Column, scale: int) -> Column:

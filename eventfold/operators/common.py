@@ -1,4 +1,4 @@
-"""Helpers shared by operators: the user key, checked broadcasts, tenant names."""
+"""Helpers shared by operators: the user key and tenant names."""
 
 from __future__ import annotations
 
@@ -7,23 +7,10 @@ from pyspark.sql import functions as F
 
 USER_KEY = ["tenant_id", "user_id"]
 
-# Tenants are a small dimension (hundreds of rows, not growing with the event volume).
-# They are broadcast only after counting them, so an unexpectedly large tenants table
-# falls back to a shuffle join instead of exhausting executor memory.
-DIMENSION_BROADCAST_ROWS = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows; otherwise leave the join
-    strategy to the planner (sort-merge, or a broadcast chosen by adaptive execution
-    from measured sizes)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def tenant_names(tenants: DataFrame) -> DataFrame:
-    """tenant_id and tenant_name of the tenants table, ready to be joined as a small side."""
-    return checked_broadcast(
-        tenants.select("tenant_id", F.col("name").alias("tenant_name")).dropDuplicates(["tenant_id"])
-    )
+    """tenant_id and tenant_name of the tenants table, one row per tenant.
+
+    Joins with it carry no broadcast hint: Spark broadcasts a side whose size is below
+    ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles, splitting large tenants."""
+    return tenants.select("tenant_id", F.col("name").alias("tenant_name")).dropDuplicates(["tenant_id"])

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventfold import schemas
 from eventfold.functions.columns import UUID_PATTERN, iso_instant
-from eventfold.operators.common import checked_broadcast
 
 # Reject reasons, in the order the rules are tested.
 MALFORMED = "malformed envelope"
@@ -22,6 +22,10 @@ TOO_OLD = "event too old"
 INVALID_TENANT = "invalid tenant"
 MISSING_FIELD = "missing required field"
 
+# Strict JSON: no single-quoted text and no NaN or Infinity.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of envelope"
+
 
 def decode_envelopes(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     """One typed row per envelope row, repeats kept.
@@ -31,16 +35,23 @@ def decode_envelopes(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     ISO-8601 instant; every decoded field is then NULL. Ids are lower-cased; other
     text is kept as sent. Missing or JSON-null properties become ``{}``. With
     ``keep_payload`` the raw text is kept too, for quarantining rejected envelopes.
+
+    The JSON reader stops at the end of the first value and ignores what follows. So the
+    payload is read as the first element of an array that we close ourselves: only if it is
+    exactly one value does our own mark come second and last.
     """
-    j = F.from_json("payload", schemas.ENVELOPE_PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = raw.select("batch_id", "received_at", "payload", j.alias("j"))
+    array = F.concat(F.lit("["), F.col("payload"), F.lit(f',{{"event_id":"{_END}"}}]'))
+    parsed = raw.select("batch_id", "received_at", "payload",
+                        F.from_json(array, T.ArrayType(schemas.ENVELOPE_PAYLOAD), _STRICT_JSON).alias("a"))
+    whole = (F.size("a") == 2) & (F.try_element_at("a", F.lit(2))["event_id"] == _END)
+    parsed = parsed.select("batch_id", "received_at", "payload",
+                           F.when(whole, F.try_element_at("a", F.lit(1))).alias("j"))
     event_id = F.lower(F.col("j.event_id"))
     event_time = iso_instant(F.col("j.event_time"))
     malformed = (
         F.col("payload").isNull()
         | ~F.col("payload").rlike(r"^\s*\{")
         | F.col("j").isNull()
-        | F.col("j._corrupt_record").isNotNull()
         | (event_id.isNotNull() & ~event_id.rlike(UUID_PATTERN))
         | (F.col("j.event_time").isNotNull() & event_time.isNull())
     )
@@ -84,17 +95,16 @@ def reject_reason(tenant_ok: F.Column, now: F.Column,
 def validate_envelopes(decoded: DataFrame, tenants: DataFrame,
                        max_future: str = "1 HOUR", max_age: str = "90 DAYS") -> DataFrame:
     """Decoded envelopes with ``reject_reason``; the clock is each row's arrival time.
-    Only active tenants that exist may receive events (a broadcast lookup)."""
-    active = checked_broadcast(
-        tenants.where(F.col("is_active")).select("tenant_id").distinct().withColumn("_tenant_ok", F.lit(True))
-    )
+    Only active tenants that exist may receive events."""
+    active = tenants.where(F.col("is_active")).select("tenant_id").distinct().withColumn("_tenant_ok", F.lit(True))
     return decoded.join(active, "tenant_id", "left").withColumn(
         "reject_reason", reject_reason(F.col("_tenant_ok"), F.col("received_at"), max_future, max_age)
     ).drop("_tenant_ok")
 
 
-def _first_copy(rows: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """The first copy per ``keys`` in dedup order, with the number of copies.
+def _first_copy(rows: DataFrame, keys: list[str], fields: list[str], copies: F.Column | None = None) -> DataFrame:
+    """The first copy per ``keys`` in dedup order, with the number of copies: of rows, or
+    the given sum if each row stands for several.
 
     A minimum over a struct whose leading fields are the dedup order is an
     aggregate, so partial aggregation collapses copies before the shuffle: an id
@@ -107,7 +117,8 @@ def _first_copy(rows: DataFrame, keys: list[str], fields: list[str]) -> DataFram
         F.col("event_name").isNull().alias("k8"), F.col("event_name").alias("k9"),
     ]
     first = F.min(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in fields])).alias("_first")
-    agg = rows.groupBy(*keys).agg(first, F.count(F.lit(1)).alias("copies"), F.count(keys[0]).alias("_keyed"))
+    copies = F.count(F.lit(1)) if copies is None else copies
+    agg = rows.groupBy(*keys).agg(first, copies.alias("copies"), F.count(keys[0]).alias("_keyed"))
     return agg.select(*keys, *[F.col(f"_first.v_{c}").alias(c) for c in fields], "copies", "_keyed")
 
 
@@ -116,11 +127,11 @@ def dedup_envelopes(decoded: DataFrame, ledger: DataFrame) -> DataFrame:
     copy per id: the earliest time, then lowest batch, tenant, user, name."""
     # Malformed envelopes and those without an id have a NULL event_id and form one
     # group, dropped after the aggregate. A filter before it would be pushed below
-    # the decoding projection and parse every payload twice.
-    candidates = decoded.join(ledger.select("event_id"), "event_id", "left_anti")
+    # the decoding projection and parse every payload twice. The ledger comes after the
+    # aggregate too: it then meets one row per id, not every copy of a replayed one.
     fields = ["batch_id", "tenant_id", "user_id", "event_name", "event_time"]
-    kept = _first_copy(candidates, ["event_id"], fields)
-    return kept.where(F.col("_keyed") > 0).select("event_id", *fields)
+    kept = _first_copy(decoded, ["event_id"], fields).where(F.col("_keyed") > 0)
+    return kept.join(ledger.select("event_id"), "event_id", "left_anti").select("event_id", *fields)
 
 
 # Outcomes of ingestion, one per envelope row.
@@ -141,26 +152,27 @@ def classify_envelopes(validated: DataFrame, ledger_ids: DataFrame, stored_keys:
     A batch's outcome depends on earlier batches only through which ids they
     inserted, which is the minimum accepting batch per id: one window over the
     per-(id, batch) first copies replaces a sequential loop over batches. Copies are
-    collapsed by an aggregate before that window, so a replay storm of one id does
-    not gather in one task.
+    collapsed by an aggregate before the joins and that window, so a replay storm of one
+    id does not gather in one task.
 
-    One row per envelope that is rejected or skipped individually, and one row per
-    (id, batch) for the rest, carrying the kept copy, its outcome and ``copies``
-    (the other ``copies - 1`` were skipped).
+    One row per malformed envelope or one without an id, one per (id, time, batch) that is
+    known already, whose ``copies`` were all skipped, and one per (id, batch) for the rest,
+    carrying the kept copy and its outcome (the other ``copies - 1`` were skipped).
     """
     v = validated.withColumn("_bad", F.col("malformed") | F.col("event_id").isNull())
     cols = validated.columns
     bad = v.where(F.col("_bad")).select(*cols, F.lit(REJECTED).alias("outcome"), F.lit(1).cast("long").alias("copies"))
     ledger = ledger_ids.select("event_id").distinct().withColumn("_in_ledger", F.lit(True))
     stored = stored_keys.select("event_id", "event_time").distinct().withColumn("_stored", F.lit(True))
-    ok = (v.where(~F.col("_bad"))
+    same = ["event_id", "event_time", "batch_id"]
+    ok = (_first_copy(v.where(~F.col("_bad")), same, [c for c in cols if c not in same])
           .join(ledger, "event_id", "left")
           .join(stored, ["event_id", "event_time"], "left"))
-    known = ok.where(F.col("_in_ledger") | F.col("_stored")).select(
-        *cols, F.lit(SKIPPED).alias("outcome"), F.lit(1).cast("long").alias("copies"))
+    known = ok.where(F.col("_in_ledger") | F.col("_stored")).select(*cols, F.lit(SKIPPED).alias("outcome"), "copies")
     new = ok.where(F.col("_in_ledger").isNull() & F.col("_stored").isNull())
 
-    kept = _first_copy(new, ["event_id", "batch_id"], [c for c in cols if c not in ("event_id", "batch_id")])
+    kept = _first_copy(new, ["event_id", "batch_id"], [c for c in cols if c not in ("event_id", "batch_id")],
+                       F.sum("copies"))
     valid = F.col("reject_reason").isNull()
     accepting = F.min(F.when(valid, F.col("batch_id"))).over(Window.partitionBy("event_id"))
     outcome = (
@@ -199,7 +211,7 @@ def as_events(rows: DataFrame) -> DataFrame:
 
 # The same results stated in SQL (DuckDB dialect) over the source tables, for tests.
 _UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
-_ISO = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})?"
+_ISO = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)?"
 
 DECODE_ENVELOPES_SQL = f"""
 WITH r AS (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold import schemas
-from eventfold.operators.common import USER_KEY, checked_broadcast
+from eventfold.operators.common import USER_KEY
 
 # Allowed values of tenants.plan_type, compared exactly (case-sensitive).
 PLAN_TYPES = ("free", "pro", "enterprise")
@@ -42,9 +42,15 @@ def _duplicate_key_rows(table: str, rule: str, df: DataFrame, key: list[str]) ->
     return _violations(table, rule, dup, F.sum("n"))
 
 
-def _null_rows(table: str, df: DataFrame, required: list[str]) -> DataFrame:
+def _key_and_null_rows(table: str, df: DataFrame, key: list[str], required: list[str]) -> DataFrame:
+    """The primary key and not-null rules of a table, counted in one pass over it."""
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-    return _violations(table, "not null", df, F.count_if(any_null))
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("nulls")).agg(
+        F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("repeated"), F.sum("nulls").alias("nulls"))
+    found = [F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                      F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias("violations"))
+             for rule, column in (("primary key", "repeated"), ("not null", "nulls"))]
+    return counts.select(F.inline(F.array(*found)))
 
 
 def check_constraints(tenants: DataFrame, users: DataFrame, events: DataFrame,
@@ -53,22 +59,17 @@ def check_constraints(tenants: DataFrame, users: DataFrame, events: DataFrame,
     source database: one row per (table_name, rule), 0 when none."""
     event_required = ["event_id", "tenant_id", "user_id", "event_name", "event_time", "properties", "ingested_at"]
     parts = [
-        _duplicate_key_rows("tenants", "primary key", tenants, ["tenant_id"]),
+        _key_and_null_rows("tenants", tenants, ["tenant_id"], [f.name for f in schemas.TENANTS.fields]),
         _duplicate_key_rows("tenants", "unique slug", tenants, ["slug"]),
         _violations("tenants", "plan domain", tenants,
                     F.count_if(F.col("plan_type").isNull() | ~F.col("plan_type").isin(*PLAN_TYPES))),
-        _null_rows("tenants", tenants, [f.name for f in schemas.TENANTS.fields]),
-        _duplicate_key_rows("user_profiles", "primary key", users, USER_KEY),
-        _null_rows("user_profiles", users, ["tenant_id", "user_id", "metadata", "created_at"]),
+        _key_and_null_rows("user_profiles", users, USER_KEY, ["tenant_id", "user_id", "metadata", "created_at"]),
         _violations("user_profiles", "foreign key",
-                    users.join(checked_broadcast(tenants.select("tenant_id").distinct()), "tenant_id", "left_anti"),
+                    users.join(tenants.select("tenant_id").distinct(), "tenant_id", "left_anti"),
                     F.count(F.lit(1))),
-        _duplicate_key_rows("event_log", "primary key", events, ["event_id", "event_time"]),
-        _null_rows("event_log", events, event_required),
-        _duplicate_key_rows("event_archive", "primary key", archive, ["event_id", "event_time"]),
-        _null_rows("event_archive", archive, event_required + ["archived_at"]),
-        _duplicate_key_rows("dedup_ledger", "primary key", ledger, ["event_id"]),
-        _null_rows("dedup_ledger", ledger, ["event_id", "tenant_id", "received_at"]),
+        _key_and_null_rows("event_log", events, ["event_id", "event_time"], event_required),
+        _key_and_null_rows("event_archive", archive, ["event_id", "event_time"], event_required + ["archived_at"]),
+        _key_and_null_rows("dedup_ledger", ledger, ["event_id"], ["event_id", "tenant_id", "received_at"]),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -85,7 +86,7 @@ def delete_tenants(tenants: DataFrame, users: DataFrame, ids: DataFrame) -> tupl
     """Remove the tenants in ``ids`` and cascade to their users. Events, archive and
     ledger rows are not touched. Returns (report, remaining tenants, remaining users);
     the report has one row per deleted tenant with its number of user rows."""
-    ids = checked_broadcast(ids.select("tenant_id").distinct())
+    ids = ids.select("tenant_id").distinct()
     removed = users.join(ids, "tenant_id", "left_semi").groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("users_removed")
     )
@@ -166,8 +167,7 @@ def _new_tenant_id(change_id: F.Column) -> F.Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def upsert_tenants(tenants: DataFrame, changes: DataFrame, max_rounds: int | None = None
-                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
+def upsert_tenants(tenants: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply the change feed in (changed_at, change_id) order.
 
     Each tenant's changes are folded in order with window functions over its own
@@ -198,14 +198,11 @@ def upsert_tenants(tenants: DataFrame, changes: DataFrame, max_rounds: int | Non
     )
     steps = initial.unionByName(feed).cache()
     forced: list[int] = []
-    rounds = max_rounds or (changes.count() + 1)
-    for _ in range(rounds):
-        timeline = _timeline(steps, forced).cache()
-        collision = _earliest_collision(timeline)
-        if collision is None:
-            break
+    timeline = _timeline(steps, forced).cache()
+    while (collision := _earliest_collision(timeline)) is not None:
         timeline.unpersist()
-        forced.append(collision)
+        forced.append(collision)  # each change collides at most once, so this ends
+        timeline = _timeline(steps, forced).cache()
     # The last timeline is cached and fully computed by the collision check, so the
     # input it was built from is no longer needed in memory.
     steps.unpersist()

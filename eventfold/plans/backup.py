@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventfold import schemas
-from eventfold.operators.common import USER_KEY, checked_broadcast
+from eventfold.operators.common import USER_KEY
 from eventfold.plans.publish import refresh_rollups
 from eventfold.sources.tables import SourceTables, read_table
 from eventfold.sources.warehouse import ROLLUP_NAMES, Warehouse
@@ -106,12 +106,17 @@ def restore_snapshot(spark: SparkSession, snapshot_root: str, target_root: str,
         wh = Warehouse(spark, f"{target}/warehouse")
         wh.load_source_tables(SourceTables(spark, tables_root))
         refresh_rollups(wh, "all", run_time=run_time)
-        failed = [r["check_name"] for r in verify_integrity(wh).collect() if not r["passed"]]
-        if failed:
-            raise RuntimeError(f"restored warehouse fails integrity checks: {', '.join(failed)}")
+        require_integrity(wh)
     return spark.createDataFrame(rows, RECONCILE)
 
 
+def require_integrity(wh: Warehouse) -> None:
+    """Fail if any health check of the warehouse fails."""
+    failed = [r["check_name"] for r in verify_integrity(wh).collect() if not r["passed"]]
+    if failed:
+        raise RuntimeError(f"the warehouse fails integrity checks: {', '.join(failed)}")
+
+
 def verify_integrity(wh: Warehouse) -> DataFrame:
     """Health checks: table row counts (repeats included), presence of the event
     store, and how many of the four rollups are published. Failures are reported."""
@@ -181,7 +186,7 @@ def export_all_tenants(events: DataFrame, users: DataFrame, tenants: DataFrame,
     without events get an empty folder. One write, partitioned by tenant, covers
     all tenants with events."""
     spark = events.sparkSession
-    known = checked_broadcast(tenants.select("tenant_id").distinct())
+    known = tenants.select("tenant_id").distinct()
     rows = events.join(known, "tenant_id", "left_semi").join(_profiles(users), USER_KEY, "left").select(
         *events.columns, "email", "display_name", "user_metadata")
     target = export_version(spark, out_root)

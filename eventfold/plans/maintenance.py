@@ -49,7 +49,8 @@ def _selected(df: DataFrame, parts: dict[dt.date, list[str]]) -> DataFrame:
 def _archive_load(wh: Warehouse, months: list[dt.date]) -> Callable[[Column], Column]:
     """The archive load id of a month's next copy, as a function of the month column."""
     before = {
-        r["event_month"]: r["n"] for r in wh.removals().where(F.col("event_month").isin(months))
+        r["event_month"]: r["n"]
+        for r in wh.removals().where(F.col("event_month").isin(months) & (F.col("action") == ARCHIVED))
         .groupBy("event_month").agg(F.countDistinct("run").alias("n")).collect()}
     ids = F.create_map(*(F.lit(x) for m in months for x in (m, f"archive-{before.get(m, 0):06d}")))
     return lambda month: F.try_element_at(ids, month)
@@ -61,9 +62,10 @@ def archive_months(wh: Warehouse, months: list[dt.date], as_of: dt.datetime, dry
     month's copied count against the source, then take them out of the hot store.
 
     All months are copied in one job and verified with one aggregate. A month's archive
-    load is numbered by how often the month was removed before: a retry after a crash,
-    which has removed nothing yet, overwrites its own copy, and never an earlier archive run. Months are committed oldest first; at the first
-    month whose count does not match, later months stay hot and the job fails.
+    load is numbered by how often the month was archived before: a retry after a crash,
+    which has removed nothing yet, overwrites its own copy, and never an earlier archive
+    run. Months are committed oldest first; at the first month whose count does not match,
+    later months stay hot and the job fails.
     """
     parts = _month_partitions(wh, months)
     missing = [m for m in months if m not in parts]

@@ -67,7 +67,6 @@ ENVELOPE_PAYLOAD = T.StructType([
     T.StructField("event_time", _S, True),
     T.StructField("properties", T.VariantType(), True),
     T.StructField("session_id", _S, True),
-    T.StructField("_corrupt_record", _S, True),
 ])
 
 DECODED_ENVELOPES = _struct(

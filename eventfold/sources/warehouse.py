@@ -6,6 +6,7 @@ Layout under ``root``::
     archive/event_month=YYYY-MM-01/batch_id=<run>/part-*.parquet   archived events
     events_removed/run=<run>/                                       months taken out of the hot store
     users/v=NNNNNNNN/, tenants/v=..., ledger/v=...                   versioned tables
+    ledger_added/after=NNNNNNNN/load_id=<load>/                     ids added since that ledger version
     rollups/<name>/v=NNNNNNNN/                                      published rollups
     ingest_intents/load_id=<load>/                                  the envelopes a load is about to ingest
     quarantine/load_id=<load>/                                      rejected envelopes with reasons
@@ -50,6 +51,10 @@ REMOVED = T.StructType([
 
 # Action of a record that makes a removed partition visible again.
 REWRITTEN = "REWRITTEN"
+# Actions that hide a copy while it is written, and the loads that it then replaces.
+IN_PROGRESS, COMPACTED = "IN PROGRESS", "COMPACTED"
+
+LEDGER_ADDED = T.StructType(schemas.LEDGER.fields + [T.StructField("load_id", T.StringType())])
 
 INGEST_LOG = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -167,8 +172,19 @@ class Warehouse:
     def tenants(self) -> DataFrame:
         return self.read_version("tenants", schemas.TENANTS)
 
+    def _ledger_additions(self) -> str:
+        return f"ledger_added/after={self.current_version('ledger') or 0:08d}"
+
     def ledger(self) -> DataFrame:
-        return self.read_version("ledger", schemas.STORED_LEDGER)
+        """Accepted ids: the current version of the table and what loads added since."""
+        added = self._read(LEDGER_ADDED, self.path(self._ledger_additions()))
+        return self.read_version("ledger", schemas.STORED_LEDGER).unionByName(
+            added.withColumnRenamed("load_id", "batch_id"))
+
+    def add_to_ledger(self, ids: DataFrame) -> None:
+        """Add a load's ids (event_id, tenant_id, received_at, load_id) without rewriting the
+        table; the next published version takes them in. Adding a load again replaces it."""
+        self.write_by_load(self._ledger_additions(), ids)
 
     def rollup(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         v = self.current_version(f"rollups/{name}")
@@ -246,7 +262,7 @@ class Warehouse:
         removed = set(self.removed_partitions())
         if removed:  # a partition that was removed and is written again is live again
             written = {(r["event_month"], r["batch_id"]) for r in out.select("event_month", "batch_id").distinct().collect()}
-            self._record(sorted(removed & written), REWRITTEN, dt.datetime.now(dt.timezone.utc))
+            self._record({REWRITTEN: sorted(removed & written)}, dt.datetime.now(dt.timezone.utc))
 
     def write_archive(self, archived: DataFrame, batch_id: F.Column | str) -> None:
         load = F.lit(batch_id) if isinstance(batch_id, str) else batch_id
@@ -270,16 +286,38 @@ class Warehouse:
 
     def remove_partitions(self, parts: list[tuple[dt.date, str]], action: str, at: dt.datetime) -> int:
         """Take the given (month, load) partitions out of the hot store."""
-        self._record(parts, action, at)
+        self._record({action: parts}, at)
         return len(parts)
 
-    def _record(self, parts: list[tuple[dt.date, str]], action: str, at: dt.datetime) -> None:
-        """Append a record for each partition. Each call writes its own folder, named by the
-        clock, so records are never replaced and the newest one of a partition is known."""
-        if not parts:
-            return
+    def compact_month(self, month: dt.date) -> int:
+        """Rewrite the loads of a month as one, so that many small files become few large
+        ones, and return how many loads it replaced.
+
+        The copy is hidden while it is written. One record then shows it and hides the loads
+        it replaces, so readers never see a row twice or miss one, and a failed attempt
+        leaves nothing visible. Unfinished loads stay apart: their retry replaces their rows."""
+        unfinished = set(self.unfinished_loads())
+        parts = [(m, b) for m, b in self.live_partitions([month]) if b not in unfinished]
+        if len(parts) < 2:
+            return 0
+        now = dt.datetime.now(dt.timezone.utc)
+        copy = f"compacted-{run_id(now)}-{uuid.uuid4().hex[:12]}"
+        self._record({IN_PROGRESS: [(month, copy)]}, now)
+        rows = self.stored_events().where(
+            (F.col("event_month") == F.lit(month)) & F.col("batch_id").isin([b for _, b in parts]))
+        self._partitioned_write(rows.withColumn("batch_id", F.lit(copy)), self.path("events"),
+                                ["tenant_id", "event_time"])
+        self._record({REWRITTEN: [(month, copy)], COMPACTED: parts}, now)
+        return len(parts)
+
+    def _record(self, actions: dict[str, list[tuple[dt.date, str]]], at: dt.datetime) -> None:
+        """Append a record for each partition. Each call writes one file in its own folder,
+        named by the clock, so its records appear together, are never replaced, and the
+        newest one of a partition is known."""
         run = f"{run_id(dt.datetime.now(dt.timezone.utc))}-{uuid.uuid4().hex[:8]}"
-        rows = [(m, b, at, action, run) for m, b in parts]
+        rows = [(m, b, at, action, run) for action, parts in actions.items() for m, b in parts]
+        if not rows:
+            return
         self.spark.createDataFrame(rows, REMOVED).coalesce(1).write.mode("append").partitionBy("run").parquet(
             self.path("events_removed"))
 
@@ -291,6 +329,12 @@ class Warehouse:
     def ingest_intents(self) -> DataFrame:
         return self._read(INGEST_INTENTS, self.path("ingest_intents"))
 
+    def unfinished_loads(self) -> list[str]:
+        """Loads with an intent record but no commit record (one row per load)."""
+        open_ = self.ingest_intents().select("load_id").distinct().join(
+            self.ingest_log().select("load_id").distinct(), "load_id", "left_anti")
+        return sorted(r["load_id"] for r in open_.collect())
+
     def write_by_load(self, name: str, df: DataFrame) -> None:
         """Replace this load's partition of a bookkeeping table (idempotent per load)."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

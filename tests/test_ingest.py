@@ -93,17 +93,15 @@ def test_crash_then_retry_equals_clean_run(spark, tmp_path, monkeypatch):
 
     crashed = Warehouse(spark, str(tmp_path / "crashed"))
     crashed.load_source_tables(tables)
-    real_publish = Warehouse.publish
+    real_add = Warehouse.add_to_ledger
 
-    def failing_publish(self, name, df):
-        if name == "ledger":
-            raise RuntimeError("simulated executor loss while publishing the ledger")
-        return real_publish(self, name, df)
+    def failing_add(self, ids):
+        raise RuntimeError("simulated executor loss while adding to the ledger")
 
-    monkeypatch.setattr(Warehouse, "publish", failing_publish)
+    monkeypatch.setattr(Warehouse, "add_to_ledger", failing_add)
     with pytest.raises(RuntimeError):
         ingest.ingest_envelopes(crashed, tables.envelopes, RUN)
-    monkeypatch.setattr(Warehouse, "publish", real_publish)
+    monkeypatch.setattr(Warehouse, "add_to_ledger", real_add)
     got = sorted(tuple(r) for r in ingest.ingest_envelopes(crashed, tables.envelopes, RUN).collect())
     assert got == want
     for table in ("events", "ledger", "users"):
@@ -239,3 +237,33 @@ def test_replay_storm_of_one_id(spark):
            for r in E.batch_counts(E.classify_envelopes(validated, empty_ledger, empty_keys)).collect()}
     want = sequential_ingest(validated.collect(), [], set())
     assert got == want == {1: (0, 0, 1), 2: (1, 3009, 0), 3: (0, 2000, 0)}
+
+
+# An envelope made up for the tests below; %s is its time.
+ENVELOPE = ('{"event_id":"0e000000-0000-4000-8000-0000000000cc","tenant_id":"T-1","user_id":"u",'
+            '"event_name":"login","event_time":"%s","properties":{"a":[1,null]}}')
+
+
+def _decoded(spark, payloads):
+    rows = [(i, RUN, p) for i, p in enumerate(payloads)]
+    raw = spark.createDataFrame(rows, "batch_id bigint, received_at timestamp, payload string")
+    return E.decode_envelopes(raw).orderBy("batch_id")
+
+
+def test_only_one_whole_json_object_is_an_envelope(spark):
+    good = ENVELOPE % "2026-09-30T10:00:00Z"
+    odd = [good + " x", good + "}", good + "]", good + "," + good, good + ",", good[:-1], good.replace('"', "'"),
+           good.replace("null", "NaN"), "5", "[]", "null", "", None]
+    got = [r["malformed"] for r in _decoded(spark, [good, f"\n{good} ", "{}", *odd]).collect()]
+    assert got == [False] * 3 + [True] * len(odd)
+
+
+def test_event_times_in_iso_form(spark):
+    times = {
+        "2026-09-30T10:00Z": "2026-09-30 10:00:00", "2026-09-30T10:00:00+05": "2026-09-30 05:00:00",
+        "2026-09-30 10:00+05:30": "2026-09-30 04:30:00", "2026-09-30T10:00:00.123456-0530": "2026-09-30 15:30:00.123456",
+        "2026-09-30T10:00": "2026-09-30 10:00:00", "2026-02-30T10:00:00Z": None, "30.09.2026 10:00": None,
+    }
+    rows = _decoded(spark, [ENVELOPE % t for t in times]).select(F.col("event_time").cast("string"), "malformed").collect()
+    assert [r[0] for r in rows] == list(times.values())
+    assert [r[1] for r in rows] == [t is None for t in times.values()]

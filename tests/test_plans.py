@@ -65,6 +65,17 @@ def test_dedup_collapses_copies_before_the_shuffle(spark):
     assert partial > exchange  # printed below the exchange: runs on the map side
 
 
+def test_dedup_meets_a_large_ledger_after_collapsing_copies(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan_of(reports.dedup_envelopes(spark, data_dir("sf0.001"))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    join = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
+    assert join < next(i for i, line in enumerate(lines) if "partial_min" in line)  # printed below the join: runs first
+
+
 @pytest.mark.parametrize("name", ["dedup_envelopes", "check_tenant_writes", "validate_envelopes",
                                   "rejection_summary"])
 def test_payloads_are_parsed_once(spark, name):

@@ -104,3 +104,34 @@ def test_percentages_are_rounded_once(spark):
     counts = spark.createDataFrame([(1, 20_001), (1, 20_000), (1, 3), (0, 5), (1, 0)], "part long, whole long")
     got = [r[0] for r in counts.select(percent(F.col("part"), F.col("whole"), 2)).collect()]
     assert got == [0.0, 0.01, 33.33, 0.0, None]
+
+
+def test_compaction_keeps_every_row_once(spark, wh, tmp_path):
+    tables = SourceTables(spark, data_dir("sf0.001"))
+    for n in range(4):  # four more loads of made-up copies, with ids of their own
+        more = tables.events.where(F.to_date("event_time") < MAY).withColumn("event_id", F.concat(F.lit(f"{n}-"), "event_id"))
+        wh.write_events(more, f"load-{n}")
+    ids = sorted(r[0] for r in wh.events().select("event_id").collect())
+    assert wh.compact_month(APRIL) == 5
+    assert wh.stored_events().where(F.col("event_month") == F.lit(APRIL)).select("batch_id").distinct().count() == 1
+    assert sorted(r[0] for r in wh.events().select("event_id").collect()) == ids
+    assert wh.compact_month(APRIL) == 0
+    april = rows(wh.stored_events(), APRIL)
+    assert maintenance.archive_month(wh, APRIL, AS_OF).first()["rows_archived"] == april
+    assert rows(wh.stored_archive(), APRIL) == april and rows(wh.stored_events(), APRIL) == 0
+
+
+def test_a_failed_compaction_changes_nothing(wh, monkeypatch):
+    wh.write_events(wh.events().where(F.to_date("event_time") < MAY).limit(5).withColumn("event_id", F.uuid()), "late")
+    before = wh.stored_events().count()
+    record = Warehouse._record
+
+    def failing(self, actions, at):
+        if "COMPACTED" in actions:
+            raise RuntimeError("simulated failure after the copy is written")
+        record(self, actions, at)
+
+    monkeypatch.setattr(Warehouse, "_record", failing)
+    with pytest.raises(RuntimeError):
+        wh.compact_month(APRIL)
+    assert wh.stored_events().count() == before
