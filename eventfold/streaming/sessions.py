@@ -16,8 +16,9 @@ has run:
   with files sorted by a hash bucket of the user; only the day folders around the
   micro-batch (day +/- 1) are opened, by path, so the rest of the table is never
   listed, and the bucket predicate skips row groups of other users;
-* neighbours are found with an equi-join on (tenant, user, gap-sized time slot),
-  never by pairing all events of a user;
+* each event's predecessor is found with a window over its user's gap-sized time slot
+  and the slot before, so a user with very many events is spread over many groups and
+  events are never paired;
 * each user's first event is kept as per-epoch minima in ``<root>/firsts``;
 * flags and first-event minima are compacted every ``compact_every`` micro-batches,
   and reads open only the newest base and the epoch folders after it.
@@ -33,7 +34,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -109,7 +110,8 @@ class SessionFlagStream:
             staged.unpersist()
 
     def _flag_batch(self, staged: DataFrame, epoch: int, bucket: F.Column) -> None:
-        (staged.repartition("event_date")
+        # By ranges, so that a large day or user is written by several tasks.
+        (staged.repartitionByRange("event_date", "user_bucket", *USER_KEY, "event_time")
          .sortWithinPartitions("event_date", "user_bucket", *USER_KEY, "event_time")
          .write.mode("append").partitionBy("event_date").parquet(self._path("arrived")))
         new = staged.select(*[f.name for f in ARRIVED.fields])
@@ -128,36 +130,27 @@ class SessionFlagStream:
             demoted.select(F.to_date("event_time").alias("event_date"), bucket.alias("user_bucket"))
         ).distinct().collect()
         pairs = {(r["event_date"] + dt.timedelta(days=d), r["user_bucket"]) for r in touched for d in (-1, 0, 1)}
-        near = self._arrived(pairs).select(*USER_KEY, "event_time", "event_id").distinct()
-        near = near.withColumn("slot", self._slot(F.col("event_time")))
-
-        # Events whose window now contains a new event: same user, slot of x or the next.
-        x = new.select(*USER_KEY, F.col("event_time").alias("x_time"),
-                       F.explode(F.array(self._slot(F.col("event_time")),
-                                         self._slot(F.col("event_time")) + 1)).alias("slot"))
-        hit = near.join(x, [*USER_KEY, "slot"]).where(
-            (F.col("event_time") >= F.col("x_time")) & (F.col("event_time") <= F.col("x_time") + self.gap))
-        affected = hit.select(*USER_KEY, "event_time", "event_id").unionByName(demoted).distinct()
-
-        # Predecessors within the gap: same user, own slot or the one before.
-        e = affected.select(*USER_KEY, F.col("event_time").alias("e_time"), F.col("event_id").alias("e_id"),
-                            F.explode(F.array(self._slot(F.col("event_time")),
-                                              self._slot(F.col("event_time")) - 1)).alias("slot"))
-        preceded = e.join(near, [*USER_KEY, "slot"]).where(
-            (F.col("event_time") >= F.col("e_time") - self.gap)
-            & (F.struct("event_time", "event_id") < F.struct(F.col("e_time"), F.col("e_id")))
-        ).select(*USER_KEY, F.col("e_time").alias("event_time"), F.col("e_id").alias("event_id")).distinct()
-
-        flagged = (
-            affected.join(preceded.withColumn("_prev", F.lit(True)), [*USER_KEY, "event_time", "event_id"], "left")
-            .join(now, USER_KEY, "left")
-            .select(
-                *USER_KEY, "event_time", "event_id",
-                F.when(~F.coalesce(F.col("_prev"), F.lit(False))
-                       & (F.struct("event_time", "event_id") != F.col("first")), F.lit("new_session"))
-                .otherwise(F.lit("same_session")).alias("session_flag"),
-            )
-        )
+        # One row per event near a change, with the last epoch that brought or demoted it.
+        near = (self._arrived(pairs).select(*USER_KEY, "event_time", "event_id", "epoch")
+                .unionByName(demoted.withColumn("epoch", F.lit(epoch).cast("long")))
+                .groupBy(*USER_KEY, "event_time", "event_id").agg(F.max("epoch").alias("epoch")))
+
+        # An event also visits the slot after its own. A slot then holds every event that
+        # precedes one of its own within the gap.
+        slot = self._slot(F.col("event_time"))
+        visits = near.select("*", F.posexplode(F.array(slot, slot + 1)).alias("visit", "slot"))
+        in_order = Window.partitionBy(*USER_KEY, "slot").orderBy("event_time", "event_id")
+        changed = F.when(F.col("epoch") == epoch, F.col("event_time"))
+        earliest = F.col("event_time") - self.gap
+        affected = visits.select(
+            *USER_KEY, "event_time", "event_id", "visit",
+            F.coalesce(F.lag("event_time").over(in_order) >= earliest, F.lit(False)).alias("preceded"),
+            F.max(changed).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("last_change"),
+        ).where((F.col("visit") == 0) & (F.col("last_change") >= earliest))
+        flagged = affected.join(now, USER_KEY, "left").select(
+            *USER_KEY, "event_time", "event_id",
+            F.when(~F.col("preceded") & (F.struct("event_time", "event_id") != F.col("first")), F.lit("new_session"))
+            .otherwise(F.lit("same_session")).alias("session_flag"))
         write_updates(flagged, self._path("flags"), epoch)
         if epoch > 0 and epoch % self.compact_every == 0:
             compact(self.spark, self._path("flags"), FLAGS, [*USER_KEY, "event_time", "event_id"])
