@@ -185,6 +185,28 @@ def session_flags(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row for each visit of a user: its first and last event time, its events and its
+    purchases. A visit ends when more than ``gap_minutes`` (to the microsecond) pass without
+    an event.
+
+    Events in one slot of ``gap_minutes`` are never further apart than that, so they belong
+    to one visit and are aggregated before any window. The window then joins slots to visits:
+    a user has at most as many of them as the calendar has, however many events they sent.
+    """
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("event_time")
+    slots = events.groupBy(*USER_KEY, (at - F.pmod(at, F.lit(gap))).alias("_slot")).agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"), F.count("*").alias("_events"),
+        F.count_if(F.col("event_name") == "purchase").alias("_purchases"))
+    by_time = Window.partitionBy(*USER_KEY).orderBy("_slot")
+    idle = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(by_time))
+    visits = slots.withColumn("_starts", idle > gap).withColumn("_visit", F.count_if("_starts").over(by_time))
+    return visits.groupBy(*USER_KEY, "_visit").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+        F.sum("_events").alias("events"), F.sum("_purchases").alias("purchases")).drop("_visit")
+
+
 def above_average_spenders(events: DataFrame) -> DataFrame:
     """Users whose purchase total is strictly above their tenant's mean spend, where
     the mean covers purchasers with a non-NULL total. Compared exactly as
@@ -390,6 +412,19 @@ SELECT tenant_id, user_id, event_time,
 FROM event_log
 """
 
+USER_SESSIONS_SQL = """
+WITH gaps AS (
+  SELECT tenant_id, user_id, event_time, event_name,
+         event_time - LAG(event_time) OVER (PARTITION BY tenant_id, user_id ORDER BY event_time) > INTERVAL 30 MINUTE AS starts
+  FROM event_log
+), visits AS (
+  SELECT *, COUNT(*) FILTER (starts) OVER (PARTITION BY tenant_id, user_id ORDER BY event_time) AS visit FROM gaps
+)
+SELECT tenant_id, user_id, MIN(event_time) AS session_start, MAX(event_time) AS session_end, COUNT(*) AS events,
+       COUNT(*) FILTER (event_name = 'purchase') AS purchases
+FROM visits GROUP BY tenant_id, user_id, visit
+"""
+
 ABOVE_AVERAGE_SPENDERS_SQL = f"""
 WITH s AS (
   SELECT tenant_id, user_id, CAST(SUM({_AMOUNT}) AS DECIMAL(28,6)) AS spend

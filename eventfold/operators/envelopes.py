@@ -204,6 +204,14 @@ def rejection_summary(validated: DataFrame) -> DataFrame:
     )
 
 
+def hourly_outcomes(validated: DataFrame) -> DataFrame:
+    """Envelopes per tenant, UTC hour of arrival and outcome ('accepted' or the reason)."""
+    return validated.groupBy(
+        "tenant_id", F.date_trunc("hour", "received_at").alias("received_hour"),
+        F.coalesce(F.col("reject_reason"), F.lit("accepted")).alias("outcome")
+    ).agg(F.count("*").alias("envelopes"))
+
+
 def as_events(rows: DataFrame) -> DataFrame:
     """Decoded rows in the event table's column order."""
     return rows.select(*schemas.EVENT_COLUMNS)
@@ -281,6 +289,13 @@ SELECT batch_id, event_id, tenant_id FROM d
 WHERE tenant_id IS DISTINCT FROM (SELECT min(tenant_id) FROM user_profiles WHERE user_id = 'svc-batch-sync')
 """
 
+HOURLY_OUTCOMES_SQL = f"""
+WITH v AS ({VALIDATE_ENVELOPES_SQL.replace("SELECT batch_id, event_id,", "SELECT received_at, event_id,", 1)})
+SELECT tenant_id, date_trunc('hour', received_at) AS received_hour, COALESCE(reject_reason, 'accepted') AS outcome,
+       COUNT(*) AS envelopes
+FROM v GROUP BY ALL
+"""
+
 REJECTION_SUMMARY_SQL = f"""
 WITH v AS ({VALIDATE_ENVELOPES_SQL.replace("SELECT batch_id, event_id, tenant_id, user_id, event_name, event_time,", "SELECT batch_id, tenant_id,", 1)})
 SELECT tenant_id, COALESCE(reject_reason, 'accepted') AS outcome, COUNT(*) AS envelopes,

@@ -123,6 +123,11 @@ def session_flags(spark: SparkSession, root: str, gap_minutes: int = 30) -> Data
     return analytics.session_flags(SourceTables(spark, root).events, gap_minutes)
 
 
+def user_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """The sessions table: one row for each visit of a user."""
+    return analytics.user_sessions(SourceTables(spark, root).events, gap_minutes)
+
+
 def above_average_spenders(spark: SparkSession, root: str) -> DataFrame:
     return analytics.above_average_spenders(SourceTables(spark, root).events)
 

@@ -97,3 +97,25 @@ def start_dedup(envelopes: DataFrame, ledger: DataFrame, sink: str, checkpoint:
 def dedup_view(spark: SparkSession, sink: str) -> DataFrame:
     """The kept copy of every new event id seen by the dedup stream."""
     return latest(spark, sink, KEPT, ["event_id"])
+
+
+OUTCOME_HOUR = T.StructType([
+    T.StructField("tenant_id", T.StringType()), T.StructField("received_hour", T.TimestampType()),
+    T.StructField("outcome", T.StringType()), T.StructField("envelopes", T.LongType()),
+])
+_OUTCOME_KEYS = ["tenant_id", "received_hour", "outcome"]
+
+
+def start_rejection_summary(envelopes: DataFrame, tenants: DataFrame, sink: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Keep the number of envelopes per tenant, hour of arrival and outcome, for alerts on
+    tenants whose rejections rise. An hour stays open however late an envelope comes: the
+    state has one count for each tenant, hour and outcome, not for each envelope."""
+    outcomes = E.hourly_outcomes(E.validate_envelopes(E.decode_envelopes(envelopes), tenants))
+    return start_update_query(outcomes, sink, checkpoint, "rejection_summary", available_now,
+                              compact_schema=OUTCOME_HOUR, compact_keys=_OUTCOME_KEYS)
+
+
+def rejection_summary_view(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest count of each tenant, hour and outcome."""
+    return latest(spark, sink, OUTCOME_HOUR, _OUTCOME_KEYS)

@@ -133,6 +133,19 @@ def test_session_flags_exact_thirty_minutes_is_same_session(tables):
     assert A.session_flags(events).count() == len(EVENTS)
 
 
+def test_user_sessions_end_after_the_gap(spark):
+    """A gap of exactly 30 minutes continues a visit, one microsecond more ends it, wherever
+    the clock stands."""
+    at = dt.datetime(2026, 3, 1, 9, 59, 59, 999999)
+    half, tick = dt.timedelta(minutes=30), dt.timedelta(microseconds=1)
+    times = [at, at, at + half, at + 2 * half + tick, at + 2 * half + 2 * tick]
+    events = spark.createDataFrame(
+        [("A", "u", t, "purchase" if i % 2 else "click") for i, t in enumerate(times)],
+        "tenant_id string, user_id string, event_time timestamp, event_name string")
+    assert rows(A.user_sessions(events), "session_start", "session_end", "events", "purchases") == [
+        (times[0], times[2], 3, 1), (times[3], times[4], 2, 1)]
+
+
 def test_above_average_spenders(tables):
     events, _, _ = tables
     assert rows(A.above_average_spenders(events), "tenant_id", "user_id", "spend") == [
