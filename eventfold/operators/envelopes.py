@@ -7,6 +7,8 @@ batches in one plan and then writes the results.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,25 +29,24 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end of envelope"
 
 
-def decode_envelopes(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
+def decode_envelopes(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per envelope row, repeats kept.
 
     ``malformed`` is true for a NULL payload, text that is not a JSON object, an
     event_id that is not a UUID, or an event_time that is present but not a valid
     ISO-8601 instant; every decoded field is then NULL. Ids are lower-cased; other
-    text is kept as sent. Missing or JSON-null properties become ``{}``. With
-    ``keep_payload`` the raw text is kept too, for quarantining rejected envelopes.
+    text is kept as sent. Missing or JSON-null properties become ``{}``. Columns of ``raw``
+    named in ``keep`` are kept too, such as the payload for quarantining rejected envelopes.
 
     The JSON reader stops at the end of the first value and ignores what follows. So the
     payload is read as the first element of an array that we close ourselves: only if it is
     exactly one value does our own mark come second and last.
     """
     array = F.concat(F.lit("["), F.col("payload"), F.lit(f',{{"event_id":"{_END}"}}]'))
-    parsed = raw.select("batch_id", "received_at", "payload",
-                        F.from_json(array, T.ArrayType(schemas.ENVELOPE_PAYLOAD), _STRICT_JSON).alias("a"))
+    kept = dict.fromkeys(["batch_id", "received_at", "payload", *keep])
+    parsed = raw.select(*kept, F.from_json(array, T.ArrayType(schemas.ENVELOPE_PAYLOAD), _STRICT_JSON).alias("a"))
     whole = (F.size("a") == 2) & (F.try_element_at("a", F.lit(2))["event_id"] == _END)
-    parsed = parsed.select("batch_id", "received_at", "payload",
-                           F.when(whole, F.try_element_at("a", F.lit(1))).alias("j"))
+    parsed = parsed.select(*kept, F.when(whole, F.try_element_at("a", F.lit(1))).alias("j"))
     event_id = F.lower(F.col("j.event_id"))
     event_time = iso_instant(F.col("j.event_time"))
     malformed = (
@@ -72,7 +73,7 @@ def decode_envelopes(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
         *[F.when(~m, expr).alias(name) for name, expr in decoded.items()],
         F.col("received_at").alias("ingested_at"),
         m.alias("malformed"),
-        *([F.col("payload")] if keep_payload else []),
+        *keep,
     )
 
 
@@ -185,10 +186,15 @@ def classify_envelopes(validated: DataFrame, ledger_ids: DataFrame, stored_keys:
 
 
 def batch_counts(classified: DataFrame) -> DataFrame:
-    """inserted, skipped and rejected per delivery batch; the extra copies of a kept
-    envelope count as skipped."""
+    """:func:`outcome_counts` per delivery batch."""
+    return outcome_counts(classified, "batch_id")
+
+
+def outcome_counts(classified: DataFrame, key: str) -> DataFrame:
+    """inserted, skipped and rejected per ``key``; the extra copies of a kept envelope
+    count as skipped."""
     one = F.col("outcome")
-    return classified.groupBy("batch_id").agg(
+    return classified.groupBy(key).agg(
         F.count_if(one == INSERTED).cast("bigint").alias("inserted"),
         (F.sum(F.when(one == SKIPPED, F.col("copies")).otherwise(F.col("copies") - 1))).cast("bigint")
         .alias("skipped"),

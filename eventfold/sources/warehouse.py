@@ -9,7 +9,7 @@ Layout under ``root``::
     ledger_added/after=NNNNNNNN/load_id=<load>/                     ids added since that ledger version
     rollups/<name>/v=NNNNNNNN/                                      published rollups
     ingest_intents/load_id=<load>/                                  the envelopes a load is about to ingest
-    quarantine/load_id=<load>/                                      rejected envelopes with reasons
+    quarantine/v=..., quarantine_added/after=NNNNNNNN/load_id=<load>/  rejected envelopes with reasons
     ingest_log/load_id=<load>/                                      per-batch counts, written last
 
 A load is one ingest run over many delivery batches, so the number of partitions
@@ -172,19 +172,20 @@ class Warehouse:
     def tenants(self) -> DataFrame:
         return self.read_version("tenants", schemas.TENANTS)
 
-    def _ledger_additions(self) -> str:
-        return f"ledger_added/after={self.current_version('ledger') or 0:08d}"
+    def _additions(self, name: str) -> str:
+        """Where loads add rows to a versioned table until its next version takes them in."""
+        return f"{name}_added/after={self.current_version(name) or 0:08d}"
 
     def ledger(self) -> DataFrame:
         """Accepted ids: the current version of the table and what loads added since."""
-        added = self._read(LEDGER_ADDED, self.path(self._ledger_additions()))
+        added = self._read(LEDGER_ADDED, self.path(self._additions("ledger")))
         return self.read_version("ledger", schemas.STORED_LEDGER).unionByName(
             added.withColumnRenamed("load_id", "batch_id"))
 
     def add_to_ledger(self, ids: DataFrame) -> None:
         """Add a load's ids (event_id, tenant_id, received_at, load_id) without rewriting the
         table; the next published version takes them in. Adding a load again replaces it."""
-        self.write_by_load(self._ledger_additions(), ids)
+        self.write_by_load(self._additions("ledger"), ids)
 
     def rollup(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         v = self.current_version(f"rollups/{name}")
@@ -296,7 +297,7 @@ class Warehouse:
         The copy is hidden while it is written. One record then shows it and hides the loads
         it replaces, so readers never see a row twice or miss one, and a failed attempt
         leaves nothing visible. Unfinished loads stay apart: their retry replaces their rows."""
-        unfinished = set(self.unfinished_loads())
+        unfinished = {*self.unfinished_loads(), self.replay_load()}
         parts = [(m, b) for m, b in self.live_partitions([month]) if b not in unfinished]
         if len(parts) < 2:
             return 0
@@ -341,7 +342,17 @@ class Warehouse:
          .partitionBy("load_id").parquet(self.path(name)))
 
     def quarantine(self) -> DataFrame:
-        return self._read(QUARANTINE, self.path("quarantine"))
+        """Rejected envelopes: what the last replay left and what loads added since."""
+        added = self._read(QUARANTINE, self.path(self._additions("quarantine")))
+        return self.read_version("quarantine", QUARANTINE).unionByName(added)
+
+    def add_to_quarantine(self, rejected: DataFrame) -> None:
+        """Set a load's rejected envelopes aside. Adding a load again replaces it."""
+        self.write_by_load(self._additions("quarantine"), rejected)
+
+    def replay_load(self) -> str:
+        """The load id of the next quarantine replay, the same until one has finished."""
+        return f"replay-{self.current_version('quarantine') or 0:08d}"
 
     # --- loading a folder of source tables -------------------------------------------
 

@@ -197,7 +197,7 @@ def test_crashed_load_is_completed_from_its_own_intent(spark, tmp_path, monkeypa
     real = Warehouse.write_by_load
 
     def failing(self, name, df):
-        if name == "quarantine":
+        if name.startswith("quarantine"):
             raise RuntimeError("simulated failure before the load commits")
         return real(self, name, df)
 
@@ -267,3 +267,40 @@ def test_event_times_in_iso_form(spark):
     rows = _decoded(spark, [ENVELOPE % t for t in times]).select(F.col("event_time").cast("string"), "malformed").collect()
     assert [r[0] for r in rows] == list(times.values())
     assert [r[1] for r in rows] == [t is None for t in times.values()]
+
+
+def test_replayed_quarantine_equals_sequential_ingest(spark, tmp_path, monkeypatch):
+    """After all tenants are made active, a replay that fails at its last step and is run
+    again gives what ingesting the quarantined envelopes one batch at a time gives."""
+    tables = SourceTables(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.load_source_tables(tables)
+    ingest.ingest_envelopes(wh, tables.envelopes, RUN).collect()
+    wh.publish("tenants", wh.tenants().withColumn("is_active", F.lit(True)))
+    before = wh.events().count()
+    reasons = {r[0]: r[1] for r in wh.quarantine().groupBy("reject_reason").count().collect()}
+    validated = E.validate_envelopes(E.decode_envelopes(wh.quarantine()), wh.tenants()).collect()
+    stored = {(r[0], r[1]) for r in wh.events().select("event_id", "event_time").collect()}
+    want = sequential_ingest(validated, [r[0] for r in wh.ledger().select("event_id").collect()], stored)
+    inserted, skipped, rejected = (sum(counts) for counts in zip(*want.values()))
+    assert inserted > 0
+
+    real = Warehouse.publish
+
+    def failing(self, name, df):
+        if name == "quarantine":
+            raise RuntimeError("simulated failure before the replay commits")
+        return real(self, name, df)
+
+    monkeypatch.setattr(Warehouse, "publish", failing)
+    with pytest.raises(RuntimeError):
+        ingest.replay_quarantine(wh, RUN)
+    monkeypatch.setattr(Warehouse, "publish", real)
+    report = ingest.replay_quarantine(wh, RUN).collect()
+    assert {r["reject_reason"]: r["envelopes"] for r in report} == reasons
+    assert tuple(sum(r[c] for r in report) for c in ("inserted", "skipped", "rejected")) == (inserted, skipped, rejected)
+    assert wh.events().count() == before + inserted
+    assert wh.quarantine().count() == rejected
+
+    again = ingest.replay_quarantine(wh, RUN).collect()
+    assert sum(r["inserted"] for r in again) == 0 and wh.events().count() == before + inserted
