@@ -1,292 +1,230 @@
 """Scoring documents with an n-gram language model built from the corpus itself.
 
-The model backs off: an n-gram has its own discounted probability if it is common
-enough, and otherwise gets the shorter n-gram's, weighted by what the discount freed. It
-is stored as a weighted automaton. A state is a context of words; an arc reads the next
-word, adds its log probability and leads to the longest context that is known; a state
-without an arc for the word follows its failure arc to the next shorter context and adds
-the back-off weight. One traversal from left to right scores a text.
-
-Words and n-grams get their own arcs if they make up at least ``SHARE`` of all tokens.
-There can be at most 1 / SHARE of them for each length, however large the corpus is, so
-the automaton can be broadcast. All other words are scored from the exact counts of the
-whole corpus, which stay a distributed table: their positions end in the automaton's
-start state, so what they add is independent of it and is joined in by word.
+The probability of a word after a context is drawn from what followed that context in the
+corpus, and from the next shorter context, which weighs as much as n ** ``GROWTH`` more
+occurrences after n real ones: the more often a context occurs, the more different words
+follow it. Probabilities therefore follow from counts alone, and every n-gram counts,
+however rare it is. As an automaton, each n-gram is an arc from its context to its last
+word; a context without an arc for a word fails to the next shorter one at the price of
+that one's share in the weight.
+
+Neither the model nor a text's place in it has to fit in memory. Texts are gathered in
+blocks. Each block sends its distinct n-grams to the tasks that count them, dealt evenly by
+hash, gets their counts in the whole corpus back, and scores its texts with them. A common
+n-gram is sent once for each block. N-grams are known by 62 bits of a hash.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from eventfold.llm.runtime import fold_of, staged
-from eventfold.llm.text import Words, buffers, slices, split_words, sum_per_text
+from eventfold.llm.text import buffers, slices, split_words, sum_per_text
 
 FOLDS = 10
 ORDER = 3
-SHARE = 1e-6
-# Taken off every n-gram's count and given to the words that did not follow.
-DISCOUNT = 0.5
+GROWTH = 0.9
 # Added to every word's count, so that unseen words have a probability.
 SMOOTHING = 0.1
 
-END = 0  # the number of the end token; common words follow from 1 on
-RARE = -1  # any word without a number
+# Tokens in a block, and n-grams that are counted at a time, about.
+BLOCK_TOKENS = 2_000_000
+BUCKET_NGRAMS = 2_000_000
+
+# The end of a text is a token of its own, the word of length zero.
+_END = xxh64_intdigest(b"")
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_WORD = np.uint64(1)  # the lowest bit of a single word's key
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed with their bytes of equal rank side by side."""
+    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], n * 8, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+def text_blocks(docs: DataFrame, learn: Column) -> DataFrame:
+    """The texts of ``docs`` in blocks: ``block``, its number; ``doc_id``, ``learn`` and
+    ``n_tokens`` of its texts; the hashes of its distinct ``words``; and its ``tokens``, as
+    places among them. ``learned`` is the number of tokens in texts to learn from."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        waiting: list[tuple[pa.Array, pa.Array, np.ndarray, pa.Array]] = []
+
+        def block() -> pa.RecordBatch:
+            ids, learned, sizes, words = zip(*waiting)
+            coded = pa.chunked_array(words).combine_chunks().dictionary_encode()
+            hashes = np.array([xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
+            ids, learned, sizes = pa.concat_arrays(ids), pa.concat_arrays(learned), np.concatenate(sizes)
+            tokens = np.full(sizes.sum(), len(hashes), np.int64)  # the end token comes after all words
+            inside = np.ones(len(tokens), bool)
+            inside[np.cumsum(sizes) - 1] = False
+            places = coded.indices.to_numpy(zero_copy_only=False)
+            # Common words get low numbers, which compress well.
+            order = np.argsort(-np.bincount(places, minlength=len(hashes)), kind="stable")
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
+            tokens[inside] = rank[places]
+            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            return pa.RecordBatch.from_arrays([
+                pa.array([number]), one(ids), one(learned), one(pa.array(sizes)),
+                pa.array([_pack(np.append(hashes[order], np.uint64(_END)))], pa.binary()), pa.array([_pack(tokens)], pa.binary()),
+                pa.array([int(sizes[learned.to_numpy(zero_copy_only=False)].sum())])],
+                ["block", "doc_id", "learn", "n_tokens", "words", "tokens", "learned"])
 
-# N-grams a task lists before it adds them up.
-MERGE_AT = 2_000_000
-
-_BITS = 21  # an n-gram of three word numbers fits in 63 bits
-
-
-@dataclass
-class Vocabulary:
-    """Common words and the totals of the training corpus."""
-
-    words: pa.Array
-    counts: np.ndarray  # by word number; the end token's first
-    tokens: int
-    distinct: int
-
-    def log_probability(self, count: np.ndarray | float) -> np.ndarray | float:
-        return np.log10((count + SMOOTHING) / (self.tokens + SMOOTHING * (self.distinct + 1)))
-
-
-def _sentences(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, Words]:
-    """The word numbers of all texts, each text closed by the end token; where each text
-    starts among them; and the words themselves."""
-    data, at = buffers(texts)
-    words = split_words(data, at, lower=True)
-    coded = words.array().dictionary_encode()
-    known = pc.index_in(coded.dictionary, value_set=vocabulary.words).fill_null(RARE - 1).to_numpy(zero_copy_only=False) + 1
-    first = words.first + np.arange(len(words.first))
-    numbers = np.full(first[-1], END, np.int64)
-    where = np.ones(first[-1], bool)
-    where[first[1:] - 1] = False
-    numbers[where] = known[coded.indices.to_numpy(zero_copy_only=False)]
-    return numbers, first, words
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (binary, A-Z as a-z) and ``count`` over all texts of ``docs``. The word of
-    length zero, which no text has, counts the texts: one end token each."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0)):
+            start = 0
+            for part in slices(batch.column(2)):
                 words = split_words(*buffers(part), lower=True)
-                found = words.array().value_counts()
+                waiting.append((batch.column(0).slice(start, len(part)), batch.column(1).slice(start, len(part)), words.per_text + 1, words.array()))
+                start += len(part)
+                if sum(int(w[2].sum()) for w in waiting) >= BLOCK_TOKENS:
+                    yield block()
+                    waiting.clear()
+                    number += 1
+        if waiting:
+            yield block()
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        gather, f"block long, doc_id array<{kind}>, learn array<boolean>, n_tokens array<long>, words binary, tokens binary, learned long")
+
+
+def _ngrams(words: bytes, tokens: bytes, sizes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each order the keys of the n-grams that end at each token, and whether they lie
+    inside its text. The lowest bit of a key tells single words from longer n-grams."""
+    hashes = _unpack(words)[_unpack(tokens).astype(np.int64)]
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    keys, whole = [hashes], [np.ones(len(hashes), bool)]
+    for order in range(2, ORDER + 1):
+        longer = hashes.copy()
+        longer[1:] += keys[-1][:-1] * _STEP
+        keys.append(longer)
+        whole.append(place >= order - 1)
+    return [k >> np.uint64(2) << np.uint64(1) | (_WORD if i == 0 else np.uint64(0)) for i, k in enumerate(keys)], whole
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of ``ordered`` starts."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
+
+
+def ngram_counts(blocks: DataFrame, bits: int) -> DataFrame:
+    """How often the distinct n-grams of each block occur in all texts to learn from:
+    ``counts`` for each ``block`` and ``bucket``, in the order of their keys. There are
+    2 ** ``bits`` buckets. The row of a bucket without a block has the number of its
+    ``distinct`` words."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                block, words, tokens, sizes, learn = (batch.column(i)[row] for i in range(5))
+                sizes = sizes.values.to_numpy()
+                keys, whole = _ngrams(words.as_py(), tokens.as_py(), sizes)
+                learned = np.repeat(learn.values.to_numpy(zero_copy_only=False), sizes).astype(np.uint64)
+                found = np.concatenate([(k << np.uint64(1) | learned)[w] for k, w in zip(keys, whole)])
+                found.sort()
+                starts = _starts(found >> np.uint64(1))
+                counts = np.add.reduceat(found & np.uint64(1), starts)
+                distinct = found[starts] >> np.uint64(1)
+                ends = np.searchsorted(distinct, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(63 - bits))
+                parts = [(i, k, n) for i, (k, n) in enumerate(zip(np.split(distinct, ends), np.split(counts, ends))) if len(k)]
                 yield pa.RecordBatch.from_arrays([
-                    pa.concat_arrays([found.field(0).cast(pa.binary()), pa.array([b""])]),
-                    pa.concat_arrays([found.field(1), pa.array([len(part)])])], ["word", "n"])
+                    pa.array([i for i, _, _ in parts], pa.int64()), pa.array([block.as_py()] * len(parts), pa.int64()),
+                    pa.array([_pack(k) for _, k, _ in parts], pa.binary()), pa.array([_pack(n) for _, _, n in parts], pa.binary())],
+                    ["bucket", "block", "keys", "counts"])
+
+    def add_up(sent: pa.Table) -> pa.Table:
+        keys = [_unpack(k) for k in sent["keys"].to_pylist()]
+        counts = np.concatenate([_unpack(n) for n in sent["counts"].to_pylist()]).astype(np.int64)
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        joined = np.concatenate(keys)
+        order = np.argsort(joined, kind="stable")
+        starts = _starts(joined[order])
+        sums = np.add.reduceat(counts[order], starts)
+        words = int(np.count_nonzero((joined[order[starts]] & _WORD).astype(bool) & (sums > 0)))
+        counts[order] = np.repeat(sums, np.diff(np.append(starts, len(order))))
+        bucket = sent["bucket"][0].as_py()
+        return pa.table({
+            "bucket": pa.array([bucket] * (len(keys) + 1), pa.int64()), "block": pa.array([*sent["block"].to_pylist(), None], pa.int64()),
+            "counts": pa.array([*(_pack(n) for n in np.split(counts, ends)), None], pa.binary()),
+            "distinct": pa.array([None] * len(keys) + [words], pa.int64())})
 
     return (
-        docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, "word binary, n long")
-        .groupBy("word").agg(F.sum("n").alias("count")))
-
-
-def common_words(counts: DataFrame, share: float = SHARE) -> Vocabulary:
-    """The words that make up at least ``share`` of all tokens: at most 1 / share."""
-    tokens, rows, ends = counts.agg(F.sum("count"), F.count("*"), F.max(F.when(F.length("word") == 0, F.col("count")))).first()
-    tokens, ends = tokens or 0, ends or 0
-    common = counts.where((F.col("count") >= share * tokens) & (F.length("word") > 0)).toPandas().sort_values("word")
-    return Vocabulary(
-        pa.array(common["word"], pa.large_binary()), np.concatenate([[ends], common["count"]]).astype(np.int64), tokens, rows)
-
-
-def _ngrams(numbers: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
-    """The n-grams of common words inside each text, as numbers of ``order`` * _BITS bits."""
-    if len(numbers) < order:
-        return np.zeros(0, np.int64)
-    inside = np.ones(len(numbers) - order + 1, bool)
-    packed = np.zeros(len(inside), np.int64)
-    for k in range(order):
-        part = numbers[k:k + len(inside)]
-        inside &= part != RARE
-        if k < order - 1:
-            inside &= part != END  # the end token closes a text, so no n-gram goes on after it
-        packed = packed << _BITS | np.maximum(part, 0)
-    return packed[inside]
-
-
-def common_ngrams(docs: DataFrame, vocabulary: Vocabulary, order: int, shorter: np.ndarray | None, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of ``order`` words that occur at least ``least`` times in ``docs``, sorted,
-    and their counts. An n-gram is never more common than its parts, so only those whose two
-    parts are among ``shorter`` need counting."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        waiting: list[np.ndarray] = []
-
-        def merge() -> None:
-            nonlocal keys, sums
-            new, n = np.unique(np.concatenate([keys[:0], *waiting]), return_counts=True)
-            keys, inverse = np.unique(np.concatenate([keys, new]), return_inverse=True)
-            sums = np.bincount(inverse, np.concatenate([sums, n]), len(keys)).astype(np.int64)
-            waiting.clear()
+        blocks.select("block", "words", "tokens", "n_tokens", "learn").mapInArrow(send, "bucket long, block long, keys binary, counts binary")
+        .groupBy("bucket").applyInArrow(add_up, "bucket long, block long, counts binary, distinct long"))
 
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                numbers, first, _ = _sentences(part, vocabulary)
-                found = _ngrams(numbers, first, order)
-                if shorter is not None:
-                    mask = (1 << _BITS * (order - 1)) - 1
-                    found = found[_among(found >> _BITS, shorter) & _among(found & mask, shorter)]
-                waiting.append(found)
-                if sum(map(len, waiting)) > MERGE_AT:
-                    merge()
-        merge()
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sums)], ["ngram", "n"])
-
-    counted = (
-        docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, "ngram long, n long")
-        .groupBy("ngram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas().sort_values("ngram"))
-    return counted["ngram"].to_numpy(np.int64), counted["n"].to_numpy(np.int64)
-
-
-def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
-
-
-class Automaton:
-    """The weighted automaton. State 0 is the empty context; ``arc[state << 21 | word]`` is the
-    next state and the word's log10 probability; ``back[state]`` is the failure arc's target
-    and weight."""
-
-    def __init__(self, vocabulary: Vocabulary, ngrams: list[tuple[np.ndarray, np.ndarray]]):
-        """``ngrams``: for each order from 2 on the sorted n-grams and their counts."""
-        counts = vocabulary.counts
-        unigram = 10 ** vocabulary.log_probability(counts)
-        levels = [(np.arange(len(counts)), counts, unigram), *((k, n, None) for k, n in ngrams)]
-        # Contexts are the n-grams below the highest order; their states are numbered by level.
-        base = np.cumsum([1, *(len(k) for k, _, _ in levels[:-1])])
-        self.arc: dict[int, tuple[int, float]] = {}
-        self.back: list[tuple[int, float]] = [(0, 0.0)]
-
-        def state(words: np.ndarray, order: int) -> np.ndarray:
-            """The state of the longest known context that ends ``words`` of ``order`` words."""
-            out = np.zeros(len(words), np.int64)
-            for level in range(1, order + 1):
-                if level < len(levels):
-                    keys = levels[level - 1][0]
-                    tail = words & ((1 << _BITS * level) - 1)
-                    known = _among(tail, keys)
-                    out[known] = base[level - 1] + np.searchsorted(keys, tail[known])
-            return out
-
-        probability = [unigram]
-        self._add(np.zeros(len(counts), np.int64), levels[0][0], state(levels[0][0], 1), unigram)
-        for order, (keys, n, _) in enumerate(levels[1:], 2):
-            contexts, context_counts, _ = levels[order - 2]
-            context = np.searchsorted(contexts, keys >> _BITS)
-            own = (n - DISCOUNT) / context_counts[context]
-            shorter_keys = levels[order - 2][0]
-            lower = probability[-1][np.searchsorted(shorter_keys, keys & ((1 << _BITS * (order - 1)) - 1))]
-            # What the discount frees is shared by the words that have no arc here.
-            free = 1 - np.bincount(context, own, len(contexts))
-            open_ = 1 - np.bincount(context, lower, len(contexts))
-            weight = np.log10(np.maximum(free, 1e-9) / np.maximum(open_, 1e-9))
-            if order == 2:
-                failure = np.zeros(len(contexts), np.int64)
-            else:
-                failure = state(contexts & ((1 << _BITS * (order - 2)) - 1), order - 2)
-            self.back += zip(failure.tolist(), weight.tolist())
-            self._add(base[order - 2] + context, keys & ((1 << _BITS) - 1), state(keys, order), own)
-            probability.append(own)
-
-    def _add(self, source: np.ndarray, word: np.ndarray, target: np.ndarray, probability: np.ndarray) -> None:
-        self.arc.update(zip((source << _BITS | word).tolist(), zip(target.tolist(), np.log10(probability).tolist())))
-
-    def score(self, words: list[int]) -> float:
-        """The log10 probability of a text's word numbers, without what its rare words add
-        themselves. A rare word leaves every context by its failure arcs."""
-        arc, back = self.arc, self.back
-        state, total = 0, 0.0
-        for word in words:
-            if word == RARE:
-                while state:
-                    state, weight = back[state]
-                    total += weight
-                continue
-            step = arc.get(state << _BITS | word)
-            while step is None:
-                state, weight = back[state]
-                total += weight
-                step = arc.get(state << _BITS | word)
-            state, weight = step
-            total += weight
-        return total
-
-
-def train(docs: DataFrame, order: int = ORDER, share: float = SHARE) -> tuple[DataFrame, Vocabulary, Automaton]:
-    """Learn from all texts of ``docs``: the counts of every word as a stored table, the common
-    words, and the automaton."""
-    counts = staged(word_counts(docs), "word-counts")
-    vocabulary = common_words(counts, share)
-    ngrams: list[tuple[np.ndarray, np.ndarray]] = []
-    for n in range(2, order + 1):
-        ngrams.append(common_ngrams(docs, vocabulary, n, ngrams[-1][0] if ngrams else None, share * vocabulary.tokens))
-    return counts, vocabulary, Automaton(vocabulary, ngrams)
-
-
-def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, automaton: Automaton) -> DataFrame:
-    """For each row of ``docs`` (columns doc_id and text): ``doc_id``; ``n_tokens``, its words
-    and one end token; ``n_known``, those the model has seen; ``base_score``, the log10
-    probability by word counts alone; and ``score``, the model's.
-
-    A null or empty text is one end token. Repeated rows are scored as often as they occur;
-    other columns are ignored.
+
+def score(docs: DataFrame, learn: Column) -> DataFrame:
+    """Learn from the rows of ``docs`` (columns doc_id and text) where ``learn`` is true, and
+    score all of them: ``doc_id``; ``learn``; ``n_tokens``, the words and one end token;
+    ``n_known``, those that the model has seen; ``train_tokens``, the number of tokens
+    learned from; ``base_score``, the log10 probability by word counts alone; and
+    ``score``, the model's.
+
+    A null or empty text is one end token. Repeated rows count and are scored as often as they
+    occur; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, automaton))
-
-    @F.arrow_udf("struct<n_tokens: bigint, known: bigint, base: double, score: double, rare: array<binary>>")
-    def traverse(texts: pa.Array) -> pa.Array:
-        vocabulary, automaton = shared.value
-        by_count = vocabulary.log_probability(vocabulary.counts)
-        parts = []
-        for part in slices(texts):
-            numbers, first, words = _sentences(part, vocabulary)
-            common = numbers != RARE
-            # The word at a place of ``numbers`` stands one place earlier for each text that ended before.
-            rare = np.flatnonzero(~common)
-            place = rare - (np.searchsorted(first, rare, side="right") - 1)
-            listed = numbers.tolist()
-            known = common & ((numbers != END) | (vocabulary.counts[0] > 0))
-            parts.append(pa.StructArray.from_arrays([
-                pa.array(np.diff(first)), pa.array(sum_per_text(known, first)),
-                pa.array(sum_per_text(np.where(common, by_count[np.maximum(numbers, 0)], 0.0), first)),
-                pa.array([automaton.score(listed[a:b]) for a, b in zip(first.tolist(), first[1:].tolist())], pa.float64()),
-                pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, first), pa.int32()), words.array().take(pa.array(place)).cast(pa.binary())),
-            ], ["n_tokens", "known", "base", "score", "rare"]))
-        return pa.chunked_array(parts).combine_chunks() if parts else pa.nulls(0, pa.null())
-
-    # Rows are numbered before they are written, so the numbers are settled once.
-    scored = staged(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", traverse(F.coalesce("text", F.lit(""))).alias("found"))
-        .select("row", "doc_id", "found.*"), "traversed")
-    seen = F.coalesce("count", F.lit(0))
-    probability = F.log10((seen + F.lit(SMOOTHING)) / F.lit(vocabulary.tokens + SMOOTHING * (vocabulary.distinct + 1)))
-    rare = (
-        scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-        .groupBy("row").agg(F.sum((seen > 0).cast("long")).alias("rare_known"), F.sum(probability).alias("rare_score")))
-    add = F.coalesce("rare_score", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("base") + add).alias("base_score"), (F.col("score") + add).alias("score"))
+    # Blocks are numbered before they are written, so the numbers are settled once.
+    blocks = staged(text_blocks(docs, learn), "text-blocks")
+    trained, tokens = blocks.agg(
+        F.coalesce(F.sum("learned"), F.lit(0)), F.coalesce(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()
+    bits = max(1, math.ceil(math.log2(max(ORDER * tokens / BUCKET_NGRAMS, 1))))
+    counted = staged(ngram_counts(blocks, bits), "ngram-counts")
+    distinct = counted.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+
+    def traverse(block: pa.Table, counted: pa.Table) -> pa.Table:
+        sizes = block["n_tokens"].combine_chunks().values.to_numpy()
+        keys, whole = _ngrams(block["words"][0].as_py(), block["tokens"][0].as_py(), sizes)
+        # The counts stand in the order of the distinct keys.
+        found = np.concatenate([k[w] for k, w in zip(keys, whole)])
+        order = np.argsort(found)
+        starts = _starts(found[order])
+        parts = sorted(zip(counted["bucket"].to_pylist(), counted["counts"].to_pylist()))
+        by_key = np.concatenate([_unpack(n) for _, n in parts]).astype(np.float64)
+        n = np.empty(len(found))
+        n[order] = np.repeat(by_key, np.diff(np.append(starts, len(order))))
+        split = np.split(n, np.cumsum([np.count_nonzero(w) for w in whole])[:-1])
+
+        shorter = split[0]
+        p = (shorter + SMOOTHING) / (trained + SMOOTHING * (distinct + 1))
+        first = np.append(0, np.cumsum(sizes))
+        known, base = sum_per_text(shorter > 0, first), sum_per_text(np.log10(p), first)
+        for own, inside in zip(split[1:], whole[1:]):
+            at = np.flatnonzero(inside)
+            context = shorter[at - 1]
+            weight = np.maximum(context, 1) ** GROWTH
+            p[at] = (own + weight * p[at]) / (context + weight)
+            shorter = np.zeros(len(p))
+            shorter[at] = own
+        return pa.table({
+            "doc_id": block["doc_id"].combine_chunks().values, "learn": block["learn"].combine_chunks().values, "n_tokens": pa.array(sizes),
+            "n_known": pa.array(known), "base_score": pa.array(base), "score": pa.array(sum_per_text(np.log10(p), first))})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scored = blocks.select("block", "doc_id", "learn", "n_tokens", "words", "tokens").groupBy("block").cogroup(
+        counted.where("block IS NOT NULL").select("block", "bucket", "counts").groupBy("block")).applyInArrow(
+        traverse, f"doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "learn", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def score_corpus(docs: DataFrame) -> DataFrame:
     """Learn from all documents outside the held-out fold and :func:`score` all of them, with
-    ``held_out`` and ``train_tokens``, the number of tokens learned from."""
-    counts, vocabulary, automaton = train(docs.where(fold_of("doc_id", FOLDS) != 0))
-    return score(docs, counts, vocabulary, automaton).select(
-        "doc_id", (fold_of("doc_id", FOLDS) == 0).alias("held_out"), "n_tokens", "n_known",
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    ``held_out`` in place of ``learn``."""
+    return score(docs, fold_of("doc_id", FOLDS) != 0).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

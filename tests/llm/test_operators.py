@@ -115,31 +115,48 @@ def test_chains_of_close_fingerprints_are_one_group(spark):
 
 
 def test_language_model_counts_and_probabilities(docs):
-    counts, vocabulary, automaton = language_model.train(docs)
-    seen = Counter(w for _, t in texts_of(docs) for w in [*WORD.findall(t.lower()), ""])
-    total = sum(seen.values())
-    assert (vocabulary.tokens, vocabulary.distinct) == (total, len(seen))
-    for (_, text), got in zip(texts_of(docs), rows_of(language_model.score(docs, counts, vocabulary, automaton)), strict=True):
-        tokens = [*WORD.findall(text.lower()), ""]
-        base = sum(math.log10((seen[t] + 0.1) / (total + 0.1 * (len(seen) + 1))) for t in tokens)
-        assert (got["n_tokens"], got["n_known"]) == (len(tokens), len(tokens))
-        assert got["base_score"] == pytest.approx(base) and got["score"] <= 1e-9
+    texts = {i: [*WORD.findall(t.lower()), ""] for i, t in texts_of(docs)}
+    learned = [[*WORD.findall(t.lower()), ""] for i, t in texts_of(docs) if i % 3]
+    seen = Counter(tuple(t[i:i + n]) for t in learned for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    words = [g for g in seen if len(g) == 1]
+    total = sum(map(len, learned))
+
+    def probability(*gram: str) -> float:
+        if len(gram) == 1:
+            return (seen[gram] + 0.1) / (total + 0.1 * (len(words) + 1))
+        n = seen[gram[:-1]]
+        weight = max(n, 1) ** 0.9
+        return (seen[gram] + weight * probability(*gram[1:])) / (n + weight)
+
+    got = rows_of(language_model.score(docs, F.col("doc_id") % 3 != 0))
+    for (doc_id, _), row in zip(texts_of(docs), got, strict=True):
+        t = texts[doc_id]
+        assert (row["learn"], row["n_tokens"], row["n_known"]) == (doc_id % 3 != 0, len(t), sum(seen[w,] > 0 for w in t))
+        assert row["train_tokens"] == total
+        assert row["base_score"] == pytest.approx(sum(math.log10(probability(w)) for w in t))
+        assert row["score"] == pytest.approx(sum(math.log10(probability(*t[max(0, i - 2):i + 1])) for i in range(len(t))))
+        assert row["score"] <= 1e-9
     # After any context, the probabilities of all words and the unseen one sum to 1.
-    words = [*range(len(vocabulary.counts))]
-    for context in ([], [1], [2, 3], [5, 5]):
-        start = automaton.score(context)
-        mass = sum(10 ** (automaton.score([*context, w]) - start) for w in words)
-        unseen = 10 ** (automaton.score([*context, language_model.RARE]) - start + vocabulary.log_probability(0))
-        assert mass + unseen == pytest.approx(1, abs=1e-6)
-
-
-def test_common_and_rare_words_give_the_same_counts(docs):
-    """With a high share most words are scored through the distributed table."""
-    full = rows_of(language_model.score(docs, *language_model.train(docs)))
-    few = rows_of(language_model.score(docs, *language_model.train(docs, share=0.01)))
-    for a, b in zip(full, few, strict=True):
-        assert (a["n_tokens"], a["n_known"]) == (b["n_tokens"], b["n_known"])
-        assert a["base_score"] == pytest.approx(b["base_score"])
+    for context in ((), words[1], words[2] + words[3], learned[-1][5:7], ("never", "seen")):
+        if "" not in context:
+            assert sum(probability(*context, *w) for w in words) + probability(*context, "unseen") == pytest.approx(1, abs=1e-6)
+
+
+def test_blocks_and_buckets_do_not_change_scores(docs, monkeypatch):
+    whole = rows_of(language_model.score_corpus(docs))
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 100)
+    monkeypatch.setattr(language_model, "BUCKET_NGRAMS", 5_000)
+    for a, b in zip(whole, rows_of(language_model.score_corpus(docs)), strict=True):
+        assert a[:5] == b[:5] and a[5:] == pytest.approx(b[5:])
+
+
+def test_rare_ngrams_count_in_a_large_corpus(spark):
+    """Three copies of a passage among four million other words are scored by its n-grams."""
+    passage = " ".join(f"w{i}" for i in range(50))
+    filler = spark.range(8).select((F.col("id") + 100).alias("doc_id"), F.repeat(F.lit("ba be "), 250_000).alias("text"))
+    docs = filler.unionByName(spark.createDataFrame([(i, passage) for i in range(1, 10)], "doc_id long, text string"))
+    got = language_model.score_corpus(docs.where("doc_id > 100 OR doc_id <= 3")).where("doc_id <= 3").collect()
+    assert len(got) == 3 and all(r["score"] > r["base_score"] / 4 for r in got)
 
 
 def test_quality_rule_counts(docs, labels):
