@@ -154,12 +154,12 @@ def _order(seed: int) -> Column:
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTAL, repeats: int = REPEATS) -> DataFrame:
     """The rows of ``docs`` (columns doc_id, source, size and any others) with ``source_size``,
-    ``target`` and ``draws``: an array with the ``shard`` and the number of ``words`` of each
-    time the mix takes the document, empty if it does not.
+    ``target`` and ``draws``: an array with the shard of each time the mix takes the document,
+    empty if it does not.
 
-    ``size`` is the document's number of words. Each source's words add up to its target: the
-    last document taken of a source is cut where the target is reached, all others are taken
-    whole. A null source is a source of its own, last in the order of names. Documents without
+    ``size`` is the document's number of words. Documents are only taken whole. The one at
+    which a source reaches its target is taken if the source's words then end nearer to the
+    target than without it. A null source is a source of its own, last in the order of names. Documents without
     words are taken with their block. Repeated rows are documents of their own. Columns named
     like those added here are replaced.
     """
@@ -194,46 +194,33 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTA
         blocks.join(shards, "source_no")
         .groupBy("source_no", "block")
         .agg(F.array_sort(F.collect_list(F.struct("again", shard.alias("shard"), "left", "block_size"))).alias("taken"))
-        .withColumn("cut", F.exists("taken", lambda t: t["left"] < t["block_size"])))
+        .withColumn("divided", F.exists("taken", lambda t: t["left"] < t["block_size"])))
     drawn = staged(drawn, "mix-draws")
 
     placed = in_blocks(docs).join(drawn, ["source_no", "block"], "left")
-    # Only in a block that is cut does it matter where a document stands.
+    # Only in a block that the target divides does it matter where a document stands.
     ahead = Window.partitionBy("source_no", "block").orderBy(_order(1), "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.where("cut").withColumn("ahead", F.coalesce(F.sum("size").over(ahead), F.lit(0))).unionByName(
-        placed.where("cut IS NULL OR NOT cut").withColumn("ahead", F.lit(0).cast("long")))
-    draws = F.transform(F.coalesce("taken", F.array().cast(drawn.schema["taken"].dataType)), lambda t: _struct(
-        shard=t.shard, words=F.greatest(F.lit(0), F.least(F.col("size"), t["left"] - F.col("ahead")))))
-    whole = F.filter(draws, lambda d: (d.words > 0) | (F.col("size") == 0))
-    return placed.withColumn("draws", whole).select(*docs.columns, "source_size", "target", "draws")
-
-
-def first_words(text: Column, words: Column) -> Column:
-    """``text`` up to the end of its word number ``words``."""
-    ends = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    return F.array_join(F.slice(ends, F.lit(1), words.cast("int")), "")
+    placed = placed.where("divided").withColumn("ahead", F.coalesce(F.sum("size").over(ahead), F.lit(0))).unionByName(
+        placed.where("divided IS NULL OR NOT divided").withColumn("ahead", F.lit(0).cast("long")))
+    # More than half of the document lies before the target.
+    near = F.filter(
+        F.coalesce("taken", F.array().cast(drawn.schema["taken"].dataType)),
+        lambda t: ~F.col("divided") | (F.col("size") == 0) | (2 * (t["left"] - F.col("ahead")) > F.col("size")))
+    return placed.withColumn("draws", F.transform(near, lambda t: t.shard)).select(*docs.columns, "source_size", "target", "draws")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself, in the columns of ``docs`` (doc_id, text, source, n_chars and any
     others): one row for each time a document is taken, gathered by shard and in random order
-    within it. The text of a document that is cut, one at most for each source, ends early,
-    and its n_chars follows."""
+    within it."""
     row = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count("text").alias("size"))
-    taken = mix(row).select("row", "size", F.posexplode("draws").alias("copy", "draw"))
-    cut = F.col("draw.words") < F.col("size")
-    text = F.when(cut, first_words(F.col("row.text"), F.col("draw.words"))).otherwise(F.col("row.text"))
-    shuffled = taken.repartition("draw.shard").sortWithinPartitions(
-        "draw.shard", F.xxhash64(F.lit(SEED), "draw.shard", "copy", "row.doc_id"))
-    columns = {c: F.col(f"row.`{c}`") for c in docs.columns} | {"text": text}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(cut, F.length(text)).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
-    return shuffled.select(*(value.alias(name) for name, value in columns.items()))
+    taken = mix(row).select("row", F.posexplode("draws").alias("copy", "shard"))
+    return taken.repartition("shard").sortWithinPartitions(
+        "shard", F.xxhash64(F.lit(SEED), "shard", "copy", "row.doc_id")).select("row.*")
 
 
 def mix_shares(docs: DataFrame) -> DataFrame:
     """What the mix takes of each document: ``doc_id``, its ``size`` in words, its source's
     ``source_size`` and ``target``, and the words ``taken`` of it, repeats included."""
     sized = staged(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
-    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda sum_, draw: sum_ + draw.words)
-    return mix(sized).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return mix(sized).select("doc_id", "size", "source_size", "target", (F.size("draws") * F.col("size")).alias("taken"))

@@ -223,17 +223,29 @@ def test_mix_reaches_its_targets(docs):
     got = mixing.mix_shares(docs).collect()
     assert len(got) == docs.count() and all(0 <= r["taken"] <= 2 * r["size"] for r in got)
     source = {r["doc_id"]: r["source"] for r in docs.collect()}
-    taken, target = Counter(), {}
+    taken, target, longest = Counter(), {}, Counter()
     for r in got:
         taken[source[r["doc_id"]]] += r["taken"]
         target[source[r["doc_id"]]] = r["target"]
-    assert all(abs(taken[s] - t) <= 1 for s, t in target.items())
+        longest[source[r["doc_id"]]] = max(longest[source[r["doc_id"]]], r["size"])
+        assert r["taken"] in (0, r["size"], 2 * r["size"])
+    # Documents are whole, so the nearest end is up to half a document away.
+    assert all(abs(taken[s] - t) <= longest[s] / 2 + 1 for s, t in target.items())
     assert sorted(got) == sorted(mixing.mix_shares(docs).collect())
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
     assert mixed.agg(F.sum(mixing.word_count("text"))).first()[0] == sum(taken.values())
 
 
+def test_mix_takes_documents_whole(spark):
+    rows = [(i, invented(i, 500 + i), s) for i, s in enumerate("abc" * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    shares = mixing.mix_shares(docs).collect()
+    assert any(0 < r["target"] < r["source_size"] for r in shares)
+    mixed = mixing.mixed_documents(docs).collect()
+    assert mixed and {tuple(r) for r in mixed} <= set(rows)
+
+
 def test_splitting_tree_deals_every_block_once(spark):
     quotas = spark.createDataFrame([(1, 1000), (2, 37), (3, 0)], "source_no int, blocks long")
     dealt = {r["source_no"]: r["upto"] for r in mixing.split_quotas(quotas, 3).collect()}
