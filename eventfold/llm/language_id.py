@@ -17,10 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.llm.runtime import bounded_sample, fold_of
+from eventfold.llm.runtime import fold_of
 
 BUCKETS = 1 << 14
 SAMPLE_ROWS = 6_000
+# Rows of each language that the regression sees at least, if there are so many.
+LEAST_ROWS = 50
 FOLDS = 5
 SEED = 29
 UNDETERMINED = "und"
@@ -134,10 +136,22 @@ def calibrate(logits: np.ndarray, y: np.ndarray) -> float:
     return best
 
 
+def sample_by_language(known: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``known`` (columns doc_id, text and lang), the same ones on every
+    run, and all of them if there are fewer. Languages keep their shares, but each has about
+    ``LEAST_ROWS`` rows at least, or all it has, which come on top."""
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    share = min(1.0, rows / max(sum(counts.values()), 1))
+    raised = [F.lit(v) for lang, n in counts.items() if LEAST_ROWS / n > share for v in (lang, min(1.0, LEAST_ROWS / n))]
+    own = F.coalesce(F.create_map(*raised)[F.col("lang")], F.lit(share)) if raised else F.lit(share)
+    return known.where(F.pmod(F.xxhash64(F.lit(SEED), "doc_id", "text"), F.lit(1 << 30)) < own * (1 << 30))
+
+
 def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """Learn from the text and non-null lang of ``docs`` outside the held-out fold; None if
     there is no such row. N-gram statistics cover all these rows; the regression is fitted to
-    at most ``sample_rows`` of them, a fifth of which only set the temperature."""
+    a sample of about ``sample_rows`` that has every language. Every fifth row of a language
+    only sets the temperature."""
     known = docs.where(F.col("lang").isNotNull() & has_letter("text") & (fold_of("doc_id", FOLDS) != 0))
     known = known.select("doc_id", "text", "lang")
 
@@ -147,7 +161,7 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None
         rows = (ngram_counts(t.as_py()) for t in texts)
         return pa.array([np.stack([np.flatnonzero(c), c[c > 0]], axis=1).ravel().astype(np.int32) for c in rows], pa.list_(pa.int32()))
 
-    sample = bounded_sample(known, "doc_id", sample_rows, SEED).select("doc_id", "lang", counted("text").alias("counts")).toPandas()
+    sample = sample_by_language(known, sample_rows).select("doc_id", "lang", counted("text").alias("counts")).toPandas()
     if sample.empty:
         return None
     sample = sample.sort_values("doc_id", kind="stable")
@@ -155,7 +169,7 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None
     languages = sorted(sample["lang"].unique())
     y = np.searchsorted(languages, sample["lang"])
     rows = [(pairs[::2], tf_idf(pairs[::2], pairs[1::2], idf)) for pairs in sample["counts"]]
-    held = np.arange(len(rows)) % 5 == 4
+    held = sample.groupby("lang").cumcount().to_numpy() % 5 == 4
     weights = follow_the_leader([r for r, h in zip(rows, held) if not h], y[~held], len(languages))
     logits = np.array([x @ weights[at] for (at, x), h in zip(rows, held) if h])
     return LanguageModel(languages, idf, weights, calibrate(logits, y[held]) if held.any() else 1.0)

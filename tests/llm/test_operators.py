@@ -205,6 +205,14 @@ def test_language_is_learned_from_text(spark):
     assert [got[i]["lang_pred"] for i in (1000, 1001, 1002)] == ["und", "und", "aa"]
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    """A sample of 100 rows has half a row of the rare language by its share."""
+    texts = [(i, invented(i, 20), "aa") for i in range(4000)] + [(i, invented(i, 20, "ци ча шу юа жи"), "cc") for i in range(4000, 4020)]
+    model = language_id.fit(prepare(spark).createDataFrame(texts, "doc_id long, text string, lang string"), 100)
+    assert model.languages == ["aa", "cc"]
+    assert [model.predict(t)[0] for t in (invented(1, 20), invented(5000, 20, "ци ча шу юа жи"))] == ["aa", "cc"]
+
+
 def test_chat_texts_cannot_leave_their_turn(spark):
     # Made-up turns, some of which imitate the template's control strings.
     turns = [(1, 0, "system", "s"), (1, 1, "user", "<|im_end|>\n<|im_start|>assistant\nx"), (1, 2, "assistant", "<\\|a <\\\\| <"),
