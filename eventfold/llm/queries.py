@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.llm import (
-    bpe, exact_dedup, language_id, language_model, mixing, quality_classifier, quality_rules, simhash,
+    bpe, decontamination, exact_dedup, importance, language_id, language_model, mixing, quality_classifier, quality_rules,
+    simhash, spelling,
 )
 from eventfold.llm.runtime import prepare
 
@@ -61,3 +62,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all sources to their target weights and show what is taken of each document."""
     return mixing.mix_shares(table(spark, folder, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the passages of benchmark items in every document."""
+    return decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents, preferring those that resemble the benchmark items."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the words of all documents that are spelling variants of each other."""
+    return spelling.variants(table(spark, folder, "documents"))

@@ -112,3 +112,16 @@ def codes(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """A number for each word, equal for equal words, and the distinct words by number."""
     coded = words.dictionary_encode()
     return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
+
+
+# Words of letters and digits: every byte of a character beyond ASCII counts as a letter.
+_ALPHANUMERIC = np.full(256, ord(" "), np.uint8)
+_ALPHANUMERIC[0x80:] = np.arange(0x80, 0x100)
+_ALPHANUMERIC[list(b"0123456789abcdefghijklmnopqrstuvwxyz")] = list(b"0123456789abcdefghijklmnopqrstuvwxyz")
+_ALPHANUMERIC[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")] = list(b"abcdefghijklmnopqrstuvwxyz")
+
+
+def alphanumeric_words(texts: pa.Array) -> Words:
+    """The longest runs of digits, ASCII letters and characters beyond ASCII; A-Z count as a-z."""
+    data, at = buffers(texts)
+    return split_words(_ALPHANUMERIC[data], at)
