@@ -129,8 +129,8 @@ def _left_half(quotas: Column, node: Column) -> Column:
 
 def split_quotas(quotas: DataFrame, levels: int) -> DataFrame:
     """Deal the blocks of all sources to 2 ** ``levels`` shards. ``quotas`` has source_no and
-    blocks; the result has for each source_no the array ``upto``, where entry i is the number
-    of its blocks in the shards up to i."""
+    blocks; the result has a row for each block: source_no, ``draw``, the block's number from 0
+    on, and ``shard``."""
     tree = quotas.agg(F.array_sort(F.collect_list(F.struct("source_no", "blocks"))).alias("all")).where(F.size("all") > 0)
     tree = tree.select(F.lit(1).alias("node"), F.col("all.source_no").alias("sources"), F.col("all.blocks").alias("quotas"))
     for level in range(levels):
@@ -141,21 +141,23 @@ def split_quotas(quotas: DataFrame, levels: int) -> DataFrame:
         tree = halves.select("sources", F.inline(F.array(
             _struct(node=F.col("node") * 2, quotas=F.col("left")), _struct(node=F.col("node") * 2 + 1, quotas=right))))
     dealt = tree.select("node", F.inline(F.arrays_zip(F.col("sources").alias("source_no"), F.col("quotas").alias("quota"))))
-    so_far = F.sum("quota").over(Window.partitionBy("source_no").orderBy("node"))
+    upto = F.sum("quota").over(Window.partitionBy("source_no").orderBy("node"))
     return (
-        dealt.select("source_no", F.struct("node", so_far.alias("upto")).alias("shard"))
-        .groupBy("source_no").agg(F.array_sort(F.collect_list("shard")).alias("shards"))
-        .select("source_no", F.col("shards.upto").alias("upto")))
+        dealt.withColumn("upto", upto).where("quota > 0")
+        .select("source_no", F.explode(F.sequence(F.col("upto") - F.col("quota"), F.col("upto") - 1)).alias("draw"),
+                (F.col("node") - (1 << levels)).alias("shard")))
 
 
 def _order(seed: int) -> Column:
     return F.xxhash64(F.lit(SEED + seed), F.col("doc_id"), F.col("source"))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTAL, repeats: int = REPEATS) -> DataFrame:
+def mix(docs: DataFrame, sizes: DataFrame | None = None, weights: tuple[int, ...] = WEIGHTS, total: float = TOTAL,
+        repeats: int = REPEATS) -> DataFrame:
     """The rows of ``docs`` (columns doc_id, source, size and any others) with ``source_size``,
     ``target`` and ``draws``: an array with the shard of each time the mix takes the document,
-    empty if it does not.
+    empty if it does not. ``sizes`` are the same doc_id, source and size, if a stored table has
+    them: they are read several times.
 
     ``size`` is the document's number of words. Documents are only taken whole. The one at
     which a source reaches its target is taken if the source's words then end nearer to the
@@ -163,8 +165,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTA
     words are taken with their block. Repeated rows are documents of their own. Columns named
     like those added here are replaced.
     """
-    docs = docs.drop("source_size", "target", "draws", "source_no", "block")
-    narrow = docs.select("doc_id", "source", "size")
+    others = [name for name in docs.columns if name not in ("source_size", "target", "draws")]
+    narrow = docs.select("doc_id", "source", "size") if sizes is None else sizes
+    # The other columns stay apart, whatever their names.
+    docs = docs.select("doc_id", "source", "size", F.struct(*(f"`{name}`" for name in others)).alias("row"))
     targets = staged(source_targets(narrow, weights, total, repeats), "mix-targets")
     words = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
     levels = max(1, math.ceil(math.log2(max(words, 1.0) / SHARD_WORDS)))
@@ -189,11 +193,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTA
         .where("left > 0").withColumn("draw", F.col("again") * F.col("n") + F.col("place")))
     blocks = staged(blocks, "mix-blocks")
     shards = split_quotas(blocks.groupBy("source_no").agg(F.count("*").alias("blocks")), levels)
-    shard = F.size(F.filter("upto", lambda upto: upto <= F.col("draw")))
     drawn = (
-        blocks.join(shards, "source_no")
+        blocks.join(shards, ["source_no", "draw"])
         .groupBy("source_no", "block")
-        .agg(F.array_sort(F.collect_list(F.struct("again", shard.alias("shard"), "left", "block_size"))).alias("taken"))
+        .agg(F.array_sort(F.collect_list(F.struct("again", "shard", "left", "block_size"))).alias("taken"))
         .withColumn("divided", F.exists("taken", lambda t: t["left"] < t["block_size"])))
     drawn = staged(drawn, "mix-draws")
 
@@ -206,7 +209,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTA
     near = F.filter(
         F.coalesce("taken", F.array().cast(drawn.schema["taken"].dataType)),
         lambda t: ~F.col("divided") | (F.col("size") == 0) | (2 * (t["left"] - F.col("ahead")) > F.col("size")))
-    return placed.withColumn("draws", F.transform(near, lambda t: t.shard)).select(*docs.columns, "source_size", "target", "draws")
+    return placed.withColumn("draws", F.transform(near, lambda t: t.shard)).select("row.*", "source_size", "target", "draws")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
@@ -214,13 +217,14 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     others): one row for each time a document is taken, gathered by shard and in random order
     within it."""
     row = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count("text").alias("size"))
-    taken = mix(row).select("row", F.posexplode("draws").alias("copy", "shard"))
+    taken = mix(row, staged(row.select("doc_id", "source", "size"), "document-sizes")).select("row", F.posexplode("draws").alias("copy", "shard"))
     return taken.repartition("shard").sortWithinPartitions(
         "shard", F.xxhash64(F.lit(SEED), "shard", "copy", "row.doc_id")).select("row.*")
 
 
 def mix_shares(docs: DataFrame) -> DataFrame:
     """What the mix takes of each document: ``doc_id``, its ``size`` in words, its source's
-    ``source_size`` and ``target``, and the words ``taken`` of it, repeats included."""
+    ``source_size`` and ``target``, the words ``taken`` of it, repeats included, and the
+    ``shards`` that they go to, one for each time."""
     sized = staged(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
-    return mix(sized).select("doc_id", "size", "source_size", "target", (F.size("draws") * F.col("size")).alias("taken"))
+    return mix(sized).select("doc_id", "size", "source_size", "target", (F.size("draws") * F.col("size")).alias("taken"), F.col("draws").alias("shards"))

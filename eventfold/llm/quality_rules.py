@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.llm.runtime import staged, text_key, without
+from eventfold.llm.runtime import staged
 from eventfold.llm.text_statistics import text_counts
 
 MIN_WORDS = 50
@@ -126,6 +126,16 @@ def _broken_rules(cutoffs: Mapping[str, Mapping[str, float]]) -> Column:
     return F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
 
 
+def _counted(docs: DataFrame, stratum: str, kept: Column | str) -> DataFrame:
+    """The column ``kept`` of ``docs`` with the document's stratum and the columns of ``text_counts``."""
+    stratum = F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")
+    return docs.select(kept, stratum, text_counts("text").alias("counts")).select("*", "counts.*").drop("counts")
+
+
+def _passes(cutoffs: Mapping[str, Mapping[str, float]]) -> Column:
+    return ~base_failed() & (F.size(_broken_rules(cutoffs)) == 0)
+
+
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_loss: float = MAX_LOSS,
           error: float = ERROR) -> DataFrame:
     """One row for each row of ``docs`` (columns doc_id, text and ``stratum``) with the counts
@@ -133,22 +143,23 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_loss: f
 
     A null text has no words and fails. A null stratum is a stratum of its own. In a stratum
     with too few labelled documents no cutoff can be shown to be safe, so only the fixed
-    rules apply there. Strata must be few, since the cutoffs are part of the plan.
+    rules apply there. Strata must be few, since the cutoffs are part of the plan. Repeated rows
+    are judged alike, each by itself; texts are read whole, whatever their length.
     """
-    counts = staged(
-        docs.select("doc_id", text_key("text").alias("text_key"),
-                    F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
-                    text_counts("text").alias("counts"))
-        .select("doc_id", "text_key", "stratum", "counts.*"), "text-counts")
+    counts = staged(_counted(docs, stratum, "doc_id"), "text-counts")
     cutoffs = choose_cutoffs(counts, labels, max_loss, error)
-    return (
-        counts.withColumns({"base_failed": base_failed(), "broken_rules": _broken_rules(cutoffs)})
-        .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0)))
+    return counts.withColumns(
+        {"base_failed": base_failed(), "broken_rules": _broken_rules(cutoffs), "kept": _passes(cutoffs)})
+
 
+def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_loss: float = MAX_LOSS,
+              error: float = ERROR) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns.
 
-def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The rows of ``docs`` that :func:`judge` keeps, with all their columns."""
-    return without(docs, judge(docs, labels, stratum).where(~F.col("kept")))
+    Once the cutoffs are known, each text is judged where it is read, by counting it again:
+    that is cheaper than sending texts to a join with their verdicts."""
+    cutoffs = choose_cutoffs(staged(_counted(docs, stratum, "doc_id"), "text-counts"), labels, max_loss, error)
+    return _counted(docs, stratum, F.struct(*docs.columns).alias("row")).where(_passes(cutoffs)).select("row.*")
 
 
 def rule_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ def test_language_model_counts_and_probabilities(docs):
         if len(gram) == 1:
             return (seen[gram] + 0.1) / (total + 0.1 * (len(words) + 1))
         n = seen[gram[:-1]]
-        weight = max(n, 1) ** 0.9
+        weight = max(n, 1) ** language_model.GROWTH
         return (seen[gram] + weight * probability(*gram[1:])) / (n + weight)
 
     got = rows_of(language_model.score(docs, F.col("doc_id") % 3 != 0))
@@ -146,6 +146,7 @@ def test_blocks_and_buckets_do_not_change_scores(docs, monkeypatch):
     whole = rows_of(language_model.score_corpus(docs))
     monkeypatch.setattr(language_model, "BLOCK_TOKENS", 100)
     monkeypatch.setattr(language_model, "BUCKET_NGRAMS", 5_000)
+    monkeypatch.setattr(language_model, "LANES", 7)
     for a, b in zip(whole, rows_of(language_model.score_corpus(docs)), strict=True):
         assert a[:5] == b[:5] and a[5:] == pytest.approx(b[5:])
 
@@ -256,11 +257,42 @@ def test_mix_takes_documents_whole(spark):
 
 def test_splitting_tree_deals_every_block_once(spark):
     quotas = spark.createDataFrame([(1, 1000), (2, 37), (3, 0)], "source_no int, blocks long")
-    dealt = {r["source_no"]: r["upto"] for r in mixing.split_quotas(quotas, 3).collect()}
-    assert [dealt[s][-1] for s in (1, 2, 3)] == [1000, 37, 0]
-    shards = [sum(dealt[s][i] - (dealt[s][i - 1] if i else 0) for s in dealt) for i in range(8)]
-    assert max(shards) - min(shards) <= 1
-    assert all(b >= a for upto in dealt.values() for a, b in zip(upto, upto[1:]))
+    dealt = mixing.split_quotas(quotas, 3).collect()
+    assert sorted((r["source_no"], r["draw"]) for r in dealt) == [(1, i) for i in range(1000)] + [(2, i) for i in range(37)]
+    in_shard = Counter(r["shard"] for r in dealt)
+    assert set(in_shard) == set(range(8)) and max(in_shard.values()) - min(in_shard.values()) <= 1
+
+
+def test_mix_sizes_targets_and_shards(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 50)
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 5_000)
+    texts, sources = dict(texts_of(docs)), {r["doc_id"]: r["source"] for r in docs.collect()}
+    size = Counter()
+    for r in docs.collect():
+        size[r["source"]] += len(WORD.findall(r["text"] or ""))
+    names = sorted(size, key=lambda s: (s is None, s))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
+    # Fill all sources in proportion to their weights; one that is full leaves the rest to the others.
+    target, rest = dict.fromkeys(names, 0.0), 1.5 * sum(size.values())
+    while rest > 1e-6:
+        open_to = [s for s in names if target[s] < 2 * size[s] - 1e-6]
+        step = min(rest / sum(weight[s] for s in open_to), *((2 * size[s] - target[s]) / weight[s] for s in open_to))
+        for s in open_to:
+            target[s] += step * weight[s]
+        rest -= step * sum(weight[s] for s in open_to)
+    rows = mixing.mix_shares(docs).collect()
+    for r in rows:
+        source = sources[r["doc_id"]]
+        assert (r["size"], r["source_size"]) == (len(WORD.findall(texts[r["doc_id"]])), size[source])
+        assert r["target"] == pytest.approx(target[source]) and r["taken"] == len(r["shards"]) * r["size"]
+    assert {s for r in rows for s in r["shards"]} == set(range(16))
+
+
+def test_mix_keeps_columns_of_any_name(docs):
+    names = ["ahead", "taken", "divided", "n_blocks", "source_name", "block", "row", "left"]
+    clashing = docs.select("doc_id", "source", F.lit(3).alias("size"), *(F.lit(name).alias(name) for name in names))
+    for r in mixing.mix(clashing).collect():
+        assert [r[name] for name in names] == names
 
 
 def test_url_lists_hold_at_fetch_time(spark):
@@ -288,6 +320,13 @@ def test_pipeline_stages_take_any_documents(spark, docs, labels, tmp_path):
                 assert out.columns == docs.columns
 
 
+def test_good_documents_are_those_with_a_good_verdict(docs, labels):
+    kept = [r["doc_id"] for r in quality_rules.judge(docs, labels).where("kept").collect()]
+    good = quality_rules.keep_good(docs, labels)
+    assert kept and sorted(r["doc_id"] for r in good.collect()) == sorted(kept) and good.columns == docs.columns
+    assert "Join" not in good._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(docs, labels):
     none = docs.limit(0)
     for result in (
