@@ -7,8 +7,12 @@ Words are dealt into blocks of equal length. One edit changes a word's letter co
 squared distance of at most two, and its length by at most one, so only blocks of equal or
 adjacent lengths are compared: the product of two matrices of letter counts gives all squared
 distances between two blocks at once, and the few pairs at a distance of at most two are then
-checked letter by letter. Blocks hold a bounded number of letters, and each pair of blocks is
-a row of its own that any task can take.
+checked letter by letter.
+
+The words of one length are divided further by how many of their letters fall in each of a few
+parts of the alphabet, their kind. An edit takes a letter from one part at most and adds one to
+another, so most blocks of equal or adjacent length need no comparison either. Blocks hold a
+bounded number of letters, and each pair of blocks is a row of its own.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.llm.runtime import staged
@@ -32,10 +36,13 @@ DOMINANCE = 2
 # One in so many occurrences of a word in a document, by hash, is read with a letter missing.
 SLIP = 97
 
+ALPHABET = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
+# Parts of the alphabet that tell kinds of words apart: every fifth letter is in the same one.
+PARTS = 5
 # Letters in a block, about: 4,000 words of ten letters.
 BLOCK_LETTERS = 40_000
-# Squared distances worked on at a time.
-_STRIP = 4_000_000
+# Squared distances, or letters of pairs, worked on at a time.
+_AT_ONCE = 4_000_000
 
 _LOWER = np.full(256, ord(" "), np.uint8)
 _LOWER[ord("a"):ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -87,10 +94,11 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def _letter_counts(words: np.ndarray) -> np.ndarray:
-    """Counts of the letters a-z and U+00C0 to U+00FF in ``words``, a row of code points each."""
+    """How often each letter of the alphabet is in ``words``, a row of code points each."""
     place = np.where(words < 0xC0, words - ord("a"), words - 0xC0 + 26)
-    rows = np.arange(len(words))[:, None] * 90
-    return np.bincount((rows + place).ravel(), minlength=len(words) * 90).reshape(-1, 90).astype(np.float32)
+    rows = np.arange(len(words))[:, None] * len(ALPHABET)
+    counts = np.bincount((rows + place).ravel(), minlength=len(words) * len(ALPHABET)).reshape(-1, len(ALPHABET))
+    return counts.astype(np.float32 if words.shape[1] < 2000 else np.float64)  # squares must stay exact
 
 
 def _one_edit(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
@@ -104,27 +112,39 @@ def _one_edit(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
     return front + back >= length
 
 
-def near_words(shorter: list[str], longer: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all near pairs between two lists of words. All words of a list have the same
-    length, and those of the second list may be one letter longer."""
-    left, right = (np.array([list(map(ord, w)) for w in words], np.int64) for words in (shorter, longer))
-    a, b = _letter_counts(left), _letter_counts(right)
-    norms = (b * b).sum(axis=1)
+def near_words(shorter: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all near pairs between two blocks of words, a row of code points each. The
+    words of the second block may be one letter longer."""
+    a, b = _letter_counts(shorter), _letter_counts(longer)
+    one = lambda rows: np.ones((len(rows), 1), rows.dtype)
+    # |a|^2 + |b|^2 - 2ab as a single product, over the letters that both blocks have.
+    shared = a.any(axis=0) & b.any(axis=0)
+    a = np.hstack([a[:, shared], (a * a).sum(axis=1, keepdims=True), one(a)])
+    b = np.hstack([-2 * b[:, shared], one(b), (b * b).sum(axis=1, keepdims=True)]).T
     found = [np.zeros((2, 0), np.int64)]
-    step = max(1, _STRIP // len(right))
-    for start in range(0, len(left), step):
-        part = a[start:start + step]
-        distance = (part * part).sum(axis=1)[:, None] + norms - 2 * (part @ b.T)
-        i, j = np.nonzero(distance <= 2)
-        at_once = max(1, _STRIP // left.shape[1])
-        for first in range(0, len(i), at_once):
-            x, y = i[first:first + at_once] + start, j[first:first + at_once]
-            near = _one_edit(left[x], right[y])
-            found.append(np.stack([x[near], y[near]]))
+    step = max(1, _AT_ONCE // len(longer))
+    for start in range(0, len(shorter), step):
+        x, y = np.divmod(np.flatnonzero(a[start:start + step] @ b <= 2), len(longer))
+        x += start
+        checked = max(1, _AT_ONCE // shorter.shape[1])
+        for first in range(0, len(x), checked):
+            i, j = x[first:first + checked], y[first:first + checked]
+            near = _one_edit(shorter[i], longer[j])
+            found.append(np.stack([i[near], j[near]]))
     x, y = np.concatenate(found, axis=1)
     return x, y
 
 
+def _adjacent(kind: Column) -> Column:
+    """The kinds of words that one edit can turn a word of ``kind`` into, each two kinds from one
+    side only: the kind itself, one letter moved to another part, and one letter more."""
+    def changed(**by: int) -> Column:
+        return F.array(*(kind[part] + by.get(f"_{part}", 0) for part in range(PARTS)))
+
+    moved = [changed(**{f"_{i}": 1, f"_{j}": -1}) for i in range(PARTS) for j in range(i + 1, PARTS)]
+    return F.array(kind, *moved, *(changed(**{f"_{i}": 1}) for i in range(PARTS)))
+
+
 def near_pairs(words: DataFrame) -> DataFrame:
     """All near pairs among the distinct ``words`` (columns word and n), in both directions:
     ``word``, ``near`` and ``near_n``."""
@@ -132,30 +152,31 @@ def near_pairs(words: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                left, right = ([w["word"] for w in row[side]] for side in ("words", "others"))
-                x, y = near_words(left, right)
+                spelled, count, length = (row["letters"], row["other_letters"]), (row["n"], row["other_n"]), (row["length"], row["other_length"])
+                points = [np.frombuffer(s.encode("utf-32-le"), "<u4").astype(np.int64).reshape(-1, k) for s, k in zip(spelled, length)]
+                x, y = near_words(*points)
                 if row["same"]:  # a block with itself finds every pair twice
                     x, y = x[x < y], y[x < y]
-                pairs = [(row["words"][i], row["others"][j]) for i, j in zip(x.tolist(), y.tolist())]
-                pairs += [(b, a) for a, b in pairs]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([a["word"] for a, _ in pairs], pa.string()), pa.array([b["word"] for _, b in pairs], pa.string()),
-                    pa.array([b["n"] for _, b in pairs], pa.int64())], ["word", "near", "near_n"])
-
-    words = words.withColumn("length", F.length("word"))
-    blocks = words.groupBy("length").agg(F.ceil(F.count("*") * F.col("length") / BLOCK_LETTERS).alias("blocks"))
-    dealt = staged(
-        words.join(blocks, "length").withColumn("block", F.pmod(F.xxhash64("word"), F.col("blocks")))
-        .groupBy("length", "block").agg(F.collect_list(F.struct("word", "n")).alias("words")), "word-blocks")
-    others = dealt.toDF("other_length", "other", "others")
-    # A row for each two blocks of equal or adjacent lengths.
+                left, right = ([s[i * k:i * k + k] for i in at.tolist()] for s, k, at in zip(spelled, length, (x, y)))
+                n = np.concatenate([np.array(count[1], np.int64)[y], np.array(count[0], np.int64)[x]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(left + right, pa.string()), pa.array(right + left, pa.string()), pa.array(n)], ["word", "near", "near_n"])
+
+    parts = [F.length(F.translate("word", "".join(set(ALPHABET) - set(ALPHABET[part::PARTS])), "")) for part in range(PARTS)]
+    words = words.select("word", "n", F.length("word").alias("length"), F.array(*parts).alias("kind"))
+    sizes = words.groupBy("kind").agg(F.ceil(F.sum("length") / BLOCK_LETTERS).alias("blocks"))
     tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbers = dealt.select("length", "block", F.explode(F.array("length", F.col("length") + 1)).alias("other_length")).join(
-        others.select("other_length", "other"), "other_length").where("other_length > length OR other >= block")
+    blocks = staged(
+        words.join(sizes, "kind").withColumn("block", F.pmod(F.xxhash64("word"), F.col("blocks")))
+        .repartition(tasks, "kind", "block")  # or a frequent kind would stay in one task
+        .groupBy("kind", "block", "length").agg(F.collect_list(F.struct("word", "n")).alias("words"))
+        .select("kind", "block", "length", F.concat_ws("", "words.word").alias("letters"), F.col("words.n").alias("n")), "word-blocks")
+    others = blocks.toDF("other_kind", "other", "other_length", "other_letters", "other_n")
+    same_kind = F.col("kind") == F.col("other_kind")
     return (
-        numbers.repartition(tasks, "length", "block", "other_length", "other")
-        .join(dealt, ["length", "block"]).join(others, ["other_length", "other"])
-        .select("words", "others", F.expr("length = other_length AND block = other").alias("same"))
+        blocks.withColumn("other_kind", F.explode(_adjacent(F.col("kind")))).join(others, "other_kind")
+        .where(~same_kind | (F.col("other") >= F.col("block")))
+        .select("letters", "n", "length", "other_letters", "other_n", "other_length", (same_kind & (F.col("other") == F.col("block"))).alias("same"))
         .mapInArrow(compare, "word string, near string, near_n long"))
 
 
