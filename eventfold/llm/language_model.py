@@ -4,20 +4,26 @@ The probability of a word after a context is drawn from what followed that conte
 corpus, and from the next shorter context, which weighs as much as n ** ``GROWTH`` more
 occurrences after n real ones: the more often a context occurs, the more different words
 follow it. Probabilities therefore follow from counts alone, and every n-gram counts,
-however rare it is. As an automaton, each n-gram is an arc from its context to its last
-word; a context without an arc for a word fails to the next shorter one at the price of
-that one's share in the weight.
+however rare it is.
 
-Neither the model nor a text's place in it has to fit in memory. Texts are gathered in
+The model is applied as an automaton. Its states are contexts, and each n-gram is an arc
+from its context that reads its last word, at the cost of its log-probability, and leads to
+the longest context that the text then ends in. A context without an arc for a word has a
+failure arc to the next shorter one, at the cost of that one's share in the weight. Texts are
+read once from left to right; the state carries all that the next word depends on.
+
+Neither the corpus's n-grams nor its texts have to fit in memory. Texts are gathered in
 blocks. Each block sends its distinct n-grams to the tasks that count them, dealt evenly by
-hash, gets their counts in the whole corpus back, and scores its texts with them. A common
-n-gram is sent once for each block. N-grams are known by 62 bits of a hash.
+hash, gets their counts in the whole corpus back, and builds the part of the automaton that
+its texts can reach. A common n-gram is sent once for each block. N-grams are known by 60
+bits of a hash.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +37,15 @@ from eventfold.llm.text import buffers, slices, split_words, sum_per_text
 
 FOLDS = 10
 ORDER = 3
-GROWTH = 0.9
+GROWTH = 1.0
 # Added to every word's count, so that unseen words have a probability.
 SMOOTHING = 0.1
 
 # Tokens in a block, and n-grams that are counted at a time, about.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_400_000
 BUCKET_NGRAMS = 2_000_000
+# Pieces of a block that are read side by side.
+LANES = 4096
 
 # The end of a text is a token of its own, the word of length zero.
 _END = xxh64_intdigest(b"")
@@ -57,6 +65,14 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
+def _pack_ascending(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def _unpack_ascending(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed), dtype=np.uint64)
+
+
 def text_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     """The texts of ``docs`` in blocks: ``block``, its number; ``doc_id``, ``learn`` and
     ``n_tokens`` of its texts; the hashes of its distinct ``words``; and its ``tokens``, as
@@ -105,10 +121,10 @@ def text_blocks(docs: DataFrame, learn: Column) -> DataFrame:
         gather, f"block long, doc_id array<{kind}>, learn array<boolean>, n_tokens array<long>, words binary, tokens binary, learned long")
 
 
-def _ngrams(words: bytes, tokens: bytes, sizes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+def _ngrams(words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """For each order the keys of the n-grams that end at each token, and whether they lie
     inside its text. The lowest bit of a key tells single words from longer n-grams."""
-    hashes = _unpack(words)[_unpack(tokens).astype(np.int64)]
+    hashes = words[tokens]
     place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     keys, whole = [hashes], [np.ones(len(hashes), bool)]
     for order in range(2, ORDER + 1):
@@ -116,7 +132,7 @@ def _ngrams(words: bytes, tokens: bytes, sizes: np.ndarray) -> tuple[list[np.nda
         longer[1:] += keys[-1][:-1] * _STEP
         keys.append(longer)
         whole.append(place >= order - 1)
-    return [k >> np.uint64(2) << np.uint64(1) | (_WORD if i == 0 else np.uint64(0)) for i, k in enumerate(keys)], whole
+    return [k >> np.uint64(4) << np.uint64(1) | (_WORD if i == 0 else np.uint64(0)) for i, k in enumerate(keys)], whole
 
 
 def _starts(ordered: np.ndarray) -> np.ndarray:
@@ -135,22 +151,22 @@ def ngram_counts(blocks: DataFrame, bits: int) -> DataFrame:
             for row in range(len(batch)):
                 block, words, tokens, sizes, learn = (batch.column(i)[row] for i in range(5))
                 sizes = sizes.values.to_numpy()
-                keys, whole = _ngrams(words.as_py(), tokens.as_py(), sizes)
+                keys, whole = _ngrams(_unpack(words.as_py()), _unpack(tokens.as_py()).astype(np.int64), sizes)
                 learned = np.repeat(learn.values.to_numpy(zero_copy_only=False), sizes).astype(np.uint64)
                 found = np.concatenate([(k << np.uint64(1) | learned)[w] for k, w in zip(keys, whole)])
                 found.sort()
                 starts = _starts(found >> np.uint64(1))
                 counts = np.add.reduceat(found & np.uint64(1), starts)
                 distinct = found[starts] >> np.uint64(1)
-                ends = np.searchsorted(distinct, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(63 - bits))
+                ends = np.searchsorted(distinct, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(61 - bits))
                 parts = [(i, k, n) for i, (k, n) in enumerate(zip(np.split(distinct, ends), np.split(counts, ends))) if len(k)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([i for i, _, _ in parts], pa.int64()), pa.array([block.as_py()] * len(parts), pa.int64()),
-                    pa.array([_pack(k) for _, k, _ in parts], pa.binary()), pa.array([_pack(n) for _, _, n in parts], pa.binary())],
+                    pa.array([_pack_ascending(k) for _, k, _ in parts], pa.binary()), pa.array([_pack(n) for _, _, n in parts], pa.binary())],
                     ["bucket", "block", "keys", "counts"])
 
     def add_up(sent: pa.Table) -> pa.Table:
-        keys = [_unpack(k) for k in sent["keys"].to_pylist()]
+        keys = [_unpack_ascending(k) for k in sent["keys"].to_pylist()]
         counts = np.concatenate([_unpack(n) for n in sent["counts"].to_pylist()]).astype(np.int64)
         ends = np.cumsum([len(k) for k in keys])[:-1]
         joined = np.concatenate(keys)
@@ -170,6 +186,82 @@ def ngram_counts(blocks: DataFrame, bits: int) -> DataFrame:
         .groupBy("bucket").applyInArrow(add_up, "bucket long, block long, counts binary, distinct long"))
 
 
+@dataclass
+class Automaton:
+    """States are numbers; 0 is the empty context. The arc that reads ``word`` in ``state`` is
+    found under ``state * words + word`` in ``arcs``, which ascend, with the log10 probability
+    ``log_p`` and the next state ``to``. ``failure`` and ``log_share`` belong to states."""
+
+    words: int
+    arcs: np.ndarray
+    log_p: np.ndarray
+    to: np.ndarray
+    failure: np.ndarray
+    log_share: np.ndarray
+
+    def read(self, tokens: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token. The tokens are cut into pieces that are read side
+        by side; as a state depends on the last ``ORDER`` - 1 words only, each piece gets its
+        first state by reading so many words before it."""
+        found = np.zeros(len(tokens))
+        length = max(1, -(-len(tokens) // LANES))
+        starts = np.arange(0, len(tokens), length)
+        states = np.zeros(len(starts), np.int64)
+        for ahead in range(1 - ORDER, length):
+            lanes = np.flatnonzero((starts + ahead >= 0) & (starts + ahead < len(tokens)))
+            at = starts[lanes] + ahead
+            cost = np.zeros(len(lanes))
+            waiting = np.arange(len(lanes))
+            while len(waiting):  # until a state has an arc
+                state = states[lanes[waiting]]
+                arc = tokens[at[waiting]]
+                key = state * self.words + arc
+                deep = np.flatnonzero(state)  # the empty context's arcs come first, one for each word
+                arc[deep] = np.minimum(np.searchsorted(self.arcs, key[deep]), len(self.arcs) - 1)
+                reads = self.arcs[arc] == key
+                cost[waiting] += np.where(reads, self.log_p[arc], self.log_share[state])
+                states[lanes[waiting]] = np.where(reads, self.to[arc], self.failure[state])
+                waiting = waiting[~reads]
+            if ahead >= 0:
+                found[at] = cost
+        return found
+
+
+def automaton(keys: list[np.ndarray], whole: list[np.ndarray], tokens: np.ndarray, every: np.ndarray, counts: np.ndarray,
+              p: np.ndarray, end: int) -> Automaton:
+    """The states and arcs that texts can reach. ``every`` holds the distinct ``keys`` of all
+    orders in ascending order, with their ``counts``. Words are numbered in the order of their
+    keys, and ``p`` are their probabilities by themselves. After the word ``end`` a text is over."""
+    words = len(p)
+    # The n-grams of the order before: their number at each token, counts, probabilities and first state.
+    number, count, first = tokens, counts[(every & _WORD).astype(bool)], 1
+    states = [(np.zeros(1, np.int64), np.zeros(1)), (np.zeros(words, np.int64), count)]
+    arcs = [(np.arange(words), p, first + np.arange(words), np.arange(words))]
+    for order in range(1, ORDER):
+        inside = np.flatnonzero(whole[order])
+        found, at, numbers = np.unique(keys[order][inside], return_index=True, return_inverse=True)
+        own = counts[np.searchsorted(every, found)]
+        seen, at = own > 0, inside[at]
+        own, at = own[seen], at[seen]
+        context, suffix = number[at - 1], number[at]
+        weight = np.maximum(count[context], 1) ** GROWTH
+        p = (own + weight * p[suffix]) / (count[context] + weight)
+        key = (first + context) * words + tokens[at]
+        if order < ORDER - 1:
+            states.append((first + suffix, own))
+            number = np.zeros(len(tokens), np.int64)  # only read where the n-gram was seen
+            number[inside] = (np.cumsum(seen) - 1)[numbers]
+            count, first = own, first + len(count)
+            suffix = np.arange(len(own))
+        arcs.append((key, p, first + suffix, tokens[at]))
+    key, p, to, word = map(np.concatenate, zip(*arcs))
+    failure, count = map(np.concatenate, zip(*states))
+    weight = np.maximum(count, 1) ** GROWTH
+    ordered = np.argsort(key)
+    return Automaton(
+        words, key[ordered], np.log10(p[ordered]), np.where(word == end, 0, to)[ordered], failure, np.log10(weight / (count + weight)))
+
+
 def score(docs: DataFrame, learn: Column) -> DataFrame:
     """Learn from the rows of ``docs`` (columns doc_id and text) where ``learn`` is true, and
     score all of them: ``doc_id``; ``learn``; ``n_tokens``, the words and one end token;
@@ -190,31 +282,25 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
 
     def traverse(block: pa.Table, counted: pa.Table) -> pa.Table:
         sizes = block["n_tokens"].combine_chunks().values.to_numpy()
-        keys, whole = _ngrams(block["words"][0].as_py(), block["tokens"][0].as_py(), sizes)
+        hashes, tokens = _unpack(block["words"][0].as_py()), _unpack(block["tokens"][0].as_py()).astype(np.int64)
+        by_key = np.argsort(hashes)
+        number = np.empty(len(hashes), np.int64)
+        number[by_key] = np.arange(len(hashes))
+        hashes, tokens, end = hashes[by_key], number[tokens], number[-1]
+        keys, whole = _ngrams(hashes, tokens, sizes)
         # The counts stand in the order of the distinct keys.
-        found = np.concatenate([k[w] for k, w in zip(keys, whole)])
-        order = np.argsort(found)
-        starts = _starts(found[order])
+        every = np.sort(np.concatenate([k[inside] for k, inside in zip(keys, whole)]))
+        every = every[_starts(every)]
         parts = sorted(zip(counted["bucket"].to_pylist(), counted["counts"].to_pylist()))
-        by_key = np.concatenate([_unpack(n) for _, n in parts]).astype(np.float64)
-        n = np.empty(len(found))
-        n[order] = np.repeat(by_key, np.diff(np.append(starts, len(order))))
-        split = np.split(n, np.cumsum([np.count_nonzero(w) for w in whole])[:-1])
-
-        shorter = split[0]
-        p = (shorter + SMOOTHING) / (trained + SMOOTHING * (distinct + 1))
+        counts = np.concatenate([_unpack(n) for _, n in parts]).astype(np.float64)
+        n = counts[(every & _WORD).astype(bool)]
+        p = (n + SMOOTHING) / (trained + SMOOTHING * (distinct + 1))
+        found = automaton(keys, whole, tokens, every, counts, p, end).read(tokens)
         first = np.append(0, np.cumsum(sizes))
-        known, base = sum_per_text(shorter > 0, first), sum_per_text(np.log10(p), first)
-        for own, inside in zip(split[1:], whole[1:]):
-            at = np.flatnonzero(inside)
-            context = shorter[at - 1]
-            weight = np.maximum(context, 1) ** GROWTH
-            p[at] = (own + weight * p[at]) / (context + weight)
-            shorter = np.zeros(len(p))
-            shorter[at] = own
         return pa.table({
             "doc_id": block["doc_id"].combine_chunks().values, "learn": block["learn"].combine_chunks().values, "n_tokens": pa.array(sizes),
-            "n_known": pa.array(known), "base_score": pa.array(base), "score": pa.array(sum_per_text(np.log10(p), first))})
+            "n_known": pa.array(sum_per_text(n[tokens] > 0, first)), "base_score": pa.array(sum_per_text(np.log10(p)[tokens], first)),
+            "score": pa.array(sum_per_text(found, first))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = blocks.select("block", "doc_id", "learn", "n_tokens", "words", "tokens").groupBy("block").cogroup(
