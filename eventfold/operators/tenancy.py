@@ -122,12 +122,9 @@ def _timeline(steps: DataFrame, forced: list[int]) -> DataFrame:
         "seg", F.sum(F.when(F.col("op") == "delete", 1).otherwise(0)).over(
             by_tenant.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     segment = Window.partitionBy("tenant_id", "seg")
-    staged = staged.withColumn(
-        "created_pos",
-        F.when(F.max((F.col("pos") < 0).cast("int")).over(segment) == 1, F.lit(-1).cast("long"))
-        .otherwise(F.min(F.when(can_create, F.col("pos"))).over(segment)))
+    initial = F.col("change_id").isNull()  # the stored row, which comes before all changes
+    staged = staged.withColumn("created_pos", F.min(F.when(initial | can_create, F.col("pos"))).over(segment))
     present = F.col("created_pos").isNotNull() & (F.col("pos") >= F.col("created_pos"))
-    initial = F.col("pos") < 0
     accepted = initial | (F.col("op") == "delete") | (present & can_update)
     reason = (
         F.when(accepted, F.lit(None).cast("string"))
@@ -172,10 +169,12 @@ def upsert_tenants(tenants: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
 
     Each tenant's changes are folded in order with window functions over its own
     history (:func:`_timeline`). The only rule that couples tenants is slug
-    uniqueness. It is resolved by rounds: fold all tenants, find the earliest
-    accepted change whose slug another tenant holds at that moment (an equi-join on
-    slug), reject it, and fold again. Everything before the earliest collision is final, so each round fixes
-    one collision exactly; a feed without collisions takes one round.
+    uniqueness. It is resolved by rounds: fold all tenants, find accepted changes whose
+    slug another tenant holds at that moment (an equi-join on slug), reject the earliest one
+    of each group of related tenants, and fold again. Tenants are related if they ever hold or
+    claim the same slug, directly or through others; no change of one group matters to
+    another. Everything before a group's earliest collision is final, so each round
+    fixes one collision of every group; a feed without collisions takes one round.
 
     Returns (tenants after the feed, rejected changes with their reason, ids of
     tenants the feed deleted at some point, even if re-created later).
@@ -183,12 +182,12 @@ def upsert_tenants(tenants: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
     ordered = changes.withColumn(
         "tenant_id", F.coalesce(F.col("tenant_id"), _new_tenant_id(F.col("change_id")))
     ).withColumn(
-        # The feed is a small dimension (it does not grow with event volume), so a
-        # global order over it is cheap.
-        "pos", F.row_number().over(Window.orderBy("changed_at", "change_id")).cast("bigint")
+        "pos", F.struct("changed_at", "change_id")
     )
     initial = tenants.select(
-        "tenant_id", F.lit(None).cast("long").alias("change_id"), F.lit(-1).cast("long").alias("pos"),
+        "tenant_id", F.lit(None).cast("long").alias("change_id"),
+        # NULL sorts first.
+        F.struct(F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("change_id")).alias("pos"),
         F.lit(None).cast("string").alias("op"), "name", "slug", "plan_type", "is_active",
         F.lit(None).cast("timestamp").alias("changed_at"), "created_at", "updated_at",
     )
@@ -198,10 +197,13 @@ def upsert_tenants(tenants: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
     )
     steps = initial.unionByName(feed).cache()
     forced: list[int] = []
+    related = None
     timeline = _timeline(steps, forced).cache()
-    while (collision := _earliest_collision(timeline)) is not None:
+    while not (collisions := _collisions(timeline)).isEmpty():
+        related = _related_tenants(steps) if related is None else related
+        first = collisions.join(related, "tenant_id").groupBy("related").agg(F.min("pos").alias("pos"))
+        forced += [r["change_id"] for r in first.select("pos.change_id").collect()]  # each change once, so this ends
         timeline.unpersist()
-        forced.append(collision)  # each change collides at most once, so this ends
         timeline = _timeline(steps, forced).cache()
     # The last timeline is cached and fully computed by the collision check, so the
     # input it was built from is no longer needed in memory.
@@ -219,27 +221,35 @@ def upsert_tenants(tenants: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
     return final, rejected, deleted
 
 
-def _earliest_collision(timeline: DataFrame) -> int | None:
-    """Position-ordered first accepted upsert whose resulting slug is held by another
-    tenant at that moment, or None."""
+def _collisions(timeline: DataFrame) -> DataFrame:
+    """``tenant_id`` and ``pos`` of the accepted upserts whose resulting slug another tenant holds
+    at that moment."""
     acc = timeline.where(F.col("accepted"))
     w = Window.partitionBy("tenant_id").orderBy("pos")
     # Slug held by a tenant from this step until its next accepted step.
     holdings = acc.select(
-        "tenant_id", "slug", "present", F.col("pos").alias("start"),
-        F.lead("pos").over(w).alias("end"),
+        F.col("tenant_id").alias("holder"), "slug", "present", F.col("pos").alias("start"), F.lead("pos").over(w).alias("end"),
     ).where(F.col("present") & F.col("slug").isNotNull())
-    claims = acc.where(F.col("pos") >= 0).where(F.col("present")).select(
-        F.col("tenant_id").alias("claimant"), F.col("slug").alias("claimed"), F.col("pos").alias("at"),
-        "change_id",
-    )
-    hits = claims.join(
+    claims = acc.where(F.col("change_id").isNotNull() & F.col("present")).select("tenant_id", F.col("slug").alias("claimed"), "pos")
+    return claims.join(
         holdings,
-        (F.col("claimed") == F.col("slug")) & (F.col("claimant") != F.col("tenant_id"))
-        & (F.col("start") < F.col("at")) & (F.col("end").isNull() | (F.col("end") > F.col("at"))),
-    )
-    first = hits.orderBy("at").select("change_id").limit(1).collect()
-    return int(first[0]["change_id"]) if first else None
+        (F.col("claimed") == F.col("slug")) & (F.col("tenant_id") != F.col("holder"))
+        & (F.col("start") < F.col("pos")) & (F.col("end").isNull() | (F.col("end") > F.col("pos"))),
+    ).select("tenant_id", "pos")
+
+
+def _related_tenants(steps: DataFrame) -> DataFrame:
+    """``tenant_id`` and ``related``, the same for all tenants that ever hold or claim the same
+    slugs, directly or through others. Each step passes the smallest id on by one slug."""
+    slugs = steps.where(F.col("slug").isNotNull()).select("tenant_id", "slug").distinct().cache()
+    groups = slugs.select("tenant_id", F.col("tenant_id").alias("related")).distinct()
+    while True:
+        by_slug = slugs.join(groups, "tenant_id").groupBy("slug").agg(F.min("related").alias("related"))
+        wider = slugs.join(by_slug, "slug").groupBy("tenant_id").agg(F.min("related").alias("related")).cache()
+        if wider.exceptAll(groups).isEmpty():
+            slugs.unpersist()
+            return wider
+        groups = wider
 
 
 def _constraint_sql() -> str:

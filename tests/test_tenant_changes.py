@@ -93,3 +93,18 @@ def test_collisions_deletes_and_recreation(spark):
     assert got[1] == {1: "slug collision", 3: "plan domain", 5: "slug collision", 8: "insert without name or slug"}
     deleted = tenancy.upsert_tenants(tenants, changes)[2]
     assert sorted(r["tenant_id"] for r in deleted.collect()) == ["t2"]
+
+
+def test_unrelated_collisions_take_one_round(spark, monkeypatch):
+    """Made-up: 50 new tenants claim slugs that others hold, and one pair swaps its slugs in vain."""
+    day = lambda n: dt.datetime(2026, 1, 1) + dt.timedelta(hours=n)
+    stored = [(f"t{i}", f"T{i}", f"slug-{i}", "free", True, day(0), day(0)) for i in range(52)]
+    changes = [(i + 1, None, "upsert", "New", f"slug-{i}", None, None, day(50 - i)) for i in range(50)]
+    changes += [(60, "t50", "upsert", None, "slug-51", None, None, day(1)), (61, "t51", "upsert", None, "slug-50", None, None, day(1))]
+    tenants, feed = spark.createDataFrame(stored, schemas.TENANTS), spark.createDataFrame(changes, schemas.TENANT_CHANGES)
+    rounds, fold = [], tenancy._timeline
+    monkeypatch.setattr(tenancy, "_timeline", lambda *args: rounds.append(1) or fold(*args))
+    assert spark_result(tenants, feed) == sequential(tenants.collect(), feed.collect())
+    assert len(rounds) == 3  # the first fold, one round for all, and one for the second half of the swap
+    plan = tenancy.upsert_tenants(tenants, feed)[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange SinglePartition" not in plan
