@@ -1,4 +1,9 @@
-"""Tenant maintenance jobs: the change feed and tenant deletion."""
+"""Tenant maintenance jobs: the change feed and tenant deletion.
+
+Both publish the users without those of deleted tenants first, and the tenants last. A run
+that stops in between still finds the deleted tenants when it is repeated, so no user of
+theirs is left behind.
+"""
 
 from __future__ import annotations
 
@@ -14,12 +19,10 @@ def apply_tenant_changes(wh: Warehouse, changes: DataFrame) -> tuple[DataFrame,
     without those of every tenant the feed deleted. Returns (tenants, rejected)."""
     before = wh.tenants()
     result, rejected, deleted = tenancy.upsert_tenants(before, changes)
-    gone = deleted.collect()
+    _, _, users_left = tenancy.delete_tenants(before, wh.users(), deleted)
+    wh.publish("users", users_left)
     wh.publish("tenant_change_rejections", rejected)
     wh.publish("tenants", result)
-    ids = wh.spark.createDataFrame([(r["tenant_id"],) for r in gone], "tenant_id string")
-    _, _, users_left = tenancy.delete_tenants(before, wh.users(), ids)
-    wh.publish("users", users_left)
     return wh.tenants(), wh.read_version("tenant_change_rejections", rejected.schema)
 
 
@@ -30,6 +33,6 @@ def delete_tenants(wh: Warehouse, changes: DataFrame) -> DataFrame:
     ids = tenancy.deleted_tenant_ids(tenants, changes)
     report, tenants_left, users_left = tenancy.delete_tenants(tenants, users, ids)
     rows = report.collect()
-    wh.publish("tenants", tenants_left)
     wh.publish("users", users_left)
+    wh.publish("tenants", tenants_left)
     return wh.spark.createDataFrame(rows, "tenant_id string, users_removed bigint")
