@@ -196,11 +196,9 @@ def export_all_tenants(events: DataFrame, users: DataFrame, tenants: DataFrame,
      .write.mode("errorifexists").partitionBy("tenant_id").parquet(target))
     written = spark.read.schema(rows.schema).option("basePath", target).parquet(target)
     counts = written.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("exported_rows"))
-    empty_schema = T.StructType([f for f in rows.schema.fields if f.name != "tenant_id"])
-    present = {r["tenant_id"] for r in counts.select("tenant_id").collect()}
-    for r in tenants.select("tenant_id").distinct().collect():
-        if r["tenant_id"] not in present:
-            spark.createDataFrame([], empty_schema).write.mode("errorifexists").parquet(
-                f"{target}/tenant_id={r['tenant_id']}")
-    return tenants.select("tenant_id").distinct().join(counts, "tenant_id", "left").select(
+    report = known.join(counts, "tenant_id", "left").select(
         "tenant_id", F.coalesce("exported_rows", F.lit(0)).cast("bigint").alias("exported_rows"))
+    out = Warehouse(spark, target)
+    for r in report.where("exported_rows = 0").collect():
+        out.make_folder(f"tenant_id={r['tenant_id']}")
+    return report

@@ -11,6 +11,7 @@ Layout under ``root``::
     ingest_intents/load_id=<load>/                                  the envelopes a load is about to ingest
     quarantine/v=..., quarantine_added/after=NNNNNNNN/load_id=<load>/  rejected envelopes with reasons
     ingest_log/load_id=<load>/                                      per-batch counts, written last
+    held_envelopes/load_id=<load>/                                  what a stream's micro-batch held back
 
 A load is one ingest run over many delivery batches, so the number of partitions
 grows with runs, not with deliveries, and files stay large.
@@ -114,6 +115,10 @@ class Warehouse:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
+    def make_folder(self, *parts: str) -> None:
+        fs, p = self._fs(self.path(*parts))
+        fs.mkdirs(p)
+
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -341,6 +346,10 @@ class Warehouse:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(self.path(name)))
 
+    def read_by_load(self, name: str, schema: T.StructType, load_id: str) -> DataFrame:
+        """One load's partition of a bookkeeping table."""
+        return self._read(schema, self.path(name)).where(F.col("load_id") == load_id)
+
     def quarantine(self) -> DataFrame:
         """Rejected envelopes: what the last replay left and what loads added since."""
         added = self._read(QUARANTINE, self.path(self._additions("quarantine")))

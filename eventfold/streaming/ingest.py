@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from eventfold import schemas
 from eventfold.operators import envelopes as E
 from eventfold.operators.users import sync_user_activity
 from eventfold.plans.ingest import ingest_envelopes
@@ -22,18 +23,53 @@ from eventfold.streaming.stateful import latest, start_update_query
 UTC = dt.timezone.utc
 
 
+HELD = T.StructType([*schemas.ENVELOPES.fields, T.StructField("load_id", T.StringType())])
+_HELD_TABLE = "held_envelopes"
+
+
+def _load_of(query_id: str, epoch_id: int) -> str:
+    return f"stream-{query_id}-{epoch_id:012d}"
+
+
+def _last_load(load_id: str) -> str:
+    """The load that ingests what ``load_id`` held back when the input ended."""
+    return f"{load_id}-last"
+
+
+def _held(wh: Warehouse, load_id: str) -> DataFrame:
+    """The envelopes that the micro-batch of ``load_id`` held back and nothing has ingested yet."""
+    held = wh.read_by_load(_HELD_TABLE, HELD, load_id).drop("load_id")
+    ended = not wh.ingest_log().where(F.col("load_id") == _last_load(load_id)).isEmpty()
+    return held.limit(0) if ended else held
+
+
 def start_ingest(envelopes: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True
                  ) -> StreamingQuery:
     """Run the batch ingest on every micro-batch, as one load named after the query and the
     micro-batch. The query's id belongs to the checkpoint: it survives restarts, and a new
-    checkpoint, which counts its micro-batches from zero again, has a new one. The checkpoint hands every file to exactly one micro-batch; a
-    micro-batch replayed after a failure completes or skips its own load. When a
-    delivery batch's files reach two micro-batches, its counts are the sum over both
-    loads (:func:`eventfold.plans.ingest.batch_totals`). Rejected envelopes go to
-    quarantine and never stop the stream."""
+    checkpoint, which counts its micro-batches from zero again, has a new one.
+
+    Which copy of an event a delivery batch keeps depends on the whole batch, and its files may
+    reach several micro-batches. The newest delivery batch is therefore held back until a later
+    one arrives, or until :func:`finish_ingest` says that the input has ended. So each
+    delivery batch is ingested once and whole, as by the batch ingest. Envelopes that arrive
+    after a later delivery batch did are ingested at once, and the batch's counts are then the
+    sum over both loads (:func:`eventfold.plans.ingest.batch_totals`).
+
+    The checkpoint hands every file to exactly one micro-batch; one that is replayed after a
+    failure reads what its predecessor held back again, and completes or skips its own load.
+    Rejected envelopes go to quarantine and never stop the stream."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        ingest_envelopes(wh, batch, dt.datetime.now(UTC), load_id=f"stream-{query}-{epoch_id:012d}").collect()
+        load_id = _load_of(query, epoch_id)
+        arrived = _held(wh, _load_of(query, epoch_id - 1)).unionByName(batch.select(*schemas.ENVELOPES.fieldNames()))
+        newest = arrived.agg(F.max("batch_id")).first()[0]
+        if newest is None:
+            return
+        wh.write_by_load(_HELD_TABLE, arrived.where(F.col("batch_id") == newest).withColumn("load_id", F.lit(load_id)))
+        complete = arrived.where(F.col("batch_id") < newest)
+        if not complete.isEmpty():
+            ingest_envelopes(wh, complete, dt.datetime.now(UTC), load_id=load_id).collect()
 
     writer = (envelopes.writeStream.option("checkpointLocation", checkpoint)
               .queryName("ingest_envelopes").foreachBatch(handle))
@@ -42,6 +78,20 @@ def start_ingest(envelopes: DataFrame, wh: Warehouse, checkpoint: str, available
     return writer.start()
 
 
+def finish_ingest(wh: Warehouse, query: StreamingQuery) -> None:
+    """Wait for ``query``, started by :func:`start_ingest`, to stop, and ingest the delivery batch
+    that it still holds back. Call it when no more of that batch will come; without it, a restart
+    from the checkpoint goes on with the batch."""
+    query.awaitTermination()
+    prefix = f"load_id=stream-{query.id}-"
+    loads = [folder for folder in wh.list_dirs(wh.path(_HELD_TABLE)) if folder.startswith(prefix)]
+    if loads:
+        load_id = loads[-1].removeprefix("load_id=")
+        held = _held(wh, load_id)
+        if not held.isEmpty():
+            ingest_envelopes(wh, held, dt.datetime.now(UTC), load_id=_last_load(load_id)).collect()
+
+
 def start_user_activity(envelopes: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True
                         ) -> StreamingQuery:
     """Merge the first/last seen times of every accepted envelope into the users

@@ -9,7 +9,7 @@ import pytest
 
 from row_checks import data_dir
 from eventfold.operators import analytics
-from eventfold.plans import reports
+from eventfold.plans import ingest, reports
 from eventfold.sources.tables import SourceTables
 from eventfold.sources.warehouse import Warehouse
 
@@ -31,6 +31,22 @@ def test_no_python_or_cartesian(spark, name):
         assert banned not in plan, f"{name} plans {banned}"
 
 
+def test_a_small_load_shuffles_neither_ledger_nor_store(spark, tmp_path):
+    tables = SourceTables(spark, data_dir("sf0.01"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.load_source_tables(tables)
+    tables.ledger.select("event_id").limit(5).write.parquet(str(tmp_path / "ids"))
+    ids = spark.read.parquet(str(tmp_path / "ids"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")  # the stored side is far larger
+    try:
+        for stored in (wh.ledger().select("event_id"), wh.stored_events().select("event_id", "event_time")):
+            plan = plan_of(ingest.of_load(stored, ids))
+            assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_range_scan_prunes_months_and_pushes_filters(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.write_events(SourceTables(spark, data_dir("sf0.001")).events, "initial")

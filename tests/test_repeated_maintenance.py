@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from eventfold import schemas
 from eventfold.functions.columns import percent
 from eventfold.operators.analytics import SCAN_TENANT_RANGE_SQL
-from eventfold.plans import ingest, maintenance, reports
+from eventfold.plans import daily, ingest, maintenance, reports, tenants
 from eventfold.sources.tables import SourceTables
 from eventfold.sources.warehouse import Warehouse
-from eventfold.streaming.ingest import start_ingest
+from eventfold.streaming.ingest import finish_ingest, start_ingest
 from eventfold.streaming.stateful import read_stream
 from row_checks import assert_same_rows, data_dir, duck
 
@@ -87,7 +87,7 @@ def test_a_new_checkpoint_loses_no_micro_batch(spark, wh, tmp_path):
         landing = str(tmp_path / name)
         envelopes.where(part).write.parquet(landing)
         query = start_ingest(read_stream(spark, landing, schemas.ENVELOPES, 1), wh, str(tmp_path / f"checkpoint-{name}"))
-        query.awaitTermination()
+        finish_ingest(wh, query)
     assert wh.ingest_log().select("batch_id").distinct().count() == envelopes.select("batch_id").distinct().count()
 
 
@@ -135,3 +135,60 @@ def test_a_failed_compaction_changes_nothing(wh, monkeypatch):
     with pytest.raises(RuntimeError):
         wh.compact_month(APRIL)
     assert wh.stored_events().count() == before
+
+
+def test_a_delivery_batch_split_over_micro_batches_is_ingested_whole(spark, tmp_path):
+    """Made-up: each delivery batch is cut into two files, so that copies of one id are in both."""
+    tables = SourceTables(spark, data_dir("sf0.001"))
+    numbers = sorted(r[0] for r in tables.envelopes.select("batch_id").distinct().collect())[-3:]
+    envelopes = tables.envelopes.where(F.col("batch_id").isin(numbers))
+    copies = envelopes.withColumn("payload", F.regexp_replace("payload", '"user_id": ?"', '"user_id": "a'))
+    envelopes = envelopes.unionByName(copies)
+    batch, stream = (Warehouse(spark, str(tmp_path / name)) for name in ("batch", "stream"))
+    for wh in (batch, stream):
+        wh.load_source_tables(tables)
+    ingest.ingest_envelopes(batch, envelopes).collect()
+    landing = str(tmp_path / "landing")
+    read = lambda: start_ingest(read_stream(spark, landing, schemas.ENVELOPES, 1), stream, str(tmp_path / "checkpoint"))
+    half = F.xxhash64("payload") % 2 == 0
+    for number in numbers:
+        for part in (half, ~half):
+            envelopes.where((F.col("batch_id") == number) & part).coalesce(1).write.mode("append").parquet(landing)
+            query = read()  # every file meets a restarted stream
+            query.awaitTermination()
+    assert stream.ingest_log().where(F.col("batch_id") == numbers[-1]).isEmpty()
+    finish_ingest(stream, query)
+    finish_ingest(stream, query)
+    for table in ("events", "ledger", "users"):
+        a, b = (getattr(wh, table)().drop("batch_id", "created_at") for wh in (batch, stream))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), table
+    counts = [sorted(map(tuple, ingest.batch_totals(wh).collect())) for wh in (batch, stream)]
+    assert counts[0] == counts[1] and len(counts[0]) == 3
+
+
+@pytest.mark.parametrize("job", ["apply_tenant_changes", "delete_tenants"])
+def test_a_repeated_tenant_job_leaves_no_users_of_deleted_tenants(wh, monkeypatch, job):
+    tenant = wh.users().first()["tenant_id"]
+    changes = wh.spark.createDataFrame([(1, tenant, "delete", None, None, None, None, AS_OF)], schemas.TENANT_CHANGES)
+    publish, published = Warehouse.publish, []
+
+    def stopping(self, name, df):
+        if published:
+            raise RuntimeError("simulated stop between the writes")
+        published.append(name)
+        return publish(self, name, df)
+
+    with monkeypatch.context() as stop, pytest.raises(RuntimeError):
+        stop.setattr(Warehouse, "publish", stopping)
+        getattr(tenants, job)(wh, changes)
+    getattr(tenants, job)(wh, changes)
+    assert wh.tenants().where(F.col("tenant_id") == tenant).isEmpty()
+    assert wh.users().where(F.col("tenant_id") == tenant).isEmpty()
+
+
+def test_daily_cycle_reports_failed_checks(wh, caplog):
+    envelopes = SourceTables(wh.spark, data_dir("sf0.001")).envelopes
+    checks = {r["check_name"]: r["passed"] for r in daily.run_daily_cycle(wh, envelopes).collect()}
+    assert checks.pop("rollups_populated") is False and all(checks.values())  # the weekly rollup is not published yet
+    assert "rollups_populated" in caplog.text
+    assert wh.rollup("daily_active_users").count() > 0
