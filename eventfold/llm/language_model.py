@@ -42,7 +42,7 @@ GROWTH = 1.0
 SMOOTHING = 0.1
 
 # Tokens in a block, and n-grams that are counted at a time, about.
-BLOCK_TOKENS = 1_400_000
+BLOCK_TOKENS = 1_000_000
 BUCKET_NGRAMS = 2_000_000
 # Pieces of a block that are read side by side.
 LANES = 4096
@@ -51,6 +51,7 @@ LANES = 4096
 _END = xxh64_intdigest(b"")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORD = np.uint64(1)  # the lowest bit of a single word's key
+_KEY_BITS = 61
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -132,7 +133,7 @@ def _ngrams(words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> tuple[l
         longer[1:] += keys[-1][:-1] * _STEP
         keys.append(longer)
         whole.append(place >= order - 1)
-    return [k >> np.uint64(4) << np.uint64(1) | (_WORD if i == 0 else np.uint64(0)) for i, k in enumerate(keys)], whole
+    return [k >> np.uint64(65 - _KEY_BITS) << np.uint64(1) | (_WORD if i == 0 else np.uint64(0)) for i, k in enumerate(keys)], whole
 
 
 def _starts(ordered: np.ndarray) -> np.ndarray:
@@ -153,17 +154,21 @@ def ngram_counts(blocks: DataFrame, bits: int) -> DataFrame:
                 sizes = sizes.values.to_numpy()
                 keys, whole = _ngrams(_unpack(words.as_py()), _unpack(tokens.as_py()).astype(np.int64), sizes)
                 learned = np.repeat(learn.values.to_numpy(zero_copy_only=False), sizes).astype(np.uint64)
-                found = np.concatenate([(k << np.uint64(1) | learned)[w] for k, w in zip(keys, whole)])
-                found.sort()
-                starts = _starts(found >> np.uint64(1))
-                counts = np.add.reduceat(found & np.uint64(1), starts)
-                distinct = found[starts] >> np.uint64(1)
-                ends = np.searchsorted(distinct, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(61 - bits))
-                parts = [(i, k, n) for i, (k, n) in enumerate(zip(np.split(distinct, ends), np.split(counts, ends))) if len(k)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([i for i, _, _ in parts], pa.int64()), pa.array([block.as_py()] * len(parts), pa.int64()),
-                    pa.array([_pack_ascending(k) for _, k, _ in parts], pa.binary()), pa.array([_pack(n) for _, _, n in parts], pa.binary())],
-                    ["bucket", "block", "keys", "counts"])
+                for quarter in range(4):  # of all keys, to bound the memory that sorting takes
+                    found = np.concatenate([
+                        (k << np.uint64(1) | learned)[inside & (k >> np.uint64(_KEY_BITS - 2) == quarter)] for k, inside in zip(keys, whole)])
+                    found.sort()
+                    starts = _starts(found >> np.uint64(1))
+                    counts = np.add.reduceat(found & np.uint64(1), starts) if len(starts) else found
+                    distinct = found[starts] >> np.uint64(1)
+                    buckets = (distinct >> np.uint64(_KEY_BITS - bits)).astype(np.int64)
+                    first = _starts(buckets)
+                    parts = list(zip(first.tolist(), [*first[1:].tolist(), len(buckets)]))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(buckets[first]), pa.array([block.as_py()] * len(parts), pa.int64()),
+                        pa.array([_pack_ascending(distinct[i:j]) for i, j in parts], pa.binary()),
+                        pa.array([_pack(counts[i:j]) for i, j in parts], pa.binary())],
+                        ["bucket", "block", "keys", "counts"])
 
     def add_up(sent: pa.Table) -> pa.Table:
         keys = [_unpack_ascending(k) for k in sent["keys"].to_pylist()]
@@ -276,7 +281,7 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     blocks = staged(text_blocks(docs, learn), "text-blocks")
     trained, tokens = blocks.agg(
         F.coalesce(F.sum("learned"), F.lit(0)), F.coalesce(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()
-    bits = max(1, math.ceil(math.log2(max(ORDER * tokens / BUCKET_NGRAMS, 1))))
+    bits = max(2, math.ceil(math.log2(max(ORDER * tokens / BUCKET_NGRAMS, 1))))
     counted = staged(ngram_counts(blocks, bits), "ngram-counts")
     distinct = counted.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
 
