@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventfold import schemas
+from eventfold.functions.columns import month_start
 from eventfold.operators.common import USER_KEY
 from eventfold.plans.publish import refresh_rollups
 from eventfold.sources.tables import SourceTables, read_table
@@ -26,8 +27,9 @@ RECONCILE = T.StructType([
 ])
 
 
-def row_fingerprint(df: DataFrame) -> DataFrame:
-    """Row count and two order-independent sums of 64-bit row hashes.
+def row_fingerprint(df: DataFrame, *by: str) -> DataFrame:
+    """Row count and two order-independent sums of 64-bit row hashes, of all rows or for each
+    value of the columns ``by``.
 
     Each row is rendered as JSON with its columns in name order and timestamps to the
     microsecond (NULL fields are omitted, so a NULL moving between columns changes
@@ -36,7 +38,7 @@ def row_fingerprint(df: DataFrame) -> DataFrame:
     """
     cols = sorted(df.columns)
     text = F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-    return df.select(text.alias("_j")).agg(
+    return df.select(*by, text.alias("_j")).groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64("_j").cast("decimal(38,0)")).alias("h1"),
         F.sum(F.hash(F.concat(F.lit("#"), "_j")).cast("decimal(38,0)")).alias("h2"),
@@ -50,6 +52,16 @@ def reconcile(name: str, src: DataFrame, dst: DataFrame) -> tuple[str, int, int,
     return (name, int(a["rows"]), int(b["rows"]), bool(same))
 
 
+def changed_months(before: DataFrame, after: DataFrame) -> list[dt.date]:
+    """UTC months of event_time whose rows differ between two tables of events. Only one
+    fingerprint for each month is shuffled."""
+    months = [row_fingerprint(df.withColumn("event_month", month_start("event_time")), "event_month")
+              for df in (before, after.select(*before.columns))]
+    both = months[0].unionByName(months[1])
+    rows = both.groupBy(*both.columns).count().where("count = 1").select("event_month").distinct().collect()
+    return sorted(r["event_month"] for r in rows)
+
+
 def differences(src: DataFrame, dst: DataFrame) -> DataFrame:
     """Rows present more often on one side than the other (multiset difference),
     tagged with the side. Costs a shuffle of both tables, so it is only run to

@@ -56,6 +56,15 @@ def _archive_load(wh: Warehouse, months: list[dt.date]) -> Callable[[Column], Co
     return lambda month: F.try_element_at(ids, month)
 
 
+def archive_is_unfinished(wh: Warehouse) -> bool:
+    """Whether an archive run copied months but stopped before it took them out of the hot store."""
+    months = [r["event_month"] for r in wh.stored_events().select("event_month").distinct().collect()]
+    if not months:
+        return False
+    load = _archive_load(wh, months)
+    return not wh.stored_archive().where(F.col("batch_id") == load(F.col("event_month"))).isEmpty()
+
+
 def archive_months(wh: Warehouse, months: list[dt.date], as_of: dt.datetime, dry_run: bool = False
                    ) -> list[tuple[dt.date, int, str]]:
     """Copy the months to the archive with ``archived_at = as_of``, verify each

@@ -54,6 +54,8 @@ REMOVED = T.StructType([
 REWRITTEN = "REWRITTEN"
 # Actions that hide a copy while it is written, and the loads that it then replaces.
 IN_PROGRESS, COMPACTED = "IN PROGRESS", "COMPACTED"
+# Records of removed archive partitions have this before the load id.
+ARCHIVE_RECORD = "archive/"
 
 LEDGER_ADDED = T.StructType(schemas.LEDGER.fields + [T.StructField("load_id", T.StringType())])
 
@@ -214,12 +216,12 @@ class Warehouse:
         rows = newest.where(F.col("action") != REWRITTEN).collect()
         return [(r["event_month"], r["batch_id"]) for r in rows]
 
-    def _live(self, df: DataFrame) -> DataFrame:
+    def _live(self, df: DataFrame, store: str = "") -> DataFrame:
         removed = self.removed_partitions()
         if not removed:
             return df
         keys = [f"{m.isoformat()}|{b}" for m, b in removed]
-        tag = F.concat_ws("|", F.col("event_month").cast("string"), F.col("batch_id"))
+        tag = F.concat(F.col("event_month").cast("string"), F.lit(f"|{store}"), F.col("batch_id"))
         return df.where(~tag.isin(keys))
 
     def stored_events(self) -> DataFrame:
@@ -231,7 +233,7 @@ class Warehouse:
         return self.stored_events().select(*schemas.EVENT_COLUMNS)
 
     def stored_archive(self) -> DataFrame:
-        return self._read(schemas.STORED_ARCHIVE, self.path("archive"))
+        return self._live(self._read(schemas.STORED_ARCHIVE, self.path("archive")), ARCHIVE_RECORD)
 
     def archive(self) -> DataFrame:
         return self.stored_archive().select(*[f.name for f in schemas.ARCHIVED_EVENTS.fields])
@@ -297,25 +299,33 @@ class Warehouse:
 
     def compact_month(self, month: dt.date) -> int:
         """Rewrite the loads of a month as one, so that many small files become few large
-        ones, and return how many loads it replaced.
-
-        The copy is hidden while it is written. One record then shows it and hides the loads
-        it replaces, so readers never see a row twice or miss one, and a failed attempt
-        leaves nothing visible. Unfinished loads stay apart: their retry replaces their rows."""
+        ones, and return how many loads it replaced. Unfinished loads stay apart: their retry
+        replaces their rows."""
         unfinished = {*self.unfinished_loads(), self.replay_load()}
         parts = [(m, b) for m, b in self.live_partitions([month]) if b not in unfinished]
         if len(parts) < 2:
             return 0
-        now = dt.datetime.now(dt.timezone.utc)
-        copy = f"compacted-{run_id(now)}-{uuid.uuid4().hex[:12]}"
-        self._record({IN_PROGRESS: [(month, copy)]}, now)
         rows = self.stored_events().where(
             (F.col("event_month") == F.lit(month)) & F.col("batch_id").isin([b for _, b in parts]))
-        self._partitioned_write(rows.withColumn("batch_id", F.lit(copy)), self.path("events"),
-                                ["tenant_id", "event_time"])
-        self._record({REWRITTEN: [(month, copy)], COMPACTED: parts}, now)
+        self.replace_partitions("events", parts, rows, [month], COMPACTED)
         return len(parts)
 
+    def replace_partitions(self, store: str, parts: list[tuple[dt.date, str]], rows: DataFrame,
+                           months: list[dt.date], action: str) -> None:
+        """Put ``rows``, all of ``months``, in the place of the (month, load) partitions
+        ``parts`` of ``store`` ('events' or 'archive').
+
+        The rows are a new load, hidden while it is written. One record then shows it and hides
+        ``parts``, so readers never see a row twice or miss one, and a failed attempt leaves
+        nothing visible."""
+        now = dt.datetime.now(dt.timezone.utc)
+        load = f"{action.lower()}-{run_id(now)}-{uuid.uuid4().hex[:12]}"
+        prefix = ARCHIVE_RECORD if store == "archive" else ""
+        new = [(m, prefix + load) for m in months]
+        self._record({IN_PROGRESS: new}, now)
+        self._partitioned_write(rows.withColumn("batch_id", F.lit(load)), self.path(store), ["tenant_id", "event_time"])
+        self._record({REWRITTEN: new, action: [(m, prefix + b) for m, b in parts]}, now)
+
     def _record(self, actions: dict[str, list[tuple[dt.date, str]]], at: dt.datetime) -> None:
         """Append a record for each partition. Each call writes one file in its own folder,
         named by the clock, so its records appear together, are never replaced, and the
