@@ -165,7 +165,56 @@ def _new_tenant_id(change_id: F.Column) -> F.Column:
 
 
 def upsert_tenants(tenants: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply the change feed in (changed_at, change_id) order.
+    """Apply the change feed in (changed_at, change_id) order (see :func:`_settled`).
+
+    Returns (tenants after the feed, rejected changes with their reason, ids of
+    tenants the feed deleted at some point, even if re-created later).
+    """
+    timeline = _settled(tenants, changes)
+    final = (
+        timeline.where(F.col("accepted"))
+        .withColumn("_last", F.max("pos").over(Window.partitionBy("tenant_id")))
+        .where((F.col("pos") == F.col("_last")) & F.col("present"))
+        .select(*[f.name for f in schemas.TENANTS.fields])
+    )
+    rejected = timeline.where(~F.col("accepted")).select("change_id", "tenant_id", "reason")
+    was_present = F.lag("present").over(Window.partitionBy("tenant_id").orderBy("pos"))
+    deleted = (timeline.where(F.col("accepted")).withColumn("_was", was_present)
+               .where(F.col("_was") & ~F.col("present")).select("tenant_id").distinct())
+    return final, rejected, deleted
+
+
+def plan_history(tenants: DataFrame, changes: DataFrame) -> DataFrame:
+    """Which plan each tenant had when: tenant_id, plan_type, valid_from and valid_to.
+
+    A row holds from ``valid_from`` (NULL: from the start) until before ``valid_to`` (NULL: to
+    this day). Changes apply as in :func:`upsert_tenants`; of several at one time the last
+    counts. plan_type is NULL while a tenant is deleted."""
+    by_time = Window.partitionBy("tenant_id").orderBy(F.col("valid_from").asc_nulls_first())
+    states = (
+        _settled(tenants, changes).where("accepted")
+        .groupBy("tenant_id", F.col("pos.changed_at").alias("valid_from"))
+        .agg(F.max_by(F.when(F.col("present"), F.col("plan_type")), "pos").alias("plan_type"))
+        # Structs, so that a tenant's first row differs from no row even if it has no plan.
+        .withColumn("_same", F.lag(F.struct("plan_type")).over(by_time).eqNullSafe(F.struct("plan_type"))))
+    return states.where("NOT _same").select(
+        "tenant_id", "plan_type", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"))
+
+
+def plan_usage(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Events of each tenant by the plan in force when they arrived (``ingested_at``). Events are
+    counted by arrival time first: one delivery brings many, so the join sees few rows."""
+    arrivals = events.groupBy("tenant_id", "ingested_at").agg(F.count("*").alias("_n"))
+    in_force = (
+        (F.col("h.tenant_id") == F.col("a.tenant_id"))
+        & (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("ingested_at")))
+        & (F.col("valid_to").isNull() | (F.col("ingested_at") < F.col("valid_to"))))
+    return arrivals.alias("a").join(history.alias("h"), in_force, "left").groupBy("a.tenant_id", "plan_type").agg(
+        F.sum("_n").alias("events"))
+
+
+def _settled(tenants: DataFrame, changes: DataFrame) -> DataFrame:
+    """The state of every tenant after each of its changes, and whether the change was accepted.
 
     Each tenant's changes are folded in order with window functions over its own
     history (:func:`_timeline`). The only rule that couples tenants is slug
@@ -175,9 +224,6 @@ def upsert_tenants(tenants: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
     claim the same slug, directly or through others; no change of one group matters to
     another. Everything before a group's earliest collision is final, so each round
     fixes one collision of every group; a feed without collisions takes one round.
-
-    Returns (tenants after the feed, rejected changes with their reason, ids of
-    tenants the feed deleted at some point, even if re-created later).
     """
     ordered = changes.withColumn(
         "tenant_id", F.coalesce(F.col("tenant_id"), _new_tenant_id(F.col("change_id")))
@@ -208,17 +254,7 @@ def upsert_tenants(tenants: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
     # The last timeline is cached and fully computed by the collision check, so the
     # input it was built from is no longer needed in memory.
     steps.unpersist()
-    final = (
-        timeline.where(F.col("accepted"))
-        .withColumn("_last", F.max("pos").over(Window.partitionBy("tenant_id")))
-        .where((F.col("pos") == F.col("_last")) & F.col("present"))
-        .select(*[f.name for f in schemas.TENANTS.fields])
-    )
-    rejected = timeline.where(~F.col("accepted")).select("change_id", "tenant_id", "reason")
-    was_present = F.lag("present").over(Window.partitionBy("tenant_id").orderBy("pos"))
-    deleted = (timeline.where(F.col("accepted")).withColumn("_was", was_present)
-               .where(F.col("_was") & ~F.col("present")).select("tenant_id").distinct())
-    return final, rejected, deleted
+    return timeline
 
 
 def _collisions(timeline: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.operators import analytics, envelopes, lifecycle, rollups, tenancy, users
+from eventfold.operators import analytics, catalog, envelopes, journeys, lapse_risk, lifecycle, rollups, tenancy
 from eventfold.sources.tables import SourceTables
 from eventfold.sources.warehouse import Warehouse
 
@@ -160,6 +160,27 @@ def tenant_activity_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return analytics.tenant_activity_heatmap(SourceTables(spark, root).events)
 
 
+def next_events(spark: SparkSession, root: str) -> DataFrame:
+    """What users do next within a visit."""
+    return journeys.next_events(SourceTables(spark, root).events)
+
+
+def revenue_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases by the marketing campaign that last brought their user."""
+    return journeys.revenue_by_campaign(SourceTables(spark, root).events)
+
+
+def score_lapse_risk(spark: SparkSession, root: str,
+                     at: dt.datetime = dt.datetime(2026, 8, 25, tzinfo=UTC), days: int = 30) -> DataFrame:
+    """The chance of each active user to lapse within the next ``days`` days."""
+    return lapse_risk.score_lapse_risk(SourceTables(spark, root).events, at, days)
+
+
+def property_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Which properties each tenant's events carry, and of which types."""
+    return catalog.property_catalog(SourceTables(spark, root).events)
+
+
 def month_inventory(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.month_inventory(SourceTables(spark, root).events)
 

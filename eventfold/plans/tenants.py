@@ -1,6 +1,6 @@
-"""Tenant maintenance jobs: the change feed and tenant deletion.
+"""Tenant maintenance jobs: the change feed, tenant deletion and plan usage.
 
-Both publish the users without those of deleted tenants first, and the tenants last. A run
+The first two publish the users without those of deleted tenants first, and the tenants last. A run
 that stops in between still finds the deleted tenants when it is repeated, so no user of
 theirs is left behind.
 """
@@ -8,8 +8,10 @@ theirs is left behind.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventfold.operators import tenancy
+from eventfold.schemas import PLAN_HISTORY
 from eventfold.sources.warehouse import Warehouse
 
 
@@ -36,3 +38,13 @@ def delete_tenants(wh: Warehouse, changes: DataFrame) -> DataFrame:
     wh.publish("users", users_left)
     wh.publish("tenants", tenants_left)
     return wh.spark.createDataFrame(rows, "tenant_id string, users_removed bigint")
+
+
+def meter_plan_usage(wh: Warehouse, changes: DataFrame) -> DataFrame:
+    """Publish each tenant's plan history (``plan_history``) and count the events that ingest
+    loads brought by the plan in force when they arrived. The tenants are those before
+    ``changes``; bulk-loaded events are not metered."""
+    wh.publish("plan_history", tenancy.plan_history(wh.tenants(), changes))
+    loads = wh.ingest_log().select(F.col("load_id").alias("batch_id")).distinct()
+    events = wh.stored_events().join(loads, "batch_id", "left_semi")
+    return tenancy.plan_usage(events, wh.read_version("plan_history", PLAN_HISTORY))

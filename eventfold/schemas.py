@@ -25,6 +25,8 @@ TENANT_CHANGES = _struct(
     ("plan_type", _S), ("is_active", _B), ("changed_at", _TS),
 )
 
+PLAN_HISTORY = _struct(("tenant_id", _S), ("plan_type", _S), ("valid_from", _TS), ("valid_to", _TS))
+
 USERS = _struct(
     ("tenant_id", _S), ("user_id", _S), ("email", _S), ("display_name", _S),
     ("metadata", _S), ("first_seen_at", _TS), ("last_seen_at", _TS), ("created_at", _TS),

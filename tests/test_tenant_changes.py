@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from row_checks import data_dir
 from eventfold import schemas
 from eventfold.operators import tenancy
+from eventfold.plans import ingest
+from eventfold.plans import tenants as plans
 from eventfold.sources.tables import SourceTables
+from eventfold.sources.warehouse import Warehouse
 
 PLANS = ("free", "pro", "enterprise")
 
@@ -108,3 +113,29 @@ def test_unrelated_collisions_take_one_round(spark, monkeypatch):
     assert len(rounds) == 3  # the first fold, one round for all, and one for the second half of the swap
     plan = tenancy.upsert_tenants(tenants, feed)[0]._jdf.queryExecution().executedPlan().toString()
     assert "Exchange SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1", "odd"])
+def test_usage_counts_under_the_plan_in_force_at_arrival(spark, scale):
+    """Made-up: each tenant gets two events a microsecond before and one at the time of every change."""
+    t = SourceTables(spark, data_dir(scale))
+    tenants, changes = t.tenants.collect(), t.tenant_changes.collect()
+    times = sorted({c["changed_at"] for c in changes})[:60]
+    tenant_ids = sorted({r["tenant_id"] for r in tenants} | {c["tenant_id"] for c in changes if c["tenant_id"]})
+    want, arrivals = Counter(), []
+    for at, n in [(x - dt.timedelta(microseconds=1), 2) for x in times] + [(x, 1) for x in times]:
+        state = {row[0]: row[3] for row in sequential(tenants, [c for c in changes if c["changed_at"] <= at])[0]}
+        for tenant in tenant_ids:
+            want[tenant, state.get(tenant)] += n
+            arrivals += [(tenant, at)] * n
+    events = spark.createDataFrame(arrivals, "tenant_id string, ingested_at timestamp")
+    usage = tenancy.plan_usage(events, tenancy.plan_history(t.tenants, t.tenant_changes))
+    assert {(r["tenant_id"], r["plan_type"]): r["events"] for r in usage.collect()} == want
+
+
+def test_only_ingested_events_are_metered(spark, tmp_path):
+    t = SourceTables(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.load_source_tables(t)
+    inserted = ingest.ingest_envelopes(wh, t.envelopes).agg(F.sum("inserted")).first()[0]
+    assert plans.meter_plan_usage(wh, t.tenant_changes).agg(F.sum("events")).first()[0] == inserted > 0
