@@ -23,6 +23,9 @@ from eventfold.operators.rollups import (
     weekly_cohort_retention,
 )
 
+# 64-bit words in the bitmap of users' first event times: 67 million bits, at most 16 MB to broadcast.
+FIRST_TIME_WORDS = 1 << 20
+
 
 def with_tenant_names(report: DataFrame, tenants: DataFrame, how: str = "inner") -> DataFrame:
     """``report`` with ``tenant_name`` attached from the (broadcast) tenants table."""
@@ -146,15 +149,30 @@ def cross_tenant_users(users: DataFrame) -> DataFrame:
     )
 
 
+def first_event_candidates(events: DataFrame) -> DataFrame:
+    """The rows of ``events`` at their user's earliest time, and a few others.
+
+    The earliest times come from a narrow hash aggregate. Joining them back would shuffle the
+    whole log, so they are sent to all tasks as a bitmap of fixed size instead. More users
+    than it has bits let more rows through, but never lose one."""
+    place = F.pmod(F.xxhash64(*USER_KEY, "event_time"), F.lit(64 * FIRST_TIME_WORDS))
+    word, bit = F.shiftright(place, 6).alias("_word"), place.bitwiseAND(63).cast("int")
+    first = events.groupBy(*USER_KEY).agg(F.min("event_time").alias("event_time"))
+    bitmap = first.select(word, F.lit(1).cast("long").alias("_one"), bit.alias("_bit")).groupBy("_word").agg(
+        F.bit_or(F.expr("shiftleft(_one, _bit)")).alias("_bits"))
+    marked = events.select("*", word, bit.alias("_bit")).join(F.broadcast(bitmap), "_word")
+    return marked.where(F.getbit("_bits", "_bit") == 1).select(*events.columns)
+
+
 def first_event_per_user(events: DataFrame) -> DataFrame:
     """Each user's earliest event row (ties broken by the smallest event_id).
 
-    A minimum over a struct ordered by (event_time, event_id) is an aggregate, not a
-    window: partial aggregation keeps one candidate per user per task, so a user with
+    Whole rows are only compared among the few at a user's earliest time. Their minimum is
+    an aggregate, not a window: it keeps one candidate per user per task, so a user with
     millions of events never lands in a single task whole."""
     cols = list(events.columns)
-    ordering = F.struct("event_time", "event_id", *[F.col(c).alias(f"_{c}") for c in cols])
-    first = events.groupBy(*USER_KEY).agg(F.min(ordering).alias("f"))
+    ordering = F.struct(F.col("event_time").isNull(), "event_time", "event_id", *[F.col(c).alias(f"_{c}") for c in cols])
+    first = first_event_candidates(events).groupBy(*USER_KEY).agg(F.min(ordering).alias("f"))
     return first.select(*[F.col(f"f._{c}").alias(c) for c in cols], F.lit(1).alias("rn"))
 
 

@@ -124,6 +124,12 @@ def test_first_event_breaks_ties_by_id(tables):
     assert rows(A.first_event_per_user(events), "event_id") == [("e01",), ("e06",), ("e09",), ("e11",), ("e12",)]
 
 
+def test_first_event_does_not_depend_on_the_bitmap_size(tables, monkeypatch):
+    events, _, _ = tables
+    monkeypatch.setattr(A, "FIRST_TIME_WORDS", 1)
+    assert rows(A.first_event_per_user(events), "event_id") == [("e01",), ("e06",), ("e09",), ("e11",), ("e12",)]
+
+
 def test_session_flags_exact_thirty_minutes_is_same_session(tables):
     events, _, _ = tables
     flags = A.session_flags(events).join(events.select("tenant_id", "user_id", "event_time", "event_id"),

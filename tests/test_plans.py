@@ -67,6 +67,13 @@ def test_top_users_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_first_events_compare_few_whole_rows(spark):
+    events = SourceTables(spark, data_dir("sf0.01")).events
+    firsts = analytics.first_event_per_user(events).count()
+    assert firsts <= analytics.first_event_candidates(events).count() < 1.1 * firsts < events.count() / 10
+    assert "SortMergeJoin" not in plan_of(analytics.first_event_per_user(events))
+
+
 def test_distinct_counts_pre_aggregate(spark):
     plan = plan_of(reports.daily_active_users(spark, data_dir("sf0.001")))
     assert plan.count("HashAggregate") >= 3
