@@ -17,17 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.llm.runtime import bounded_sample, fold_of
-from eventfold.llm.text import buffers, slices, split_words
+from eventfold.llm.text import buffers, codes, slices, split_words
 
 # At most this many positives and this many unlabelled documents are used for training.
 SAMPLE_ROWS = 20_000
 FOLDS = 5
 SEED = 17
 
-# Texts are described by how often each ASCII byte occurs, any other byte, and by the
-# number and length of their words.
+# Texts are described by how often each ASCII byte occurs, any other byte, and each pair of
+# neighbouring bytes, hashed; by the number and length of their words; and by the share of
+# words that repeat the word before.
 _BYTES = 129
-FEATURES = _BYTES + 2
+_PAIR_BITS = 8
+FEATURES = _BYTES + (1 << _PAIR_BITS) + 3
 
 
 def _features(texts: pa.Array) -> np.ndarray:
@@ -35,10 +37,18 @@ def _features(texts: pa.Array) -> np.ndarray:
     size = np.diff(at)
     text = np.repeat(np.arange(len(size)), size)
     counts = np.bincount(text * _BYTES + np.minimum(data, _BYTES - 1), minlength=len(size) * _BYTES)
+    pair = (data[:-1].astype(np.uint32) << 8 | data[1:]) * np.uint32(2_654_435_761) >> np.uint32(32 - _PAIR_BITS)
+    inside = text[:-1] == text[1:]
+    pairs = np.bincount((text[:-1] << _PAIR_BITS | pair)[inside], minlength=len(size) << _PAIR_BITS)
+    counts = np.column_stack([counts.reshape(-1, _BYTES), pairs.reshape(-1, 1 << _PAIR_BITS)])
     # Square roots keep rare symbols visible; the constant damps the shares of short texts.
-    shares = np.sqrt(counts.reshape(-1, _BYTES) / (size[:, None] + 50.0))
-    words = split_words(data, at).per_text
-    return np.column_stack([shares, np.log1p(words) / 10, size / (words + 1.0) / 20]).astype(np.float32)
+    shares = np.sqrt(counts / (size[:, None] + 50.0))
+    words = split_words(data, at)
+    word, of_text = codes(words.array())[0], words.text_of_word()
+    again = of_text[1:][(word[1:] == word[:-1]) & (of_text[1:] == of_text[:-1])]
+    n = words.per_text
+    return np.column_stack([
+        shares, np.log1p(n) / 10, size / (n + 1.0) / 20, np.bincount(again, minlength=len(size)) / (n + 1.0)]).astype(np.float32)
 
 
 def text_features(text: Column | str) -> Column:

@@ -196,6 +196,17 @@ def test_classifier_separates_junk(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_classifier_sees_the_order_of_letters_and_words(spark):
+    # Made-up junk: the letters of every word in reverse, or every word five times in a row.
+    good = [invented(i, 60) for i in range(600)]
+    junk = {0: lambda t: " ".join(w[::-1] for w in t.split()), 1: lambda t: " ".join(w for w in t.split()[:12] for _ in range(5))}
+    docs = prepare(spark).createDataFrame([(i, junk.get(i % 6, str)(t)) for i, t in enumerate(good)], "doc_id long, text string")
+    labels = docs.where("doc_id % 6 > 1 AND doc_id % 5 < 2").select("doc_id", F.lit(1).alias("quality"))
+    held = quality_classifier.score_documents(docs, labels).where("held_out").collect()
+    for kind in junk:
+        assert max(r["score"] for r in held if r["doc_id"] % 6 == kind) < min(r["score"] for r in held if r["doc_id"] % 6 > 1)
+
+
 def test_language_is_learned_from_text(spark):
     parts = {"aa": "ba be bi do du ka", "bb": "lo mi nu pé ra so", "cc": "ци ча шу юа жи"}
     rows = [(i, invented(i, 40, parts[lang]), lang) for i, lang in enumerate([*parts] * 60)]
@@ -310,6 +321,17 @@ def test_url_lists_hold_at_fetch_time(spark):
     assert got == {i: (lists, bool(lists)) for i, (_, _, lists) in enumerate(captures)}
 
 
+def test_url_lists_find_every_capture_of_a_busy_domain(spark):
+    captures = spark.range(2000).select(
+        F.concat(F.lit("http://h"), F.col("id") % 50, F.lit(".busy.org/"), "id").alias("url"), F.lit(dt.datetime(2026, 1, 2)).alias("fetched_at"))
+    changes = spark.createDataFrame([("all", "org", None, True, dt.datetime(2026, 1, 1)), ("one", "h7.busy.org", None, True, dt.datetime(2026, 1, 1))],
+                                    "list_name string, domain string, path_prefix string, listed boolean, changed_at timestamp")
+    found = url_filters.filter_captures(captures, changes).groupBy("blocked_by").count().collect()
+    assert {tuple(r["blocked_by"]): r["count"] for r in found} == {("all",): 1960, ("all", "one"): 40}
+    for empty in (url_filters.filter_captures(captures.limit(0), changes), url_filters.filter_captures(captures, changes.limit(0)).where("blocked")):
+        assert empty.count() == 0
+
+
 def test_pipeline_stages_take_any_documents(spark, docs, labels, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     for table in (docs, docs.limit(0)):
