@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+# Captures of one domain meet its list entries in this many groups. Every host is looked up
+# under its top-level domain too, which may hold most of all captures.
+SPREAD = 8
+
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 
@@ -60,13 +64,16 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """
     captures = captures.drop("blocked_by", "blocked")
     looked_up = captures.where("url IS NOT NULL AND fetched_at IS NOT NULL").select("url", "fetched_at").distinct()
-    keyed = looked_up.select("url", "fetched_at", path("url").alias("path"), F.explode(parent_domains(host("url"))).alias("domain"))
+    keyed = looked_up.select(
+        "url", "fetched_at", path("url").alias("path"), F.pmod(F.xxhash64("url", "fetched_at"), F.lit(SPREAD)).alias("part"),
+        F.explode(parent_domains(host("url"))).alias("domain"))
+    entries = validity_intervals(changes).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
     active = (
         (F.col("fetched_at") >= F.col("valid_from"))
         & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
         & F.startswith("path", "path_prefix"))
     found = (
-        keyed.join(validity_intervals(changes), "domain").where(active)
+        keyed.join(entries, ["domain", "part"]).where(active)
         .groupBy("url", "fetched_at").agg(F.array_sort(F.collect_set("list_name")).alias("blocked_by")))
     return captures.join(found, ["url", "fetched_at"], "left").select(
         *captures.columns, F.coalesce("blocked_by", F.array().cast("array<string>")).alias("blocked_by"),
