@@ -82,11 +82,10 @@ class QualityModel:
 
 
 def _descend(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, steps: int = 600,
-             rate: float = 0.05, decay: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Weights and bias by Adam on the logistic loss. With a prior it minimises the
+             rate: float = 0.05, decay: float = 1e-3) -> np.ndarray:
+    """Weights by Adam on the logistic loss, the last one for a column of ones. With a prior it minimises the
     non-negative unbiased risk; without one, plain positive-against-unlabelled risk."""
-    p = np.column_stack([positive, np.ones(len(positive))])
-    u = np.column_stack([unlabelled, np.ones(len(unlabelled))])
+    p, u = positive, unlabelled
     w, first, second = (np.zeros(p.shape[1]) for _ in range(3))
     for step in range(1, steps + 1):
         on_p, on_u = _sigmoid(p @ w), _sigmoid(u @ w)
@@ -105,7 +104,7 @@ def _descend(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None,
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient ** 2
         w = w - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    return w[:-1], float(w[-1])
+    return w
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -130,13 +129,13 @@ def train(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     if not len(positive) or not len(unlabelled):
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0, 0.5)
     mean, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
-    p, u = (positive - mean) / scale, (unlabelled - mean) / scale
+    p, u = (np.column_stack([(x - mean) / scale, np.ones(len(x))]) for x in (positive, unlabelled))
     # Half of each sample ranks the other half, so that the prior is not read off fitted scores.
-    w, b = _descend(p[::2], u[::2], None)
+    w = _descend(p[::2], u[::2], None)
     rest_p, rest_u = (p[1::2], u[1::2]) if len(p) > 1 and len(u) > 1 else (p, u)
-    prior = estimate_prior(rest_p @ w + b, rest_u @ w + b)
-    w, b = _descend(p, u, prior)
-    return QualityModel(mean, scale, w, b, prior)
+    prior = estimate_prior(rest_p @ w, rest_u @ w)
+    w = _descend(p, u, prior)
+    return QualityModel(mean, scale, w[:-1], float(w[-1]), prior)
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
@@ -147,8 +146,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Q
     trusted = F.broadcast(bounded_sample(trusted, "doc_id", sample_rows, SEED))  # at most sample_rows ids
 
     def matrix(rows: DataFrame) -> np.ndarray:
-        found = rows.select(text_features("text").alias("x")).toPandas()["x"]
-        return np.stack(found) if len(found) else np.zeros((0, FEATURES), np.float32)
+        found = rows.select(text_features("text").alias("x")).toArrow()["x"].combine_chunks()
+        return found.flatten().to_numpy().reshape(-1, FEATURES)
 
     positive = docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi")
     open_fold = docs.where(fold_of("doc_id", FOLDS) != 0).select("doc_id", "text")
