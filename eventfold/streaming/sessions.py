@@ -16,9 +16,9 @@ has run:
   with files sorted by a hash bucket of the user; only the day folders around the
   micro-batch (day +/- 1) are opened, by path, so the rest of the table is never
   listed, and the bucket predicate skips row groups of other users;
-* each event's predecessor is found with a window over its user's gap-sized time slot
-  and the slot before, so a user with very many events is spread over many groups and
-  events are never paired;
+* each event's predecessor is found with a window over its user's time slot, a few gaps
+  long, and the last gap before it, so a user with very many events is spread over many
+  groups, few events are in two of them, and events are never paired;
 * each user's first event is kept as per-epoch minima in ``<root>/firsts``;
 * flags and first-event minima are compacted every ``compact_every`` micro-batches,
   and reads open only the newest base and the epoch folders after it.
@@ -49,6 +49,8 @@ ARRIVED = T.StructType([
     T.StructField("user_bucket", T.IntegerType()), T.StructField("epoch", T.LongType()),
     T.StructField("event_date", T.DateType()),
 ])
+# Length of a time slot in gaps. One event in so many is also needed in the slot after its own.
+SLOT_GAPS = 8
 FIRSTS = T.StructType([
     T.StructField("tenant_id", T.StringType()), T.StructField("user_id", T.StringType()),
     T.StructField("first", T.StructType([T.StructField("event_time", T.TimestampType()),
@@ -79,7 +81,7 @@ class SessionFlagStream:
         return f"{self.root}/{name}"
 
     def _slot(self, ts: F.Column) -> F.Column:
-        return F.floor(F.unix_micros(ts) / F.lit(self.gap_us)).cast("long")
+        return F.floor(F.unix_micros(ts) / F.lit(SLOT_GAPS * self.gap_us)).cast("long")
 
     def _arrived(self, pairs: set[tuple[dt.date, int]]) -> DataFrame:
         """Arrivals of the given (day, bucket) pairs: day folders read by path, then
@@ -130,15 +132,16 @@ class SessionFlagStream:
             demoted.select(F.to_date("event_time").alias("event_date"), bucket.alias("user_bucket"))
         ).distinct().collect()
         pairs = {(r["event_date"] + dt.timedelta(days=d), r["user_bucket"]) for r in touched for d in (-1, 0, 1)}
-        # One row per event near a change, with the last epoch that brought or demoted it.
-        near = (self._arrived(pairs).select(*USER_KEY, "event_time", "event_id", "epoch")
-                .unionByName(demoted.withColumn("epoch", F.lit(epoch).cast("long")))
-                .groupBy(*USER_KEY, "event_time", "event_id").agg(F.max("epoch").alias("epoch")))
-
-        # An event also visits the slot after its own. A slot then holds every event that
-        # precedes one of its own within the gap.
-        slot = self._slot(F.col("event_time"))
-        visits = near.select("*", F.posexplode(F.array(slot, slot + 1)).alias("visit", "slot"))
+        near = self._arrived(pairs).select(*USER_KEY, "event_time", "event_id", "epoch").unionByName(
+            demoted.withColumn("epoch", F.lit(epoch).cast("long")))
+
+        # An event less than the gap before the next slot also visits that one. A slot then
+        # holds every event that precedes one of its own within the gap.
+        slots = F.array_distinct(F.array(self._slot(F.col("event_time")), self._slot(F.col("event_time") + self.gap)))
+        # Dealt by user and slot once, for both the repeats and the order of events: one row per
+        # event and slot, with the last epoch that brought or demoted the event.
+        visits = (near.select("*", F.posexplode(slots).alias("visit", "slot")).repartition(*USER_KEY, "slot")
+                  .groupBy(*USER_KEY, "slot", "visit", "event_time", "event_id").agg(F.max("epoch").alias("epoch")))
         in_order = Window.partitionBy(*USER_KEY, "slot").orderBy("event_time", "event_id")
         changed = F.when(F.col("epoch") == epoch, F.col("event_time"))
         earliest = F.col("event_time") - self.gap
