@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from row_checks import data_dir
+from eventfold import schemas
 from eventfold.operators import envelopes as E
 from eventfold.plans import ingest
 from eventfold.sources.tables import SourceTables
@@ -304,3 +306,22 @@ def test_replayed_quarantine_equals_sequential_ingest(spark, tmp_path, monkeypat
 
     again = ingest.replay_quarantine(wh, RUN).collect()
     assert sum(r["inserted"] for r in again) == 0 and wh.events().count() == before + inserted
+
+
+def test_a_table_without_rows_shuffles_nothing(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "new"))
+    pending = spark.range(5).withColumnRenamed("id", "batch_id").join(
+        wh.ingest_log().select("batch_id").distinct(), "batch_id", "left_anti")
+    assert "Exchange" not in pending._jdf.queryExecution().executedPlan().toString()
+    assert pending.count() == 5
+
+
+def test_envelopes_are_dealt_by_id_alone_once_their_copies_are_collapsed(spark, tmp_path):
+    columns = {"v": E.decode_envelopes(spark.createDataFrame([], schemas.ENVELOPES)).withColumn(
+        "reject_reason", F.lit(None).cast("string")), "seen": spark.createDataFrame([], "event_id string, event_time timestamp")}
+    for name, df in columns.items():
+        df.write.parquet(str(tmp_path / name))
+    validated, seen = (spark.read.parquet(str(tmp_path / name)) for name in columns)
+    plan = E.classify_envelopes(validated, seen, seen)._jdf.queryExecution().executedPlan().toString()
+    keys = {tuple(re.findall(r"(\w+)#", dealt)) for dealt in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)}
+    assert keys == {("event_id", "event_time", "batch_id"), ("event_id",)}
