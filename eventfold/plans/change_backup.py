@@ -1,8 +1,9 @@
 """Backups of what changed since a full snapshot, and restores from both together.
 
 A backup folder holds ``added/<table>.parquet`` and ``removed/<table>.parquet``. A changed row
-is one removed and one added. Events are compared month by month first, by fingerprints, so
-only the months that differ are shuffled row by row.
+is one removed and one added. Events are compared month by month first, by fingerprints. Months
+that only one side has are taken whole, so only those that both have and that differ are shuffled
+row by row.
 """
 
 from __future__ import annotations
@@ -20,8 +21,24 @@ from eventfold.sources.tables import SourceTables, read_table
 from eventfold.sources.warehouse import Warehouse
 
 
-def _of_months(df: DataFrame, months: list[dt.date] | None) -> DataFrame:
-    return df if months is None else df.where(month_start("event_time").isin(months))
+def _of_months(df: DataFrame, months: list[dt.date]) -> DataFrame:
+    return df.where(month_start("event_time").isin(months))
+
+
+def _months_of(df: DataFrame) -> set[dt.date]:
+    return {r["m"] for r in df.select(month_start("event_time").alias("m")).distinct().collect()}
+
+
+def _copies_gained(saved: DataFrame, live: DataFrame) -> DataFrame:
+    """Each row that one table has more often than the other, with how many more copies
+    (``gained``) ``live`` has; fewer are negative. Both tables are shuffled once."""
+    sides = live.withColumn("gained", F.lit(1)).unionByName(saved.withColumn("gained", F.lit(-1)))
+    return sides.groupBy(*saved.columns).agg(F.sum("gained").cast("int").alias("gained")).where("gained <> 0")
+
+
+def _copies(rows: DataFrame, copies: F.Column) -> DataFrame:
+    """Each of ``rows`` as often as ``copies`` says, not at all if that is negative."""
+    return rows.where(copies > 0).withColumn("gained", F.explode(F.array_repeat(F.lit(1), copies))).drop("gained")
 
 
 def back_up_changes(wh: Warehouse, snapshot: SourceTables, out_root: str) -> None:
@@ -30,11 +47,22 @@ def back_up_changes(wh: Warehouse, snapshot: SourceTables, out_root: str) -> Non
     for name, live in live_tables(wh).items():
         saved = snapshot.table(name)
         live = live.select(*saved.columns)
+        new, gone = live.limit(0), saved.limit(0)
         if "event_time" in saved.columns:
             months = changed_months(saved, live)
             saved, live = _of_months(saved, months), _of_months(live, months)
-        live.exceptAll(saved).write.mode("errorifexists").parquet(f"{out_root}/added/{name}.parquet")
-        saved.exceptAll(live).write.mode("errorifexists").parquet(f"{out_root}/removed/{name}.parquet")
+            before, after = _months_of(saved), _months_of(live)
+            new, gone = _of_months(live, list(after - before)), _of_months(saved, list(before - after))
+            saved, live = _of_months(saved, list(before & after)), _of_months(live, list(before & after))
+        staging = wh.staging_path(f"changes-{name}")
+        try:
+            _copies_gained(saved, live).write.mode("errorifexists").parquet(staging)
+            changes = wh.spark.read.parquet(staging)
+            added, removed = _copies(changes, F.col("gained")), _copies(changes, -F.col("gained"))
+            added.unionByName(new).write.mode("errorifexists").parquet(f"{out_root}/added/{name}.parquet")
+            removed.unionByName(gone).write.mode("errorifexists").parquet(f"{out_root}/removed/{name}.parquet")
+        finally:
+            wh.remove_own(staging)
 
 
 def restore_changes(snapshot: SourceTables, backup_root: str, target_root: str) -> Warehouse:
@@ -46,10 +74,11 @@ def restore_changes(snapshot: SourceTables, backup_root: str, target_root: str)
         saved = snapshot.table(name)
         added, removed = (read_table(wh.spark, f"{backup_root}/{part}", name) for part in ("added", "removed"))
         kept = saved.exceptAll(removed)
-        if "event_time" in saved.columns:  # months that lost nothing are taken over as they are
-            months = [r["m"] for r in removed.select(month_start("event_time").alias("m")).distinct().collect()]
-            touched = month_start("event_time").isin(months)
-            kept = saved.where(~touched).unionByName(saved.where(touched).exceptAll(removed))
+        if "event_time" in saved.columns:  # months that lost nothing are taken over as they are, lost ones left out
+            touched = list(_months_of(removed))
+            partly = changed_months(removed, _of_months(saved, touched))
+            kept = saved.where(~month_start("event_time").isin(touched)).unionByName(
+                _of_months(saved, partly).exceptAll(_of_months(removed, partly)))
         tables[name] = kept.unionByName(added)
     wh.write_events(tables["event_log"], "restored")
     wh.write_archive(tables["event_archive"], F.lit("restored"))

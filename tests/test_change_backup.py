@@ -55,3 +55,10 @@ def test_a_difference_is_an_error(case, tmp_path):
     wh.publish("tenants", wh.tenants().withColumn("name", F.upper("name")))
     with pytest.raises(RuntimeError, match="tenants"):
         change_backup.prove_backup(wh, snapshot, str(tmp_path / "changes"), str(tmp_path / "restored"))
+
+
+def test_one_comparison_counts_gained_and_lost_copies(spark):
+    saved, live = (spark.createDataFrame([(x,) for x in rows], "x string") for rows in (["a", "a", "b", None], ["a", "c", "c", None]))
+    changes = change_backup._copies_gained(saved, live)
+    assert sorted(map(tuple, changes.collect())) == [("a", -1), ("b", -1), ("c", 2)]
+    assert [r["x"] for r in change_backup._copies(changes, F.col("gained")).collect()] == ["c", "c"]
