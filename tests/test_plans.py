@@ -47,6 +47,24 @@ def test_a_small_load_shuffles_neither_ledger_nor_store(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_a_large_load_shuffles_only_stored_rows_that_may_match(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "MANY_IDS", 50)
+    spark.range(20_000).selectExpr("CAST(id AS string) AS event_id").write.parquet(str(tmp_path / "stored"))
+    spark.range(0, 40_000, 200).selectExpr("CAST(id AS string) AS event_id").write.parquet(str(tmp_path / "ids"))
+    stored, ids = (spark.read.parquet(str(tmp_path / name)) for name in ("stored", "ids"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ingest.of_load(stored, ids)
+        # From the top: the join with the ids, the shuffle of stored rows, the bitmap's filter.
+        plan = plan_of(found)
+        assert plan.index("SortMergeJoin") < plan.index("hashpartitioning(event_id") < plan.index("getbit")
+        assert {r["event_id"] for r in found.collect()} == {str(i) for i in range(0, 20_000, 200)}
+        assert found.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_range_scan_prunes_months_and_pushes_filters(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.write_events(SourceTables(spark, data_dir("sf0.001")).events, "initial")
