@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import types as T
 
-from eventfold.streaming.stateful import compact, latest, write_updates
+from eventfold import schemas
+from eventfold.streaming import rollups
+from eventfold.streaming.stateful import compact, latest, read_stream, write_updates
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
 
@@ -25,6 +30,32 @@ def test_latest_and_compaction_agree(spark, tmp_path):
     assert dict(latest(spark, sink, SCHEMA, ["k"]).collect()) == {**want, "a": 9}
 
 
+def test_numbers_are_folded_without_sorting_the_log(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+    write_updates(spark.createDataFrame([("a", 1)], SCHEMA), sink, 0)
+    write_updates(spark.createDataFrame([("a", None)], SCHEMA), sink, 1)
+    newest = latest(spark, sink, SCHEMA, ["k"])
+    assert newest.collect() == [("a", None)]
+    assert "SortAggregate" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
+def _days_of(spark, folder, rows):
+    """Add made-up events, given as (user, day of June), to a folder that a stream reads."""
+    events = [(f"{u}{d}", "t", u, "login", dt.datetime(2026, 6, d, 12), "{}", None, dt.datetime(2026, 6, d, 13))
+              for u, d in rows]
+    spark.createDataFrame(events, schemas.EVENTS).write.mode("append").parquet(folder)
+
+
+def test_no_micro_batch_only_visits_state(spark, tmp_path):
+    events, sink, checkpoint = (str(tmp_path / name) for name in ("events", "sink", "checkpoint"))
+    for rows in ([("a", 1), ("b", 1)], [("a", 1), ("a", 2)]):
+        _days_of(spark, events, rows)
+        rollups.start_daily_event_counts(read_stream(spark, events, schemas.EVENTS), sink, checkpoint).awaitTermination()
+    assert sorted(n for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()) == ["0", "1"]
+    counts = rollups.daily_event_counts_view(spark, sink).select("event_date", "event_count").collect()
+    assert sorted(counts) == [(dt.date(2026, 6, 1), 3), (dt.date(2026, 6, 2), 1)]
+
+
 def test_session_stream_with_compaction_equals_batch(spark, tmp_path):
     """Micro-batches of made-up events arriving out of order, with the logs compacted
     after every micro-batch, end with the batch flags."""
