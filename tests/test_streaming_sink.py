@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from eventfold import schemas
 from eventfold.streaming import rollups
-from eventfold.streaming.stateful import compact, latest, read_stream, write_updates
+from eventfold.streaming.stateful import compact, latest, read_stream, total, write_updates
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
 
@@ -56,6 +56,18 @@ def test_no_micro_batch_only_visits_state(spark, tmp_path):
     assert sorted(counts) == [(dt.date(2026, 6, 1), 3), (dt.date(2026, 6, 2), 1)]
 
 
+def test_active_users_are_logged_as_one_number_a_day(spark, tmp_path):
+    events, sink, checkpoint = (str(tmp_path / name) for name in ("events", "sink", "checkpoint"))
+    for rows in ([("a", 1), ("b", 1), ("a", 1)], [("a", 1), ("c", 1), ("d", 1), ("a", 2)]):
+        _days_of(spark, events, rows)
+        rollups.start_daily_active_users(read_stream(spark, events, schemas.EVENTS), sink, checkpoint).awaitTermination()
+    want = [("t", dt.date(2026, 6, 1), 4), ("t", dt.date(2026, 6, 2), 1)]
+    assert sorted(rollups.daily_active_users_view(spark, sink).collect()) == want
+    assert spark.read.parquet(sink).count() == 3
+    compact(spark, sink, rollups.NEW_USERS, ["tenant_id", "day"], total)
+    assert sorted(rollups.daily_active_users_view(spark, sink).collect()) == want
+
+
 def test_session_stream_with_compaction_equals_batch(spark, tmp_path):
     """Micro-batches of made-up events arriving out of order, with the logs compacted
     after every micro-batch, end with the batch flags."""
