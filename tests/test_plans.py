@@ -9,7 +9,7 @@ import pytest
 
 from row_checks import data_dir
 from eventfold.operators import analytics
-from eventfold.plans import ingest, reports
+from eventfold.plans import ingest, publish, reports
 from eventfold.sources.tables import SourceTables
 from eventfold.sources.warehouse import Warehouse
 
@@ -121,3 +121,19 @@ def test_dedup_meets_a_large_ledger_after_collapsing_copies(spark):
                                   "rejection_summary"])
 def test_payloads_are_parsed_once(spark, name):
     assert plan_of(getattr(reports, name)(spark, data_dir("sf0.001"))).count("from_json(") == 1
+
+
+def test_distinct_users_are_counted_in_one_shuffle(spark, tmp_path):
+    at = dt.datetime(2026, 6, 1, 12)
+    # Events made up for this test.
+    rows = [("t", "u", "login", at, "{}"), ("t", "u", "purchase", at, '{"amount": 2}'),
+            ("t", "u", "purchase", at, '{"amount": 3}'), ("t", "v", "purchase", at, "{}")]
+    events = spark.createDataFrame(
+        rows, "tenant_id string, user_id string, event_name string, event_time timestamp, properties string")
+    publish.daily_user_grain(events).write.parquet(f"{tmp_path}/grain")
+    rollups = publish.rollups_from_grain(spark.read.parquet(f"{tmp_path}/grain"), events, None)
+    for name in ("daily_active_users", "daily_revenue"):
+        assert plan_of(rollups[name]).count("Exchange hashpartitioning") == 1
+    day = ("t", at.date())
+    assert rollups["daily_active_users"].collect() == [(*day, 2)]
+    assert rollups["daily_revenue"].collect() == [(*day, 2, 5, 1)]
